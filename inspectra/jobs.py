@@ -9,12 +9,25 @@ intermediate runs write them under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .functions.keys import surrogate_key
-from .plans import analyses, staging
+from .functions.times import is_valid_change_stamp
+from .operators.checks import enforce_contract
+from .plans import analyses, build, comparisons, history, model, monitoring, staging
+from .plans import incremental as inc
+from .plans import quality_checks as qc
+from .plans.build import GATED
+from .plans.params import RUN_TS
+from .plans.schemas import declared
 from .plans.star import StarSchema
-from .sources.feeds import Sources
+from .sources.feeds import CHANGE_COLUMN, FEED_KEYS, FEED_SCHEMAS, Sources
+from .sources.store import TableStore, work_folder
+from .streaming import staged as streams
 
 
 def _star(spark: SparkSession, tables_dir: str) -> StarSchema:
@@ -263,3 +276,262 @@ def approx_cycle_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 def approx_measurement_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 1st, 50th and 99th percentiles of measured value per characteristic."""
     return analyses.approx_measurement_quantiles(_star(spark, tables_dir).inspection_result)
+
+
+def lot_rejection_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejection probability of decided lots created in 2026, from a model trained on earlier lots."""
+    star = _star(spark, tables_dir)
+    return model.lot_rejection_scores(star.dim_inspection_lot, star.inspection_result)
+
+
+# loading
+
+
+def load_raw_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate and land the eight raw feeds unchanged, then report rows, keys and bad stamps per feed."""
+    src = Sources(spark, tables_dir)
+    store = TableStore(spark, work_folder(spark, "raw-feeds"))
+    reports = []
+    for name in FEED_SCHEMAS:
+        landed = store.publish(src[name], f"raw__{name}")
+        keys = F.struct(*[F.trim(F.col(k)) if k != "version" else F.col(k) for k in FEED_KEYS[name]])
+        has_stamp = CHANGE_COLUMN in landed.columns
+        bad = F.count_if(~is_valid_change_stamp(CHANGE_COLUMN)) if has_stamp else F.lit(0)
+        reports.append(
+            landed.agg(
+                F.count(F.lit(1)).cast("bigint").alias("row_count"),
+                F.count_distinct(keys).cast("bigint").alias("key_count"),
+                bad.cast("bigint").alias("bad_stamp_rows"),
+            ).select(F.lit(name).alias("feed"), "row_count", "key_count", "bad_stamp_rows")
+        )
+    return reduce(DataFrame.unionByName, reports)
+
+
+# data checks: each stores its failing rows and returns them
+
+
+def _stored_check(spark: SparkSession, name: str, failures: DataFrame) -> DataFrame:
+    return TableStore(spark, work_folder(spark, "checks")).publish(failures, name)
+
+
+def check_result_lot_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged results without a lot number."""
+    return _stored_check(spark, "check_result_lot_not_null", qc.check_result_lot_not_null(_star(spark, tables_dir)))
+
+
+def check_defect_quantity_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Defect entity rows without a defect quantity."""
+    return _stored_check(
+        spark, "check_defect_quantity_not_null", qc.check_defect_quantity_not_null(_star(spark, tables_dir))
+    )
+
+
+def check_inspection_type_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged lots with an inspection type outside 01, 03, 04."""
+    return _stored_check(
+        spark, "check_inspection_type_values", qc.check_inspection_type_values(_star(spark, tables_dir))
+    )
+
+
+def check_decision_code_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged usage decisions with a code other than A or R."""
+    return _stored_check(spark, "check_decision_code_values", qc.check_decision_code_values(_star(spark, tables_dir)))
+
+
+def check_production_order_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Production order numbers delivered more than once."""
+    return _stored_check(
+        spark, "check_production_order_unique", qc.check_production_order_unique(_star(spark, tables_dir))
+    )
+
+
+def check_spec_version_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Characteristic and version pairs repeated in the specification history."""
+    return _stored_check(spark, "check_spec_version_unique", qc.check_spec_version_unique(_star(spark, tables_dir)))
+
+
+def check_result_characteristic_relationship(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Result facts whose characteristic key is missing from the characteristic dimension."""
+    return _stored_check(
+        spark,
+        "check_result_characteristic_relationship",
+        qc.check_result_characteristic_relationship(_star(spark, tables_dir)),
+    )
+
+
+def check_lot_quantity_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In-perimeter lots with negative quantity."""
+    return _stored_check(spark, "check_lot_quantity_range", qc.check_lot_quantity_range(_star(spark, tables_dir)))
+
+
+def check_lot_creation_not_in_future(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In-perimeter lots created after the as-of date."""
+    return _stored_check(
+        spark, "check_lot_creation_not_in_future", qc.check_lot_creation_not_in_future(_star(spark, tables_dir))
+    )
+
+
+def check_allocation_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lots whose allocation factors do not sum to one."""
+    return _stored_check(spark, "check_allocation_sums", qc.check_allocation_sums(_star(spark, tables_dir)))
+
+
+def check_verdict_flip_exists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One failure row unless some measurement flips verdict between its day's limits and today's."""
+    return _stored_check(spark, "check_verdict_flip_exists", qc.check_verdict_flip_exists(_star(spark, tables_dir)))
+
+
+def check_status_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lifecycle rows whose status contradicts the accept and reject flags."""
+    return _stored_check(spark, "check_status_consistency", qc.check_status_consistency(_star(spark, tables_dir)))
+
+
+def check_decision_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """KPI rows whose decided lots differ from accepted plus rejected."""
+    return _stored_check(spark, "check_decision_totals", qc.check_decision_totals(_star(spark, tables_dir)))
+
+
+def enforce_dim_lot_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gate the lot dimension: violated schema and key rules; publishes the dimension only when none fail."""
+    dim = _star(spark, tables_dir).dim_inspection_lot
+    rules = enforce_contract(dim, declared("dim_inspection_lot"), GATED["dim_inspection_lot"])
+    store = TableStore(spark, work_folder(spark, "gated"))
+    outcome = store.publish(rules, "enforce_dim_lot_contract")
+    if outcome.limit(1).count() == 0:
+        store.publish(dim, "dim_inspection_lot")
+    return outcome
+
+
+def data_test_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run every declared check, store each check's failing rows, and report counts and status."""
+    store = TableStore(spark, work_folder(spark, "test-suite"))
+    return qc.run_suite(store, qc.declared_suite(_star(spark, tables_dir)))
+
+
+# incremental runs and history
+
+
+RUN1_DAY = dt.date(2026, 4, 1)
+RUN1_AS_OF = dt.date(2026, 3, 31)
+
+
+def inspection_lot_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Second nightly run of the lot entity over a first run that saw the feeds before April 2026."""
+    src = Sources(spark, tables_dir)
+    store = TableStore(spark, work_folder(spark, "lot-incremental"))
+    run1 = StarSchema(inc.sources_before(src, RUN1_DAY), run_ts=inc.run_time(RUN1_AS_OF))
+    target = store.publish(run1.inspection_lot, "inspection_lot@run1")
+    merged = inc.upsert_lots(target, StarSchema(src))
+    return store.publish(merged, "inspection_lot@run2")
+
+
+def inspection_result_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Second nightly run of the result entity: upsert results stamped within the lookback."""
+    src = Sources(spark, tables_dir)
+    store = TableStore(spark, work_folder(spark, "result-incremental"))
+    run1 = StarSchema(inc.sources_before(src, RUN1_DAY), run_ts=inc.run_time(RUN1_AS_OF))
+    target = store.publish(run1.inspection_result, "inspection_result@run1")
+    merged = inc.upsert_results(target, src["sap_qamr"], RUN_TS)
+    return store.publish(merged, "inspection_result@run2")
+
+
+def lot_lifecycle_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Second run of the lifecycle fact: only lots whose own sync time is recent are recomputed."""
+    src = Sources(spark, tables_dir)
+    store = TableStore(spark, work_folder(spark, "lifecycle-incremental"))
+    run1 = StarSchema(inc.sources_before(src, RUN1_DAY), as_of=RUN1_AS_OF, run_ts=inc.run_time(RUN1_AS_OF))
+    target = store.publish(run1.fct_inspection_lot_lifecycle, "fct_inspection_lot_lifecycle@run1", layout_by=["created_date"])
+    merged = inc.upsert_lifecycle(target, StarSchema(src).fct_inspection_lot_lifecycle)
+    return store.publish(merged, "fct_inspection_lot_lifecycle@run2", layout_by=["created_date"])
+
+
+def daily_incremental_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A full result load at the end of May 2026, then thirty nightly incremental loads through June."""
+    store = TableStore(spark, work_folder(spark, "daily-results"))
+    return inc.daily_result_loads(store, Sources(spark, tables_dir), dt.date(2026, 6, 1), dt.date(2026, 6, 30))
+
+
+def characteristic_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type 2 history of characteristic specifications, one nightly run per change day."""
+    return history.characteristic_snapshot(Sources(spark, tables_dir)["qm_characteristic"])
+
+
+def production_order_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type 2 history of consumed production orders, a version per advance of the sync time."""
+    return history.production_order_snapshot(Sources(spark, tables_dir)["production_order"])
+
+
+def inspection_lot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lots inserted, updated or deleted between the March and the June build of the lot entity."""
+    before, after = comparisons.baseline_and_current(Sources(spark, tables_dir), RUN1_DAY, RUN1_AS_OF)
+    return comparisons.lot_changes(before.inspection_lot, after.inspection_lot)
+
+
+def table_diff_inspection_lot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyless whole-row diff of the March and the June build of the lot entity."""
+    before, after = comparisons.baseline_and_current(Sources(spark, tables_dir), RUN1_DAY, RUN1_AS_OF)
+    return comparisons.lot_table_diff(before.inspection_lot, after.inspection_lot)
+
+
+def pr_data_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-row diff of every published mart between a baseline build and the current build."""
+    before, after = comparisons.baseline_and_current(Sources(spark, tables_dir), RUN1_DAY, RUN1_AS_OF)
+    return comparisons.mart_diffs(before, after)
+
+
+# monitors
+
+
+def volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days whose result-feed change volume departs from the previous fourteen load days."""
+    return monitoring.result_volume_anomalies(Sources(spark, tables_dir))
+
+
+def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns added, removed or retyped per feed between consecutive observed loads."""
+    return monitoring.feed_schema_drift(Sources(spark, tables_dir))
+
+
+def source_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age of the newest change per quality feed with warn and error status."""
+    return monitoring.feed_freshness(Sources(spark, tables_dir))
+
+
+# builds
+
+
+def nightly_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full nightly build into a new store; returns the per-material KPI table."""
+    store = TableStore(spark, work_folder(spark, "nightly-build"))
+    return build.nightly_build(spark, tables_dir, store).kpi
+
+
+def nightly_build_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A nightly build stopped while writing the result fact, then resumed on the same store."""
+    store = TableStore(spark, work_folder(spark, "nightly-build"))
+    try:
+        build.nightly_build(spark, tables_dir, store, stop_after="fct_inspection_result", half_write=True)
+    except build.StepFailed:
+        pass
+    return build.nightly_build(spark, tables_dir, store).kpi
+
+
+# streams
+
+
+def stream_staged_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The result feed streamed into a deduplicated staging table."""
+    store = TableStore(spark, work_folder(spark, "stream-staged-results"))
+    return streams.stream_staged_results(spark, tables_dir, store)
+
+
+def stream_result_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running conformance counts per characteristic from the streamed result feed."""
+    store = TableStore(spark, work_folder(spark, "stream-conformance"))
+    return streams.stream_result_conformance(spark, tables_dir, store)
+
+
+def stream_inspection_lot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lot entity's business columns upserted from the lot and decision feeds read as streams."""
+    store = TableStore(spark, work_folder(spark, "stream-lot-upsert"))
+    return streams.stream_inspection_lot_upsert(spark, tables_dir, store)

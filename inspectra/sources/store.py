@@ -62,6 +62,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_commits"
+        self._published: dict[str, str] = {}
 
     def _commits(self) -> DataFrame | None:
         try:
@@ -113,8 +114,13 @@ class TableStore:
             [(name, location, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _COMMIT_SCHEMA
         )
         record.coalesce(1).write.mode("append").parquet(self.log_path)
+        self._published[name] = location
         return written
 
+    def location(self, name: str) -> str:
+        """Where the latest committed version of ``name`` lives."""
+        return self._published.get(name) or self.committed()[name]
+
     def row_counts(self) -> DataFrame:
         """Row count of every committed version, for volume monitoring."""
         log = self._commits()
