@@ -47,7 +47,7 @@ def is_valid_change_stamp(c) -> Column:
 def feed_date(c) -> Column:
     """Parse a yyyyMMdd business date; '00000000', impossible dates and junk give NULL."""
     s = _as_col(c).cast("string")
-    return F.try_to_date(F.nullif(s, F.lit("00000000")), FEED_DATE_PATTERN)
+    return F.when(s.rlike(r"^[0-9]{8}$"), F.try_to_date(F.nullif(s, F.lit("00000000")), FEED_DATE_PATTERN))
 
 
 def feed_datetime(date_col, time_col) -> Column:

@@ -7,6 +7,8 @@ severity, and ``run_suite`` stores each check's failures and reports counts.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -196,17 +198,22 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
-def run_suite(store: TableStore, suite: list[C.Check]) -> DataFrame:
+def run_suite(store: TableStore, suite: list[C.Check], parallelism: int = 8) -> DataFrame:
     """Store each check's failing rows as a table ``check__<name>`` and report counts and status.
 
     A failing 'warn' check reports 'warn'; a failing 'error' check 'fail'.
-    The report is a small table of counts (one row per check).
+    Checks are independent Spark jobs, submitted from a few threads so the
+    scheduler can run them side by side.  The report is a small table of
+    counts (one row per check).
     """
     spark = store.spark
-    rows = []
-    for check in suite:
-        stored = store.publish(check.failures, f"check__{check.name}")
-        n = stored.count()
+
+    def run(check: C.Check) -> tuple:
+        store.publish(check.failures, f"check__{check.name}")
+        n = store.rows_published(f"check__{check.name}")
         status = "pass" if n == 0 else ("warn" if check.severity == "warn" else "fail")
-        rows.append((check.name, check.table, check.severity, n, status, store.location(f"check__{check.name}")))
+        return (check.name, check.table, check.severity, n, status, store.location(f"check__{check.name}"))
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = list(pool.map(run, suite))
     return spark.createDataFrame(rows, REPORT_SCHEMA)

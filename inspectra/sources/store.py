@@ -7,7 +7,8 @@ cluster session without it is refused, because a machine-local folder would
 not survive the loss of an executor.
 
 ``TableStore`` publishes a table by writing it to a new version folder and
-then appending one record to the store's commit log.  Readers resolve a
+then writing one commit record, in a folder of its own, to the store's
+commit log (so concurrent publishes never share a write folder).  Readers resolve a
 table through the log, so a table is visible completely or not at all, and
 a restarted build can see which steps already finished.
 """
@@ -63,10 +64,11 @@ class TableStore:
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_commits"
         self._published: dict[str, str] = {}
+        self._rows: dict[str, int] = {}
 
     def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.log_path)
+            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.log_path}/*")
         except Exception as err:  # a store without any commit yet has no log folder
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return None
@@ -113,10 +115,15 @@ class TableStore:
         record = self.spark.createDataFrame(
             [(name, location, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _COMMIT_SCHEMA
         )
-        record.coalesce(1).write.mode("append").parquet(self.log_path)
+        record.coalesce(1).write.mode("errorifexists").parquet(f"{self.log_path}/{uuid.uuid4().hex}")
         self._published[name] = location
+        self._rows[name] = rows
         return written
 
+    def rows_published(self, name: str) -> int:
+        """Row count of the version of ``name`` this store object published last."""
+        return self._rows[name]
+
     def location(self, name: str) -> str:
         """Where the latest committed version of ``name`` lives."""
         return self._published.get(name) or self.committed()[name]
