@@ -182,45 +182,46 @@ def bridge_lot_defect_code(defects: DataFrame, dim_lot: DataFrame) -> DataFrame:
 def agg_quality_kpi(dim_lot: DataFrame, results: DataFrame, defects: DataFrame) -> DataFrame:
     """Per material: first-pass yield, reject rate, defect PPM and in-spec rate.
 
-    Three grains are aggregated separately (lots, results, defects) and only
-    then joined on the material, so a NULL material forms a lot group but
-    matches no result or defect total.  Rates are rounded exactly, half up.
+    Results and defects are first reduced to one row per lot (partial
+    aggregation, one shuffle each on the lot number) and joined to a single
+    pass over the lot dimension on that same key, so the lots are computed
+    once and the joins need no further exchange; only the per-material
+    rollup shuffles again, and it carries one row per lot.  The three grains
+    stay separate sums, so a NULL material forms a lot group while its
+    results and defects count 0, as with per-material totals joined on an
+    equality key.  Rates are rounded exactly, half up.
     """
-    lot_stats = dim_lot.groupBy("material_number").agg(
-        F.count(F.lit(1)).alias("lots_total"),
-        F.count_if("is_decision_made").alias("lots_decided"),
-        F.count_if("is_accepted").alias("lots_accepted"),
-        F.count_if("is_rejected").alias("lots_rejected"),
-        F.sum("lot_quantity").alias("inspected_quantity"),
-    )
-    lot_material = _perimeter_lots(dim_lot, "material_number")
-    result_stats = (
-        results.select("inspection_lot_number", "is_in_spec")
-        .join(lot_material, "inspection_lot_number")
-        .groupBy(F.col("material_number").alias("_m_res"))
-        .agg(F.count(F.lit(1)).alias("_results"), F.count_if("is_in_spec").alias("_in_spec"))
-    )
-    defect_stats = (
-        defects.select("inspection_lot_number", "defect_quantity")
-        .join(lot_material, "inspection_lot_number")
-        .groupBy(F.col("material_number").alias("_m_def"))
-        .agg(F.sum("defect_quantity").alias("_defects"))
-    )
-    j = lot_stats.join(result_stats, F.col("material_number") == F.col("_m_res"), "left").join(
-        defect_stats, F.col("material_number") == F.col("_m_def"), "left"
+    result_stats = results.groupBy("inspection_lot_number").agg(
+        F.count(F.lit(1)).alias("_results"), F.count_if("is_in_spec").alias("_in_spec")
+    )
+    defect_stats = defects.groupBy("inspection_lot_number").agg(F.sum("defect_quantity").alias("_defects"))
+    lots = dim_lot.select(
+        "inspection_lot_number", "material_number", "lot_quantity", "is_decision_made", "is_accepted", "is_rejected"
+    )
+    per_lot = lots.join(result_stats, "inspection_lot_number", "left").join(defect_stats, "inspection_lot_number", "left")
+    known = F.col("material_number").isNotNull()
+    per_material = per_lot.groupBy("material_number").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lots_total"),
+        F.count_if("is_decision_made").cast("bigint").alias("lots_decided"),
+        F.count_if("is_accepted").cast("bigint").alias("lots_accepted"),
+        F.count_if("is_rejected").cast("bigint").alias("lots_rejected"),
+        F.sum("lot_quantity").cast("bigint").alias("inspected_quantity"),
+        F.sum(F.when(known, F.col("_results"))).alias("_results"),
+        F.sum(F.when(known, F.col("_in_spec"))).alias("_in_spec"),
+        F.sum(F.when(known, F.col("_defects"))).alias("_defects"),
     )
     results_total = F.coalesce(F.col("_results"), F.lit(0)).cast("bigint")
     in_spec_results = F.coalesce(F.col("_in_spec"), F.lit(0)).cast("bigint")
     defect_quantity = F.coalesce(F.col("_defects"), F.lit(0)).cast("bigint")
-    return j.select(
+    return per_material.select(
         "material_number",
-        F.col("lots_total").cast("bigint").alias("lots_total"),
-        F.col("lots_decided").cast("bigint").alias("lots_decided"),
-        F.col("lots_accepted").cast("bigint").alias("lots_accepted"),
-        F.col("lots_rejected").cast("bigint").alias("lots_rejected"),
+        "lots_total",
+        "lots_decided",
+        "lots_accepted",
+        "lots_rejected",
         rounded_ratio("lots_accepted", "lots_decided", 4).alias("first_pass_yield"),
         rounded_ratio("lots_rejected", "lots_decided", 4).alias("reject_rate"),
-        F.col("inspected_quantity").cast("bigint").alias("inspected_quantity"),
+        "inspected_quantity",
         defect_quantity.alias("defect_quantity"),
         ppm(defect_quantity, "inspected_quantity").alias("defect_ppm"),
         results_total.alias("results_total"),
