@@ -25,6 +25,14 @@ def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _md5_upper64_sql(text: str) -> str:
+    return f"CAST(conv(substring(md5({text}), 1, 16), 16, 10) AS DECIMAL(38,0))"
+
+
 def _md5_upper64(text: Column) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 16), 16, 10).cast("decimal(38,0)")
 
@@ -41,10 +49,24 @@ def surrogate_key(*cols) -> Column:
     """Unsigned 64-bit MD5 key of the normalised natural key, as decimal(38,0)."""
     if not cols:
         raise ValueError("surrogate_key needs at least one column")
+    if all(isinstance(c, str) for c in cols):
+        # One SQL expression instead of a tree of Column calls: same function, far fewer JVM round trips.
+        parts = ", ".join(f"coalesce(trim(upper(CAST({_quoted(c)} AS STRING))), '{NULL_KEY_TEXT}')" for c in cols)
+        return F.expr(_md5_upper64_sql(f"concat_ws('{KEY_SEPARATOR}', {parts})"))
     return _md5_upper64(normalised_key_text(*cols))
 
 
+def _encoded_fields_sql(cols) -> str:
+    parts = []
+    for c in cols:
+        v = f"CAST({_quoted(c)} AS STRING)"
+        parts.append(f"coalesce(concat(CAST(length({v}) AS STRING), ':', {v}), '~')")
+    return f"concat_ws(',', {', '.join(parts)})"
+
+
 def _encoded_fields(cols) -> Column:
+    if all(isinstance(c, str) for c in cols):
+        return F.expr(_encoded_fields_sql(cols))
     parts = []
     for c in cols:
         s = _as_col(c).cast("string")
@@ -54,6 +76,8 @@ def _encoded_fields(cols) -> Column:
 
 def row_hash(*cols) -> Column:
     """64-bit change-detection hash of exact values, as decimal(38,0)."""
+    if all(isinstance(c, str) for c in cols):
+        return F.expr(_md5_upper64_sql(_encoded_fields_sql(cols)))
     return _md5_upper64(_encoded_fields(cols))
 
 

@@ -33,6 +33,15 @@ def change_stamp(c) -> Column:
     a valid calendar date and time.  Never raises, even in ANSI mode: the
     strict parser is only reached once the shape and validity checks passed.
     """
+    if isinstance(c, str):
+        # One SQL expression instead of a tree of Column calls.
+        v = "`" + c.replace("`", "``") + "`"
+        shape = CHANGE_STAMP_SHAPE.replace("\\", "\\\\")
+        return F.expr(
+            f"CASE WHEN CAST({v} AS STRING) RLIKE '{shape}' "
+            f"AND try_to_timestamp(CAST({v} AS STRING), '{CHANGE_STAMP_PATTERN}') IS NOT NULL "
+            f"THEN to_timestamp_ntz(CAST({v} AS STRING), '{CHANGE_STAMP_PATTERN}') END"
+        )
     s = _as_col(c).cast("string")
     fmt = F.lit(CHANGE_STAMP_PATTERN)
     ok = s.rlike(CHANGE_STAMP_SHAPE) & F.try_to_timestamp(s, fmt).isNotNull()
@@ -46,6 +55,11 @@ def is_valid_change_stamp(c) -> Column:
 
 def feed_date(c) -> Column:
     """Parse a yyyyMMdd business date; '00000000', impossible dates and junk give NULL."""
+    if isinstance(c, str):
+        v = "CAST(`" + c.replace("`", "``") + "` AS STRING)"
+        return F.expr(
+            f"CASE WHEN {v} RLIKE '^[0-9]{{8}}$' AND {v} <> '00000000' THEN try_to_date({v}, '{FEED_DATE_PATTERN}') END"
+        )
     s = _as_col(c).cast("string")
     return F.when(s.rlike(r"^[0-9]{8}$"), F.try_to_date(F.nullif(s, F.lit("00000000")), FEED_DATE_PATTERN))
 

@@ -1,9 +1,12 @@
-"""Join helpers: size-checked broadcast and the as-of (point-in-time) join.
+"""The as-of (point-in-time) join.
 
 Spark has no as-of join in its DataFrame API.  ``asof_join`` expresses it as
-an equi-join on the entity key plus a half-open validity range, which Catalyst
-plans as a broadcast hash join (when the versioned side is small enough) or a
-sort-merge join whose skewed partitions AQE splits at run time.
+an equi-join on the entity key plus a half-open validity range.  No broadcast
+is forced: the planner broadcasts the versioned side when its estimated size
+is below ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution
+re-checks with the measured size of the shuffled side and converts the join
+then; beyond the threshold it stays a sort-merge join whose skewed
+partitions (a characteristic measured on every lot) AQE splits.
 """
 
 from __future__ import annotations
@@ -13,20 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Master-data sides above this many rows are joined by shuffle instead of broadcast.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
-
-    The check runs a cheap count over ``df`` (a master-data table) before
-    the join is planned; bigger inputs keep the shuffle join, where AQE can
-    still switch to a broadcast or split skewed partitions at run time.
-    """
-    probe = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if probe <= max_rows else df
-
 
 def asof_join(
     left: DataFrame,
@@ -37,7 +26,6 @@ def asof_join(
     right_time: str,
     right_cols: Sequence[str],
     prefer_desc: Sequence[str] = (),
-    broadcast_right: bool = True,
 ) -> DataFrame:
     """For each left row, the right row of the same key with the greatest time not after it.
 
@@ -64,8 +52,6 @@ def asof_join(
         next_start.alias("_asof_to"),
         *[F.col(c).alias(f"_asof_{c}") for c in right_cols],
     )
-    if broadcast_right:
-        intervals = broadcast_if_small(intervals)
     t = F.col(left_time)
     cond = (
         (F.col(left_key) == F.col("_asof_key"))

@@ -54,6 +54,19 @@ def baseline_and_current(
 
 
 def mart_diffs(baseline: StarSchema, current: StarSchema, marts=PUBLISHED_MARTS) -> DataFrame:
-    """One whole-row diff per mart between two builds, over all of the mart's columns."""
-    diffs = [table_diff(m, current.product(m), baseline.product(m)) for m in marts]
-    return reduce(DataFrame.unionByName, diffs)
+    """One whole-row diff per mart between two builds, over all of the mart's columns.
+
+    The entities every mart reads are persisted once per build, so the
+    twelve diffs do not each rebuild them from the raw feeds.  The result
+    (one row of counts per mart) is computed here so the persisted
+    entities can be released before returning.
+    """
+    baseline.persist_shared()
+    current.persist_shared()
+    try:
+        diffs = reduce(DataFrame.unionByName, [table_diff(m, current.product(m), baseline.product(m)) for m in marts])
+        rows = diffs.collect()
+        return current.spark.createDataFrame(rows, diffs.schema)
+    finally:
+        baseline.release()
+        current.release()

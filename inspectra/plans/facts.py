@@ -3,8 +3,9 @@
 Every fact inherits the lot perimeter by an inner join with the lot
 dimension on the lot number.  Joins on the lot number are between tables that
 grow with the data, so they shuffle on that key; master data (specifications,
-current characteristics, the defect catalog) is broadcast behind a row-count
-check.  Aggregations run before joins wherever the grain allows, so partial
+current characteristics, the defect catalog) is broadcast when the planner's
+size estimate, or AQE's measured size after the shuffle, is below the
+broadcast threshold.  Aggregations run before joins wherever the grain allows, so partial
 aggregation absorbs hot materials and codes before any shuffle.
 """
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.keys import surrogate_key
 from ..functions.quality import in_spec, rounded_ratio, ppm
 from ..functions.times import date_lit
-from ..operators.joins import asof_join, broadcast_if_small
+from ..operators.joins import asof_join
 from .dimensions import in_perimeter
 from .params import AS_OF
 
@@ -58,12 +59,10 @@ def fct_inspection_result(
         right_cols=["effective_lower_spec_limit", "effective_upper_spec_limit"],
         prefer_desc=["version"],
     )
-    current = broadcast_if_small(
-        dim_char.select(
-            F.col("characteristic_code").alias("_ccode"),
-            F.col("lower_spec_limit").alias("current_lower_spec_limit"),
-            F.col("upper_spec_limit").alias("current_upper_spec_limit"),
-        )
+    current = dim_char.select(
+        F.col("characteristic_code").alias("_ccode"),
+        F.col("lower_spec_limit").alias("current_lower_spec_limit"),
+        F.col("upper_spec_limit").alias("current_upper_spec_limit"),
     )
     j = eff.join(current, F.col("characteristic_code") == F.col("_ccode"), "left")
     then = in_spec("measured_value", "effective_lower_spec_limit", "effective_upper_spec_limit")
@@ -134,11 +133,7 @@ def fct_quality_defect(
 ) -> DataFrame:
     """Defect items of in-perimeter lots with lot, code and (the notification's) order keys."""
     d = defects.join(_perimeter_lots(dim_lot, "inspection_lot_sid"), "inspection_lot_number")
-    codes = broadcast_if_small(
-        dim_code.select(
-            F.col("code_group").alias("_grp"), F.col("defect_code").alias("_code"), "defect_code_sid"
-        )
-    )
+    codes = dim_code.select(F.col("code_group").alias("_grp"), F.col("defect_code").alias("_code"), "defect_code_sid")
     d = d.join(
         codes, (F.col("code_group") == F.col("_grp")) & (F.col("defect_code") == F.col("_code")), "left"
     )

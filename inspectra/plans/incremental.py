@@ -117,7 +117,7 @@ def upsert_lifecycle(target: DataFrame, fresh: DataFrame) -> DataFrame:
     """
     mark = high_water_mark(target, "lot_sync_datetime", LOOKBACK_DAYS)
     batch = incremental_slice(fresh, "lot_sync_datetime", mark)
-    return merge_upsert(target, batch, ["inspection_lot_sid"])
+    return merge_upsert(target, batch, ["inspection_lot_sid"], one_row_per_key=False)
 
 
 def run_time(day: dt.date) -> dt.datetime:

@@ -37,6 +37,25 @@ class StarSchema:
     def product(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def persist_shared(self, names=("inspection_lot", "inspection_result", "defect", "dim_inspection_lot")) -> None:
+        """Keep products that many others read in executor memory (spilling to disk).
+
+        Used when one job reads many products of the same build.  Each is
+        materialised once up front, so later plans only read it; a lost
+        block is recomputed from its lineage.
+        """
+        from pyspark import StorageLevel
+
+        self._persisted = [self.use(name, self.product(name).persist(StorageLevel.MEMORY_AND_DISK)) for name in names]
+        for df in self._persisted:
+            df.count()
+
+    def release(self) -> None:
+        """Drop what ``persist_shared`` kept."""
+        for df in getattr(self, "_persisted", []):
+            df.unpersist()
+        self._persisted = []
+
     # staging
     @cached_property
     def stg_inspection_lot(self) -> DataFrame:
