@@ -243,6 +243,21 @@ def quality_trend_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _star(spark, tables_dir).quality_trend_monthly
 
 
+def quality_trend_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First-pass yield and defect PPM per ISO week (from Monday) of 2024 to 2026, empty weeks kept."""
+    return _star(spark, tables_dir).quality_trend_weekly
+
+
+def defect_pareto_by_material(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pareto of defect quantity over all materials, to find the products behind most defects."""
+    return _star(spark, tables_dir).defect_pareto_by_material
+
+
+def characteristic_capability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, spread, Cp and Cpk of every characteristic's measurements against today's limits."""
+    return _star(spark, tables_dir).characteristic_capability
+
+
 def cycle_time_by_material(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decision cycle time per material."""
     return _star(spark, tables_dir).cycle_time_by_material

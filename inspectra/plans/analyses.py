@@ -49,6 +49,64 @@ def defect_pareto_by_order(fct_defect: DataFrame) -> DataFrame:
     return pareto(_defect_quantity_by(fct_defect, keys), keys, rank_type="bigint")
 
 
+def defect_pareto_by_material(fct_defect: DataFrame, dim_lot: DataFrame) -> DataFrame:
+    """Defect quantity per material of the defect's lot, ranked over all materials.
+
+    Defects are summed per lot before the lot dimension is joined, so the
+    join carries one row per lot with defects and a material holding most
+    lots is absorbed by partial aggregation.  The number of materials grows
+    with the data, so the ranking is distributed.
+    """
+    per_lot = fct_defect.groupBy("inspection_lot_sid").agg(F.sum("defect_quantity").alias("_qty"))
+    lots = dim_lot.select(F.col("inspection_lot_sid").alias("_sid"), "material_number")
+    per_material = (
+        per_lot.join(lots, F.col("inspection_lot_sid") == F.col("_sid"))
+        .groupBy("material_number")
+        .agg(F.coalesce(F.sum("_qty"), F.lit(0)).cast("bigint").alias("quantity"))
+    )
+    return pareto(per_material, ["material_number"], rank_type="bigint")
+
+
+def characteristic_capability(fct_result: DataFrame) -> DataFrame:
+    """Process capability of every characteristic against today's limits.
+
+    Over the in-perimeter results with a measured value: count, mean and
+    sample standard deviation, the current limits, Cp = (USL - LSL) / 6s and
+    Cpk = min(USL - mean, mean - LSL) / 3s.  With one limit only, Cpk uses
+    that side and Cp is NULL; both are NULL without a positive deviation.
+    The current limits are the same on every row of a characteristic, so
+    they are carried through the aggregation with ``max``.
+    """
+    v = F.col("measured_value")
+    stats = (
+        fct_result.filter(v.isNotNull())
+        .groupBy("characteristic_code")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("results"),
+            F.avg(v).alias("mean_value"),
+            F.stddev_samp(v).alias("stddev_value"),
+            F.max("current_lower_spec_limit").alias("lower_spec_limit"),
+            F.max("current_upper_spec_limit").alias("upper_spec_limit"),
+        )
+    )
+    mean, sd = F.col("mean_value"), F.col("stddev_value")
+    lsl, usl = F.col("lower_spec_limit"), F.col("upper_spec_limit")
+    spread = sd.isNotNull() & (sd > 0)
+    upper_side = (usl - mean) / (F.lit(3.0) * sd)
+    lower_side = (mean - lsl) / (F.lit(3.0) * sd)
+    cpk = (
+        F.when(~spread, F.lit(None).cast("double"))
+        .when(lsl.isNotNull() & usl.isNotNull(), F.least(upper_side, lower_side))
+        .when(usl.isNotNull(), upper_side)
+        .when(lsl.isNotNull(), lower_side)
+    )
+    cp = F.when(spread & lsl.isNotNull() & usl.isNotNull(), (usl - lsl) / (F.lit(6.0) * sd))
+    return stats.select(
+        "characteristic_code", "results", "mean_value", "stddev_value", "lower_spec_limit", "upper_spec_limit",
+        cp.alias("cp"), cpk.alias("cpk"),
+    )
+
+
 def quality_trend(
     spark: SparkSession,
     lifecycle: DataFrame,

@@ -123,6 +123,12 @@ DDL: dict[str, str] = {
     "cumulative_share double",
     "quality_trend_monthly": "month date, lots bigint, accepted_lots bigint, decided_lots bigint, "
     "first_pass_yield double, defect_quantity bigint, inspected_quantity bigint, defect_ppm double",
+    "quality_trend_weekly": "week date, lots bigint, accepted_lots bigint, decided_lots bigint, "
+    "first_pass_yield double, defect_quantity bigint, inspected_quantity bigint, defect_ppm double",
+    "defect_pareto_by_material": "material_number string, quantity bigint, rank bigint, share double, "
+    "cumulative_share double",
+    "characteristic_capability": "characteristic_code string, results bigint, mean_value double, "
+    "stddev_value double, lower_spec_limit double, upper_spec_limit double, cp double, cpk double",
     "cycle_time_by_material": "material_number string, decided_count bigint, avg_days_to_decision double, "
     "min_days_to_decision int, max_days_to_decision int",
     "spec_revision_impact": "characteristic_code string, results bigint, in_spec_then bigint, in_spec_now bigint, "

@@ -205,6 +205,18 @@ class StarSchema:
     def quality_trend_monthly(self) -> DataFrame:
         return analyses.quality_trend(self.spark, self.lifecycle_rows, "month")
 
+    @cached_property
+    def quality_trend_weekly(self) -> DataFrame:
+        return analyses.quality_trend(self.spark, self.lifecycle_rows, "week")
+
+    @cached_property
+    def defect_pareto_by_material(self) -> DataFrame:
+        return analyses.defect_pareto_by_material(self.fct_quality_defect, self.dim_inspection_lot)
+
+    @cached_property
+    def characteristic_capability(self) -> DataFrame:
+        return analyses.characteristic_capability(self.fct_inspection_result)
+
     @cached_property
     def spec_revision_impact(self) -> DataFrame:
         return analyses.spec_revision_impact(self.fct_inspection_result)

@@ -66,3 +66,26 @@ def rows_of(df, ndigits: int = 6) -> list[tuple]:
 
     out = [tuple(norm(v) for v in r) for r in df]
     return sorted(out, key=lambda r: tuple((v is None, str(type(v)), v) for v in r))
+
+
+def assert_same_rows(got, want, rel: float = 1e-9) -> None:
+    """Order-free row comparison; floats agree to a relative ``rel`` (summation order may differ)."""
+    import decimal
+    import math
+
+    def norm(v):
+        return int(v) if isinstance(v, decimal.Decimal) else v
+
+    def key(r):
+        return tuple((v is None, str(type(v)), round(v, 6) if isinstance(v, float) else v) for v in r)
+
+    a = sorted((tuple(norm(v) for v in r) for r in got), key=key)
+    b = sorted((tuple(norm(v) for v in r) for r in want), key=key)
+    assert len(a) == len(b), f"{len(a)} rows, expected {len(b)}"
+    for ra, rb in zip(a, b):
+        assert len(ra) == len(rb)
+        for va, vb in zip(ra, rb):
+            if isinstance(va, float) and isinstance(vb, float):
+                assert math.isclose(va, vb, rel_tol=rel, abs_tol=1e-12), (ra, rb)
+            else:
+                assert va == vb, (ra, rb)

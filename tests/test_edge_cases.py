@@ -109,3 +109,30 @@ def test_diff_counts_membership_not_multiplicity(spark):
 def test_time_spine_has_1096_days(spark):
     spine = dimensions.time_spine(spark, dt.date(2024, 1, 1), dt.date(2027, 1, 1))
     assert spine.count() == 1096
+
+
+def test_capability_one_sided_limits_and_no_spread(spark):
+    from inspectra.plans.analyses import characteristic_capability
+
+    # Made-up measurements; expected values worked out by hand.
+    rows = [
+        ("A", 1.0, 0.0, 6.0), ("A", 2.0, 0.0, 6.0), ("A", 3.0, 0.0, 6.0), ("A", None, 0.0, 6.0),
+        ("B", 5.0, 0.0, 10.0), ("B", 5.0, 0.0, 10.0),
+        ("C", 1.0, None, 5.0), ("C", 3.0, None, 5.0),
+        ("D", 4.0, 1.0, None),
+        ("E", None, 1.0, 2.0),
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "characteristic_code string, measured_value double, current_lower_spec_limit double, "
+        "current_upper_spec_limit double",
+    )
+    got = {r.characteristic_code: r for r in characteristic_capability(df).collect()}
+    assert sorted(got) == ["A", "B", "C", "D"]
+    a = got["A"]
+    assert (a.results, a.mean_value, a.stddev_value) == (3, 2.0, 1.0)
+    assert a.cp == 1.0 and abs(a.cpk - 2.0 / 3.0) < 1e-12
+    assert got["B"].stddev_value == 0.0 and got["B"].cp is None and got["B"].cpk is None
+    c = got["C"]
+    assert c.cp is None and abs(c.cpk - 3.0 / (3.0 * 2.0**0.5)) < 1e-12
+    assert got["D"].stddev_value is None and got["D"].cpk is None

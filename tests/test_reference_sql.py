@@ -11,7 +11,7 @@ import pytest
 from inspectra import jobs
 from inspectra.plans.oracle import oracle_queries
 
-from conftest import rows_of
+from conftest import assert_same_rows
 
 QUERIES = sorted(oracle_queries())
 
@@ -39,17 +39,18 @@ def test_matches_reference_sql(spark, small, duck_small, name):
     df = getattr(jobs, name)(spark, small)
     want = duck_small.execute(oracle_queries()[name])
     assert df.columns == [d[0] for d in want.description]
-    assert rows_of(df.collect()) == rows_of(want.fetchall())
+    assert_same_rows(df.collect(), want.fetchall())
 
 
 ODD_QUERIES = [
     "stg_inspection_lot", "stg_inspection_result", "inspection_lot", "defect", "material",
     "dim_inspection_lot", "fct_inspection_result", "fct_inspection_lot_lifecycle", "bridge_lot_defect_code",
     "agg_quality_kpi", "defect_pareto_by_order", "material_quality_scorecard", "check_decision_totals",
+    "quality_trend_weekly", "defect_pareto_by_material", "characteristic_capability",
 ]
 
 
 @pytest.mark.parametrize("name", ODD_QUERIES)
 def test_matches_reference_sql_on_odd_rows(spark, odd, duck_odd, name):
     df = getattr(jobs, name)(spark, odd)
-    assert rows_of(df.collect()) == rows_of(duck_odd.execute(oracle_queries()[name]).fetchall())
+    assert_same_rows(df.collect(), duck_odd.execute(oracle_queries()[name]).fetchall())
