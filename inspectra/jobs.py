@@ -491,7 +491,7 @@ def table_diff_inspection_lot(spark: SparkSession, tables_dir: str) -> DataFrame
 def pr_data_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-row diff of every published mart between a baseline build and the current build."""
     before, after = comparisons.baseline_and_current(Sources(spark, tables_dir), RUN1_DAY, RUN1_AS_OF)
-    return comparisons.mart_diffs(before, after)
+    return comparisons.mart_diffs(before, after, TableStore(spark, work_folder(spark, "mart-diff")))
 
 
 # monitors

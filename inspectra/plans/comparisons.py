@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from ..operators.compare import table_changes, table_diff
 from ..sources.feeds import Sources
+from ..sources.store import TableStore
 from .incremental import run_time, sources_before
 from .params import AS_OF
 from .schemas import LOT_BUSINESS_COLUMNS
@@ -53,20 +54,13 @@ def baseline_and_current(
     return base, cur
 
 
-def mart_diffs(baseline: StarSchema, current: StarSchema, marts=PUBLISHED_MARTS) -> DataFrame:
+def mart_diffs(baseline: StarSchema, current: StarSchema, store: TableStore, marts=PUBLISHED_MARTS) -> DataFrame:
     """One whole-row diff per mart between two builds, over all of the mart's columns.
 
-    The entities every mart reads are persisted once per build, so the
-    twelve diffs do not each rebuild them from the raw feeds.  The result
-    (one row of counts per mart) is computed here so the persisted
-    entities can be released before returning.
+    The entities every mart reads are first written to ``store`` for each
+    build, so the twelve diffs read them instead of each rebuilding them
+    from the raw feeds.
     """
-    baseline.persist_shared()
-    current.persist_shared()
-    try:
-        diffs = reduce(DataFrame.unionByName, [table_diff(m, current.product(m), baseline.product(m)) for m in marts])
-        rows = diffs.collect()
-        return current.spark.createDataFrame(rows, diffs.schema)
-    finally:
-        baseline.release()
-        current.release()
+    baseline.publish_shared(store, prefix="baseline_")
+    current.publish_shared(store, prefix="current_")
+    return reduce(DataFrame.unionByName, [table_diff(m, current.product(m), baseline.product(m)) for m in marts])

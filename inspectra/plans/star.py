@@ -20,6 +20,10 @@ from . import analyses, dimensions, entities, facts, metrics, staging
 from .params import AS_OF, RUN_TS
 
 
+# Products read by most marts of a build.
+SHARED_PRODUCTS = ("inspection_lot", "inspection_result", "defect", "dim_inspection_lot")
+
+
 class StarSchema:
     """All products of one build over one set of inputs, for one ``as_of`` date and run time."""
 
@@ -37,24 +41,15 @@ class StarSchema:
     def product(self, name: str) -> DataFrame:
         return getattr(self, name)
 
-    def persist_shared(self, names=("inspection_lot", "inspection_result", "defect", "dim_inspection_lot")) -> None:
-        """Keep products that many others read in executor memory (spilling to disk).
+    def publish_shared(self, store, names=SHARED_PRODUCTS, prefix: str = "") -> None:
+        """Write the products that many others read to ``store`` once and read them from there.
 
-        Used when one job reads many products of the same build.  Each is
-        materialised once up front, so later plans only read it; a lost
-        block is recomputed from its lineage.
+        Used when one job reads many products of the same build: each shared
+        product is computed once, and the written table cuts its lineage, so
+        a lost executor costs a re-read rather than a rebuild from the feeds.
         """
-        from pyspark import StorageLevel
-
-        self._persisted = [self.use(name, self.product(name).persist(StorageLevel.MEMORY_AND_DISK)) for name in names]
-        for df in self._persisted:
-            df.count()
-
-    def release(self) -> None:
-        """Drop what ``persist_shared`` kept."""
-        for df in getattr(self, "_persisted", []):
-            df.unpersist()
-        self._persisted = []
+        for name in names:
+            self.use(name, store.publish(self.product(name), f"{prefix}{name}"))
 
     # staging
     @cached_property

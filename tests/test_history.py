@@ -117,3 +117,25 @@ def test_check_snapshot_closes_removed_key_and_reopens(spark):
         hist = scd2_check(hist, cur, ["characteristic_code"], cols, ["characteristic_name", "unit"], dt.datetime(2025, 1, 1 + i, 23))
     c2 = sorted((r.valid_from, r.valid_to) for r in hist.collect() if r.characteristic_code == "C2")
     assert c2 == [(dt.datetime(2025, 1, 1, 23), dt.datetime(2025, 1, 2, 23)), (dt.datetime(2025, 1, 3, 23), None)]
+
+
+def test_mart_diff_counts_match_a_row_by_row_comparison(spark, small, tmp_path):
+    from inspectra.plans import comparisons
+    from inspectra.plans.params import AS_OF
+    from inspectra.sources.store import TableStore
+
+    boundary, baseline_as_of = dt.date(2026, 3, 1), dt.date(2026, 2, 28)
+    src = Sources(spark, small)
+    before, after = comparisons.baseline_and_current(src, boundary, baseline_as_of)
+    got = {r.model: r for r in comparisons.mart_diffs(before, after, TableStore(spark, str(tmp_path / "store"))).collect()}
+    assert list(got) == list(comparisons.PUBLISHED_MARTS)
+    # Rebuild both sides lazily and compare whole rows by membership.
+    fresh_before, fresh_after = comparisons.baseline_and_current(src, boundary, baseline_as_of, AS_OF)
+    for mart in ("dim_defect_code", "fct_quality_defect", "agg_quality_kpi", "fct_inspection_lot_lifecycle"):
+        old = [tuple(r) for r in fresh_before.product(mart).collect()]
+        new = [tuple(r) for r in fresh_after.product(mart).collect()]
+        old_set, new_set = set(old), set(new)
+        row = got[mart]
+        assert (row.rows_before, row.rows_after) == (len(old), len(new))
+        assert row.added_or_changed == sum(1 for r in new if r not in old_set)
+        assert row.removed_or_changed == sum(1 for r in old if r not in new_set)
