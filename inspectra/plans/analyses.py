@@ -107,6 +107,19 @@ def characteristic_capability(fct_result: DataFrame) -> DataFrame:
     )
 
 
+def _period_of(day: dt.date, grain: str) -> dt.date:
+    """First day of the period of ``grain`` (weeks from Monday) containing ``day``."""
+    if grain == "day":
+        return day
+    if grain == "week":
+        return day - dt.timedelta(days=day.weekday())
+    if grain == "month":
+        return day.replace(day=1)
+    if grain == "quarter":
+        return day.replace(month=3 * ((day.month - 1) // 3) + 1, day=1)
+    return day.replace(month=1, day=1)
+
+
 def quality_trend(
     spark: SparkSession,
     lifecycle: DataFrame,
@@ -117,8 +130,9 @@ def quality_trend(
     """Yield and defect PPM per period of the spine, keeping periods without lots.
 
     ``lifecycle`` rows need ``lot_quantity`` next to the fact columns.  Lots
-    outside the spine are ignored.  The fact is aggregated per period before
-    the spine (a few dozen rows) is joined.
+    in periods outside the spine are ignored.  The fact is aggregated per
+    period and kept to the spine's periods first, so the broadcast side holds
+    at most one row per period of the spine.
     """
     periods = (
         time_spine(spark, start, end_exclusive)
@@ -132,6 +146,8 @@ def quality_trend(
         F.sum("total_defect_quantity").alias("_defects"),
         F.sum("lot_quantity").alias("_inspected"),
     )
+    first, last = _period_of(start, grain), _period_of(end_exclusive - dt.timedelta(days=1), grain)
+    per_period = per_period.filter(F.col("_period").between(F.lit(first), F.lit(last)))
     j = periods.join(F.broadcast(per_period), F.col("period") == F.col("_period"), "left")
     zero = F.lit(0).cast("bigint")
     accepted = F.coalesce(F.col("_accepted"), zero).cast("bigint")

@@ -75,3 +75,16 @@ def test_in_spec_three_valued(spark):
     df = spark.createDataFrame([(2.0, 1.0, 2.0), (None, 1.0, 2.0), (3.0, None, 2.0), (1.5, None, 2.0)], "v double, lo double, hi double")
     got = [r.x for r in df.select(in_spec("v", "lo", "hi").alias("x")).collect()]
     assert got == [True, None, False, None]
+
+
+def test_period_bounds_agree_with_spark_buckets(spark):
+    import datetime as dt
+
+    from inspectra.plans.analyses import _period_of
+    from inspectra.plans.metrics import GRAINS, time_bucket
+
+    days = [dt.date(2024, 1, 1), dt.date(2024, 2, 29), dt.date(2025, 12, 31), dt.date(2026, 6, 30), dt.date(2027, 1, 3)]
+    df = spark.createDataFrame([(d,) for d in days], "d date")
+    for grain in GRAINS:
+        got = [r[0] for r in df.select(time_bucket("d", grain)).collect()]
+        assert got == [_period_of(d, grain) for d in days], grain
