@@ -68,3 +68,31 @@ def test_freshness_status_by_age(spark):
     assert got["late"] == (pytest.approx(18.0), "warn")
     assert got["stale"] == (pytest.approx(54.0), "error")
     assert got["broken"] == (None, "error")
+
+
+def test_lifecycle_upsert_matches_replay_in_python(spark):
+    from inspectra.plans.incremental import upsert_lifecycle
+
+    t = dt.datetime
+    schema = "inspection_lot_sid long, lot_sync_datetime timestamp_ntz, total_defect_quantity long"
+    # Made-up lifecycle rows: the target's newest stamp is June 10, so the mark is June 7.
+    target_rows = [
+        (1, t(2026, 6, 1), 5),
+        (2, t(2026, 6, 8), 1),
+        (3, t(2026, 6, 10), 0),
+        (4, None, 7),
+    ]
+    fresh_rows = [
+        (1, t(2026, 6, 6), 9),  # older than the mark: the target row stays
+        (2, t(2026, 6, 7), 2),  # exactly at the mark: replaced
+        (3, t(2026, 6, 11), 4),
+        (3, t(2026, 6, 12), 6),  # a lot with two fresh rows keeps both
+        (5, t(2026, 6, 9), 3),  # new lot: inserted
+        (6, None, 1),  # no stamp: never qualifies
+    ]
+    got = upsert_lifecycle(spark.createDataFrame(target_rows, schema), spark.createDataFrame(fresh_rows, schema))
+    mark = max(r[1] for r in target_rows if r[1] is not None) - dt.timedelta(days=3)
+    batch = [r for r in fresh_rows if r[1] is not None and r[1] >= mark]
+    replaced = {r[0] for r in batch}
+    want = [r for r in target_rows if r[0] not in replaced] + batch
+    assert sorted(tuple(r) for r in got.collect()) == sorted(want, key=lambda r: (r[0], r[1] or t(1, 1, 1)))
