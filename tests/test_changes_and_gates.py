@@ -96,3 +96,21 @@ def test_lifecycle_upsert_matches_replay_in_python(spark):
     replaced = {r[0] for r in batch}
     want = [r for r in target_rows if r[0] not in replaced] + batch
     assert sorted(tuple(r) for r in got.collect()) == sorted(want, key=lambda r: (r[0], r[1] or t(1, 1, 1)))
+
+
+@pytest.mark.parametrize("name", ["sap_qals", "sap_qave", "sap_qamr", "sap_qmel", "sap_qmfe", "sap_qpct", "qm_characteristic"])
+def test_csv_feed_round_trip(spark, odd, tmp_path, name):
+    from inspectra.sources.feeds import load_feed, read_table
+
+    table = read_table(spark, odd, name)
+    path = str(tmp_path / name)
+    (
+        table.write.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    loaded = load_feed(spark, path, name)
+    assert loaded.schema.simpleString() == table.schema.simpleString()
+    assert loaded.count() == table.count()
+    assert loaded.exceptAll(table).count() == 0 and table.exceptAll(loaded).count() == 0
