@@ -114,3 +114,21 @@ def test_csv_feed_round_trip(spark, odd, tmp_path, name):
     assert loaded.schema.simpleString() == table.schema.simpleString()
     assert loaded.count() == table.count()
     assert loaded.exceptAll(table).count() == 0 and table.exceptAll(loaded).count() == 0
+
+
+def test_suite_report_matches_stored_and_recomputed_failures(spark, odd, tmp_path):
+    from inspectra.plans import quality_checks as qc
+    from inspectra.plans.star import StarSchema
+    from inspectra.sources.store import TableStore
+
+    suite = qc.declared_suite(StarSchema(Sources(spark, odd)))
+    report = {r.check_name: r for r in qc.run_suite(TableStore(spark, str(tmp_path / "suite")), suite).collect()}
+    assert sorted(report) == sorted(c.name for c in suite)
+    assert any(r.failing_rows > 0 for r in report.values())
+    for check in suite:
+        row = report[check.name]
+        assert (row.table_name, row.severity) == (check.table, check.severity)
+        assert spark.read.parquet(row.failures_location).count() == row.failing_rows
+        assert check.failures.count() == row.failing_rows
+        expected = "pass" if row.failing_rows == 0 else ("warn" if check.severity == "warn" else "fail")
+        assert row.status == expected, check.name
