@@ -11,7 +11,8 @@ comparisons as it has texts, and the sort, by ranges, deals it to many tasks.  C
 share dozens of keys and lie side by side under most of them.
 
 Texts with the same words are one node.  Each node is first compared with the one it meets most
-often.  That joins large groups, and then only pairs between different groups are left to confirm.
+often, then with a few more.  That joins large groups, and of all other pairs only those between
+different groups are left to confirm.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import add_from_text, map_arrow, table, written
@@ -34,6 +35,8 @@ LEAST_SIMILARITY = 75
 BANDS, BAND_HASHES, SORT_HASHES = 10, 2, 16
 #: Following texts that each one is compared with under one key.
 NEIGHBOURS = 6
+#: A node's pairs are confirmed in turns, those that meet most often first: up to these ranks, then all.
+TURNS = (1, 4, 12)
 REMEMBERED_WORDS = 1_000_000
 #: Ids up to which a list of documents is sent to all tasks; beyond, both sides are shuffled.
 BROADCAST_ROWS = 500_000
@@ -195,16 +198,22 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("node"), F.any_value("bands").alias("bands"), F.any_value("order").alias("order")
     )
     nodes = written(spark, nodes, "nodes")
-    pairs = written(spark, _pairs(nodes), "pairs")
-    closest = pairs.groupBy(F.col("b")).agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", "b")
-    closest = written(spark, closest, "closest")
-    first = components(_links(docs, closest))
-    group = lambda side: first.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
-    rest = pairs.join(closest, ["a", "b"], "left_anti").join(group("a"), "a", "left").join(group("b"), "b", "left")
-    rest = written(spark, rest.where("coalesce(a_group, a) != coalesce(b_group, b)").select("a", "b"), "rest")
+    rank = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("n"), "a"))
+    pairs = written(spark, _pairs(nodes).select("a", "b", rank.alias("rank")), "pairs")
+    groups, done = None, 0
+    for last in (*TURNS, None):
+        turn = pairs.where(F.col("rank") > done) if last is None else pairs.where(F.col("rank").between(done + 1, last))
+        if groups is None:
+            groups = components(_links(docs, turn))
+        else:
+            group = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
+            apart = turn.join(group("a"), "a", "left").join(group("b"), "b", "left").where("coalesce(a_group, a) != coalesce(b_group, b)")
+            links = _links(docs, written(spark, apart.select("a", "b"), "pairs-apart"))
+            groups = components(links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+        done = last
     # rows of one id with different texts belong together too
     copies = known.select("doc_id", "digest").join(nodes.select("digest", "node"), "digest").where("doc_id != node")
-    ties = first.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(_links(docs, rest))
+    ties = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
     groups = components(ties.unionByName(copies.select(F.col("doc_id").alias("a"), F.col("node").alias("b"))))
     return (
         sketches.select("doc_id", "n_shingles")
