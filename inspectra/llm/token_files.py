@@ -84,17 +84,20 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        if any(self.PLAIN.fullmatch(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()):
+            raise ValueError("a special token looks like a plain word")
         self.symbols = {b: s for s, b in byte_symbols().items()}
 
     def __missing__(self, piece: str) -> bytes:
         plain = self.PLAIN.fullmatch(piece)
-        if plain and not any(s in piece for s in self.specials):
-            letters, marks = plain.groups()
-            word = "".join([self.symbols[b] for b in letters.lower().encode()])
-            ids = [t.id for w in (word, marks) if w for t in self.tokenizer.model.tokenize(w)]
-        else:
+        if not plain:
             ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        elif (word := plain[1].lower()) + plain[2] != piece or (word and plain[2]):
+            self[piece] = out = self[word] + self[plain[2]]
+            return out
+        else:
+            shown = piece if piece.isascii() else "".join([self.symbols[b] for b in piece.encode()])
+            ids = [t.id for t in self.tokenizer.model.tokenize(shown)]
         self[piece] = out = np.array(ids, dtype="<u4").tobytes()
         return out
 
