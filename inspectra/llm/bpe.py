@@ -31,6 +31,8 @@ WORDS = regex.compile(
 )
 #: Words that a task remembers before it starts anew.
 REMEMBERED_WORDS = 800_000
+#: Bytes from which a word is merged by itself.
+LONG_WORD = 100
 _NEVER = np.int64(1) << 40
 _WORD_END = b"\xff"  # a byte that no UTF-8 text holds
 
@@ -56,11 +58,13 @@ class BpeVocabulary:
         for b, i in [*vocab.items(), *((s.encode(), i) for s, i in self.special.items())]:
             self.bytes_of[i] = b
         self.byte_id = [vocab[bytes([b])] for b in range(256)]
+        self._byte_ids = np.array(self.byte_id)
         self.length = np.array([len(b) for b in self.bytes_of])
 
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         parts = np.array([[vocab[as_bytes(a)], vocab[as_bytes(b)]] for a, b in merges], dtype=np.int64)
         made = np.array([vocab[as_bytes(a) + as_bytes(b)] for a, b in merges])
+        self._made = made
         if len(set(made.tolist())) != len(made):
             raise ValueError("two merges make the same token")
         self.merge = {(a, b): (rank, int(t)) for rank, ((a, b), t) in enumerate(zip(parts.tolist(), made))}
@@ -119,8 +123,45 @@ class BpeVocabulary:
             open_ = open_[more]
         return good
 
+    def merge_words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each word by exact merging, as little-endian unsigned 32-bit integers.
+
+        All short words take one merge at a time together.  A long one takes all merges of one kind at once.
+        """
+        out = [np.array(self.merged(w), dtype="<u4").tobytes() if len(w) > LONG_WORD else b"" for w in words]
+        short = [k for k, w in enumerate(words) if len(w) <= LONG_WORD]
+        ids = self._byte_ids[np.frombuffer(b"".join([words[k] for k in short]), np.uint8)]
+        word = np.repeat(np.array(short, dtype=np.int64), [len(words[k]) for k in short])
+        never = len(self.merge)
+
+        def ranks(at: np.ndarray) -> np.ndarray:
+            after = np.minimum(at + 1, len(ids) - 1)
+            inside = (word[at] == word[after]) & (after > at)
+            return np.where(inside, np.minimum(self._merge_rank(ids[at], ids[after]), never), never)
+
+        rank = ranks(np.arange(len(ids)))
+        while len(ids):
+            first = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
+            best = np.minimum.reduceat((rank << 40) + np.arange(len(ids)), first)
+            ends = np.r_[first[1:], len(ids)]
+            done = best >> 40 == never
+            data = ids.astype("<u4").tobytes()
+            for k, a, b in zip(word[first[done]].tolist(), (4 * first[done]).tolist(), (4 * ends[done]).tolist()):
+                out[k] = data[a:b]
+            at = best[~done] & ((1 << 40) - 1)
+            ids[at] = self._made[rank[at]]
+            stay = np.repeat(~done, ends - first)
+            stay[at + 1] = False
+            now = np.cumsum(stay) - 1
+            ids, word, rank = ids[stay], word[stay], rank[stay]
+            if len(at):
+                changed = now[at]
+                changed = np.r_[changed, changed[changed > 0] - 1]
+                rank[changed] = ranks(changed)
+        return out
+
     def merged(self, word: bytes) -> list[int]:
-        """The word's tokens by merging: always the earliest merge, leftmost first."""
+        """One word's tokens by merging: always the earliest merge, leftmost first."""
         ids = [self.byte_id[b] for b in word]
         while len(ids) > 1:
             rank, token = min((self.merge.get(p, (_NEVER, 0)) for p in zip(ids, ids[1:])))
@@ -153,8 +194,9 @@ class BpeVocabulary:
         starts = [*(np.flatnonzero(first) * 4).tolist(), len(ids) * 4]
         data = ids.astype("<u4").tobytes()
         out = [data[a:b] for a, b in zip(starts, starts[1:])]
-        for k in np.unique(word[pair[~good]]).tolist():
-            out[k] = np.array(self.merged(raw[k]), dtype="<u4").tobytes()
+        failed = np.unique(word[pair[~good]]).tolist()
+        for k, merged in zip(failed, self.merge_words([raw[k] for k in failed])):
+            out[k] = merged
         return out
 
 
