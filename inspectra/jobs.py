@@ -258,6 +258,12 @@ def characteristic_capability(spark: SparkSession, tables_dir: str) -> DataFrame
     return _star(spark, tables_dir).characteristic_capability
 
 
+def notification_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from a lot's creation to its quality notification, per code group."""
+    star = _star(spark, tables_dir)
+    return analyses.notification_lead_time(star.defect, star.dim_inspection_lot)
+
+
 def cycle_time_by_material(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decision cycle time per material."""
     return _star(spark, tables_dir).cycle_time_by_material
@@ -521,6 +527,14 @@ def nightly_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build.nightly_build(spark, tables_dir, store).kpi
 
 
+def nightly_build_next_night(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A build at the end of June on the tables of one at the end of March, which saw the feeds up to then."""
+    store = TableStore(spark, work_folder(spark, "nightly-build"))
+    first = inc.sources_before(Sources(spark, tables_dir), RUN1_DAY, valid_only=False)
+    build.nightly_build(spark, tables_dir, store, as_of=RUN1_AS_OF, run_ts=inc.run_time(RUN1_AS_OF), sources=first)
+    return build.nightly_build(spark, tables_dir, store).kpi
+
+
 def nightly_build_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A nightly build stopped while writing the result fact, then resumed on the same store."""
     store = TableStore(spark, work_folder(spark, "nightly-build"))

@@ -179,6 +179,27 @@ def cycle_time_by_material(lifecycle: DataFrame) -> DataFrame:
     )
 
 
+def notification_lead_time(defects: DataFrame, dim_lot: DataFrame) -> DataFrame:
+    """Per code group: days from a lot's creation to its quality notification.
+
+    A notification counts once per group, however many of its items fall in it.
+    Those without a date are counted but have no lead time.
+    """
+    lots = dim_lot.select("inspection_lot_number", "lot_creation_date")
+    once = (
+        defects.join(lots, "inspection_lot_number")
+        .groupBy("code_group", "notification_number")
+        .agg(F.min(F.datediff("notification_date", "lot_creation_date")).alias("days"), F.count("notification_date").alias("dated"))
+    )
+    return once.groupBy("code_group").agg(
+        F.count("notification_number").alias("notifications"),
+        F.count_if(F.col("dated") > 0).alias("dated_notifications"),
+        F.avg("days").alias("avg_lead_days"),
+        F.min("days").alias("min_lead_days"),
+        F.max("days").alias("max_lead_days"),
+    )
+
+
 def spec_revision_impact(fct_result: DataFrame) -> DataFrame:
     """Per characteristic: verdicts then and now, and verdicts flipped each way by spec revisions."""
     then, now = F.col("is_in_spec"), F.col("is_in_spec_current")

@@ -5,7 +5,8 @@ the build's ``TableStore`` and is then read back, so later steps read the
 published table rather than recompute its lineage.  A restarted build skips
 every step the commit log shows as finished and redoes a half-written one
 (its version folder was never committed), so no table is duplicated or
-merged twice.  Gated tables are published only when their declared schema
+merged twice.  A later night on the same store carries on from the tables of the
+night before: lots, results and lifecycle are merged into them and the snapshots extended.  Gated tables are published only when their declared schema
 and required keys hold; a blocked table also blocks the steps that read it.
 """
 
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 from ..operators.checks import enforce_contract
 from ..sources.feeds import FEED_SCHEMAS, Sources
 from ..sources.store import TableStore
-from . import history, quality_checks
+from . import history, incremental, quality_checks
 from .params import AS_OF, RUN_TS
 from .schemas import declared
 from .star import StarSchema
@@ -69,13 +70,18 @@ STEPS: tuple[tuple[str, tuple[str, ...], tuple[str, ...]], ...] = (
 GATED: dict[str, tuple[str, ...]] = {
     "dim_inspection_lot": ("inspection_lot_sid", "inspection_lot_number"),
     "dim_inspection_lot_v1": ("inspection_lot_sid", "inspection_lot_number"),
-    "dim_material": ("material_sid", "material_number"),
+    "dim_material": ("material_sid",),
     "fct_inspection_result": ("inspection_lot_sid", "characteristic_sid"),
     "bridge_lot_defect_code": ("inspection_lot_sid", "defect_code_sid"),
     "agg_quality_kpi": ("material_number",),
 }
 
 
+# Tables that a later night merges into, and all that it carries on from.
+MERGED = ("inspection_lot", "inspection_result", "fct_inspection_lot_lifecycle")
+CARRIED_ON = (*MERGED, "characteristic_snapshot", "production_order_snapshot")
+
+
 class StepFailed(RuntimeError):
     """Raised to stop a build after a step (used to exercise restarts)."""
 
@@ -90,6 +96,15 @@ class BuildResult:
     checks: DataFrame | None = None
 
 
+def _merged(name: str, earlier: DataFrame, star: StarSchema) -> DataFrame:
+    """The earlier night's table with what has changed since."""
+    if name == "inspection_lot":
+        return incremental.upsert_lots(earlier, star)
+    if name == "inspection_result":
+        return incremental.upsert_results(earlier, star.sources["sap_qamr"], star.run_ts)
+    return incremental.upsert_lifecycle(earlier, star.product(name))
+
+
 def _gate(df: DataFrame, name: str) -> DataFrame | None:
     """The violated rules of a gated table, or None when it may be published."""
     if name not in GATED:
@@ -106,15 +121,19 @@ def nightly_build(
     run_ts: dt.datetime = RUN_TS,
     stop_after: str | None = None,
     half_write: bool = False,
+    sources: Sources | None = None,
 ) -> BuildResult:
     """Run (or resume) the full build into ``store`` and return its KPI table.
 
     ``stop_after`` stops the build once that step is done (or, with
     ``half_write``, after writing that step's files without committing them),
-    the way a lost driver would; calling again with the same store resumes.
+    the way a lost driver would; calling again with the same store, date and time resumes.
+    ``sources`` replaces the inputs of ``tables_dir``.
     """
-    done = store.committed()
-    raw = Sources(spark, tables_dir)
+    store.run = f"{as_of} {run_ts}"
+    done, before = store.committed(run=store.run), store.committed(before=store.run)
+    earlier = {name: spark.read.parquet(before[name]) for name in CARRIED_ON if name in before}
+    raw = sources or Sources(spark, tables_dir)
     landed = {}
     for name in LANDED_INPUTS:
         key = f"raw__{name}"
@@ -129,20 +148,23 @@ def nightly_build(
         if any(r in blocked for r in reads):
             blocked[name] = blocked[next(r for r in reads if r in blocked)]
             continue
-        df = star.product(name)
-        rules = _gate(df, name)
-        if rules is not None:
-            blocked[name] = rules
-            continue
+        df = _merged(name, earlier[name], star) if name in earlier and name in MERGED else star.product(name)
         if stop_after == name and half_write:
             df.write.parquet(f"{store.root}/{name}/v-unfinished-{uuid.uuid4().hex[:12]}")
             raise StepFailed(f"stopped while publishing {name}")
-        star.use(name, store.publish(df, name, layout_by=layout))
+        written, location = store.write(df, name, layout_by=layout)
+        rules = _gate(written, name)
+        if rules is not None:
+            blocked[name] = rules
+            star.use(name, written)  # never committed, but worked out
+            continue
+        store.commit(name, location, written)
+        star.use(name, written)
         if stop_after == name:
             raise StepFailed(f"stopped after {name}")
     for name, snapshot in (
-        ("characteristic_snapshot", _characteristic_snapshot_step(star, run_ts)),
-        ("production_order_snapshot", _order_snapshot_step(star, run_ts)),
+        ("characteristic_snapshot", _characteristic_snapshot_step(star, run_ts, earlier.get("characteristic_snapshot"))),
+        ("production_order_snapshot", _order_snapshot_step(star, run_ts, earlier.get("production_order_snapshot"))),
     ):
         if name not in done:
             store.publish(snapshot, name)
@@ -161,13 +183,13 @@ def _empty(spark, columns: list[str], like: DataFrame) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def _characteristic_snapshot_step(star: StarSchema, run_ts: dt.datetime) -> DataFrame:
+def _characteristic_snapshot_step(star: StarSchema, run_ts: dt.datetime, earlier: DataFrame | None) -> DataFrame:
     current = star.characteristic
-    empty = _empty(star.spark, history.CHARACTERISTIC_SNAPSHOT_COLUMNS, current)
-    return history.characteristic_snapshot_run(empty, star.stg_characteristic, run_ts)
+    so_far = earlier if earlier is not None else _empty(star.spark, history.CHARACTERISTIC_SNAPSHOT_COLUMNS, current)
+    return history.characteristic_snapshot_run(so_far, star.stg_characteristic, run_ts)
 
 
-def _order_snapshot_step(star: StarSchema, run_ts: dt.datetime) -> DataFrame:
+def _order_snapshot_step(star: StarSchema, run_ts: dt.datetime, earlier: DataFrame | None) -> DataFrame:
     current = star.stg_production_order
-    empty = _empty(star.spark, history.ORDER_SNAPSHOT_COLUMNS, current)
-    return history.production_order_snapshot_run(empty, current, run_ts)
+    so_far = earlier if earlier is not None else _empty(star.spark, history.ORDER_SNAPSHOT_COLUMNS, current)
+    return history.production_order_snapshot_run(so_far, current, run_ts)

@@ -18,34 +18,6 @@ from ..functions.times import feed_date, ts_ntz
 from ..operators.audit import add_audit_columns
 from .params import EPOCH_SYNC, RUN_TS
 
-LOT_BUSINESS_COLUMNS = (
-    "inspection_lot_number",
-    "material_number",
-    "plant",
-    "production_order_number",
-    "inspection_type",
-    "lot_quantity",
-    "lot_creation_date",
-    "usage_decision_code",
-    "accepted_quantity",
-    "usage_decision_date",
-    "is_decision_made",
-    "is_accepted",
-    "is_rejected",
-    "lot_status",
-)
-
-RESULT_BUSINESS_COLUMNS = (
-    "inspection_lot_number",
-    "characteristic_code",
-    "measured_value",
-    "target_value",
-    "lower_spec_limit",
-    "upper_spec_limit",
-    "deviation_from_target",
-    "is_in_spec",
-)
-
 
 def later_sync(*syncs: Column) -> Column:
     """The later of several sync times, a NULL one counting as 1900-01-01."""

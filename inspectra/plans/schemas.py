@@ -131,6 +131,8 @@ DDL: dict[str, str] = {
     "stddev_value double, lower_spec_limit double, upper_spec_limit double, cp double, cpk double",
     "cycle_time_by_material": "material_number string, decided_count bigint, avg_days_to_decision double, "
     "min_days_to_decision int, max_days_to_decision int",
+    "notification_lead_time": "code_group string, notifications bigint, dated_notifications bigint, "
+    "avg_lead_days double, min_lead_days int, max_lead_days int",
     "spec_revision_impact": "characteristic_code string, results bigint, in_spec_then bigint, in_spec_now bigint, "
     "became_out_of_spec bigint, became_in_spec bigint, unjudged_then bigint",
     "allocate_lot_quantity_to_codes": "defect_code_sid decimal(38,0), defect_code string, code_group string, "
@@ -184,6 +186,7 @@ DDL: dict[str, str] = {
     # builds and streams
     "nightly_build": _KPI,
     "nightly_build_restart": _KPI,
+    "nightly_build_next_night": _KPI,
     "stream_inspection_lot_upsert": _LOT_BUSINESS,
     "stream_staged_results": "prueflos string, merknr string, mittelwert double, sollwert double, "
     "toleranzun double, toleranzob double, " + _STAGED_SUFFIX,

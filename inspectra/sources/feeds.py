@@ -131,14 +131,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def load_feed(spark: SparkSession, path: str, name: str, fmt: str = "csv") -> DataFrame:
     """Load a feed delivered as headed CSV (or another format) with its declared schema.
 
-    No type inference: the declaration is passed to the reader, and values that
-    do not fit become NULL under the reader's permissive mode.
+    No type inference.  CSV columns are found by their header, in any order.
+    A missing column is refused, and a value that does not fit its type fails
+    the job that reads it.
     """
-    declared = ALL_SCHEMAS[name]
-    reader = spark.read.schema(declared)
-    if fmt == "csv":
-        return reader.option("header", True).csv(path)
-    return conform(reader.format(fmt).load(path), name)
+    if fmt != "csv":
+        return conform(spark.read.schema(ALL_SCHEMAS[name]).format(fmt).load(path), name)
+    declared = {f.name: f for f in ALL_SCHEMAS[name].fields}
+    header = spark.read.option("header", True).csv(path).columns
+    delivered = T.StructType([declared.get(c, T.StructField(c, T.StringType())) for c in header])
+    reader = spark.read.schema(delivered).options(header=True, enforceSchema=False, mode="FAILFAST")
+    return conform(reader.csv(path), name)
 
 
 class Sources:

@@ -10,7 +10,8 @@ not survive the loss of an executor.
 then writing one commit record, in a folder of its own, to the store's
 commit log (so concurrent publishes never share a write folder).  Readers resolve a
 table through the log, so a table is visible completely or not at all, and
-a restarted build can see which steps already finished.
+a restarted build can see which steps already finished.  Each commit carries the ``run``
+that the store was set to, so that one night's build tells its own tables from an earlier night's.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("location", T.StringType()),
         T.StructField("row_count", T.LongType()),
         T.StructField("committed_at", T.TimestampNTZType()),
+        T.StructField("run", T.StringType()),
     ]
 )
 
@@ -65,6 +67,7 @@ class TableStore:
         self.log_path = f"{self.root}/_commits"
         self._published: dict[str, str] = {}
         self._rows: dict[str, int] = {}
+        self.run = ""
 
     def _commits(self) -> DataFrame | None:
         try:
@@ -74,11 +77,18 @@ class TableStore:
                 return None
             raise
 
-    def committed(self) -> dict[str, str]:
-        """Latest committed location per table name (a few rows of metadata)."""
+    def committed(self, run: str | None = None, before: str | None = None) -> dict[str, str]:
+        """Latest committed location per table name (a few rows of metadata).
+
+        Only commits of ``run``, or of runs that sort before ``before``, if given.
+        """
         log = self._commits()
         if log is None:
             return {}
+        if run is not None:
+            log = log.where(F.col("run") == run)
+        if before is not None:
+            log = log.where(F.col("run") < before)
         latest = log.groupBy("table_name").agg(F.max_by("location", "committed_at").alias("location"))
         return {r["table_name"]: r["location"] for r in latest.collect()}
 
@@ -100,9 +110,19 @@ class TableStore:
     ) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and commit it; returns the written table.
 
+        A failure before the commit leaves the previous version visible.
+        """
+        written, location = self.write(df, name, layout_by, partitions)
+        self.commit(name, location, written)
+        return written
+
+    def write(
+        self, df: DataFrame, name: str, layout_by: Sequence[str] = (), partitions: int | None = None
+    ) -> tuple[DataFrame, str]:
+        """Write ``df`` as a version of ``name`` that nobody sees yet; returns it read back, and where it lies.
+
         ``layout_by`` range-partitions and sorts the rows by those columns
         before writing (clustering), so range filters on them skip files.
-        A failure before the commit leaves the previous version visible.
         """
         location = f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"
         out = df
@@ -110,15 +130,17 @@ class TableStore:
             n = partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             out = out.repartitionByRange(n, *layout_by).sortWithinPartitions(*layout_by)
         out.write.mode("errorifexists").parquet(location)
-        written = self.spark.read.parquet(location)
+        return self.spark.read.parquet(location), location
+
+    def commit(self, name: str, location: str, written: DataFrame) -> None:
+        """Make a written version the latest one."""
         rows = written.count()
         record = self.spark.createDataFrame(
-            [(name, location, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _COMMIT_SCHEMA
+            [(name, location, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), self.run)], _COMMIT_SCHEMA
         )
         record.coalesce(1).write.mode("errorifexists").parquet(f"{self.log_path}/{uuid.uuid4().hex}")
         self._published[name] = location
         self._rows[name] = rows
-        return written
 
     def rows_published(self, name: str) -> int:
         """Row count of the version of ``name`` this store object published last."""

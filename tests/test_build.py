@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from inspectra.plans import build
+from inspectra.plans import incremental as inc
+from inspectra.sources.feeds import Sources
 from inspectra.sources.store import TableStore, work_folder
 
 from conftest import rows_of
@@ -30,10 +34,26 @@ def test_restarted_build_equals_uninterrupted_build(spark, small):
         assert rows_of(left.collect()) == rows_of(right.collect()), name
 
 
-def test_build_reports_checks_and_blocks_gated_tables(spark, small):
-    result = build.nightly_build(spark, small, TableStore(spark, work_folder(spark, "t-build-gates")))
-    report = {r.check_name: r for r in result.checks.collect()}
-    assert report["kpi_decision_totals"].status in ("pass", "fail")
-    assert all(r.failing_rows >= 0 for r in report.values())
-    for name, rules in result.blocked.items():
-        assert rules.count() > 0, name
+def test_next_night_carries_on(spark, small):
+    store = TableStore(spark, work_folder(spark, "t-build-nights"))
+    first_sources = inc.sources_before(Sources(spark, small), dt.date(2026, 4, 1), valid_only=False)
+    march = dt.date(2026, 3, 31)
+    first = build.nightly_build(spark, small, store, as_of=march, run_ts=inc.run_time(march), sources=first_sources)
+    # lots without a material exist, so only the table that needs one is held back
+    assert set(first.blocked) == {"agg_quality_kpi"}
+    assert {name for name, *_ in build.STEPS} - set(store.committed()) == {"agg_quality_kpi"}
+    tables = ("inspection_lot", "characteristic_snapshot")
+    before = {name: store.read(name).collect() for name in tables}
+    second = build.nightly_build(spark, small, store)
+    after = {name: store.read(name).collect() for name in tables}
+    created = {r.inspection_lot_number: r.creation_datetime for r in after["inspection_lot"]}
+    assert len(created) > len(before["inspection_lot"])
+    assert all(created[r.inspection_lot_number] == r.creation_datetime for r in before["inspection_lot"])
+    assert len(after["characteristic_snapshot"]) > len(before["characteristic_snapshot"])
+    report = {r.check_name: r for r in second.checks.collect()}
+    # decided lots with a code other than accept or reject
+    odd = sum(r.lots_decided != r.lots_accepted + r.lots_rejected for r in second.kpi.collect())
+    totals = report["kpi_decision_totals"]
+    assert (totals.failing_rows, totals.status) == (odd, "fail" if odd else "pass")
+    again = build.nightly_build(spark, small, store)
+    assert rows_of(again.kpi.collect()) == rows_of(second.kpi.collect())
