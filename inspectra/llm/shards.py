@@ -85,11 +85,11 @@ def shard_rows(docs: DataFrame, path: str, shards: int = SHARDS) -> DataFrame:
         "compression", "zstd"
     ).parquet(path)
     rows = spark.read.parquet(path).withColumn("_part", F.shiftright("_at", 33))
-    # one row for each shard and partition
+    # one row for each partition, and one more for each border
     parts = rows.groupBy("shard", "_part").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
     before = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("shard", "_part", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_offset"))
-    placed = rows.join(starts, ["shard", "_part"])
+    placed = rows.join(F.broadcast(starts), ["shard", "_part"])
     return placed.select(*docs.columns, "shard", (F.col("_at") + F.col("_offset")).alias("slot"))
 
 
