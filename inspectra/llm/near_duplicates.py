@@ -10,9 +10,9 @@ with their next neighbours only.  So a key that thousands of texts share costs a
 comparisons as it has texts, and the sort, by ranges, deals it to many tasks.  Close texts
 share dozens of keys and lie side by side under most of them.
 
-Texts with the same words are one node.  Each node is first compared with the one it meets most
-often, then with a few more.  That joins large groups, and of all other pairs only those between
-different groups are left to confirm.
+Texts with the same words are one node.  A first pass over a few tables joins most of each
+large group.  The pass over all tables then makes pairs only between different groups, leaving
+out those that are already confirmed or refuted.
 """
 
 from __future__ import annotations
@@ -33,10 +33,8 @@ SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 75
 #: Bands in each of the two collections, minhashes in a band, minhashes to sort by.
 BANDS, BAND_HASHES, SORT_HASHES = 10, 2, 16
-#: Following texts that each one is compared with under one key.
-NEIGHBOURS = 6
-#: A node's pairs are confirmed in turns, those that meet most often first: up to these ranks, then all.
-TURNS = (1, 4, 12)
+#: Passes: number of tables, and of following texts that each one is compared with under one key.
+PASSES = ((12, 2), (BANDS * BANDS, 6))
 REMEMBERED_WORDS = 1_000_000
 #: Ids up to which a list of documents is sent to all tasks; beyond, both sides are shuffled.
 BROADCAST_ROWS = 500_000
@@ -100,33 +98,39 @@ def _sketches(docs: DataFrame) -> DataFrame:
     return add_from_text(docs, "digest binary, n_shingles long, bands array<long>, order array<long>", make, keep=["doc_id"])
 
 
-def _pairs(nodes: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of nodes that are neighbours under a key, with the number of such keys, ``n``."""
+def _pairs(nodes: DataFrame, tables: int, reach: int) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` of nodes that are at most ``reach`` rows apart under one of the first ``tables`` keys.
 
-    def entry(t: Column) -> Column:
+    Leaves out nodes of one ``group``, and those whose numbers of shingles rule out a link.
+    """
+
+    def entry(i: Column) -> Column:
+        t = i * (BANDS + 1) % (BANDS * BANDS)  # the first tables share no band
         key = F.xxhash64(t, F.get("bands", (t / BANDS).cast("int")), F.get("bands", t % BANDS + BANDS))
         pick = lambda k: F.get("order", (t * 7 + k * 5) % SORT_HASHES)
         return F.struct(key.alias("key"), (F.shiftleft(pick(0), 42) + F.shiftleft(pick(1), 21) + pick(2)).alias("order"))
 
-    tables = F.transform(F.sequence(F.lit(0), F.lit(BANDS * BANDS - 1)), entry)
-    entries = nodes.select("node", F.inline(tables))
+    entries = nodes.select("node", "group", "n_shingles", F.inline(F.transform(F.sequence(F.lit(0), F.lit(tables - 1)), entry)))
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = np.zeros((2, 0), dtype=np.int64)
+        before = np.zeros((4, 0), dtype=np.int64)
         for batch in batches:
-            rows = np.concatenate([before, [batch.column(0).to_numpy(), batch.column(1).to_numpy()]], axis=1)
+            rows = np.concatenate([before, [c.to_numpy() for c in batch.columns]], axis=1)
+            key, node, group, size = rows
             left, right = [], []
-            for k in range(1, NEIGHBOURS + 1):
+            for k in range(1, reach + 1):
                 # the rows before this batch have already met
                 at = np.arange(max(0, before.shape[1] - k), rows.shape[1] - k)
-                at = at[rows[0, at] == rows[0, at + k]]
-                left.append(np.minimum(rows[1, at], rows[1, at + k]))
-                right.append(np.maximum(rows[1, at], rows[1, at + k]))
+                at = at[(key[at] == key[at + k]) & (group[at] != group[at + k])]
+                small, large = np.minimum(size[at], size[at + k]), np.maximum(size[at], size[at + k])
+                at = at[100 * small >= LEAST_SIMILARITY * large]
+                left.append(np.minimum(node[at], node[at + k]))
+                right.append(np.maximum(node[at], node[at + k]))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(left)), pa.array(np.concatenate(right))], ["a", "b"])
-            before = rows[:, -NEIGHBOURS:]
+            before = rows[:, -reach:]
 
-    ordered = entries.repartitionByRange("key", "order").sortWithinPartitions("key", "order").select("key", "node")
-    return ordered.mapInArrow(neighbours, "a long, b long").where("a < b").groupBy("a", "b").agg(F.count("*").alias("n"))
+    ordered = entries.repartitionByRange("key", "order").sortWithinPartitions("key", "order")
+    return ordered.select("key", "node", "group", "n_shingles").mapInArrow(neighbours, "a long, b long").where("a < b").distinct()
 
 
 def _links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -195,22 +199,19 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     sketches = written(spark, _sketches(docs), "sketches")
     known = sketches.where("doc_id is not null and digest is not null")
     nodes = known.groupBy("digest").agg(
-        F.min("doc_id").alias("node"), F.any_value("bands").alias("bands"), F.any_value("order").alias("order")
+        F.min("doc_id").alias("node"), *[F.any_value(c).alias(c) for c in ("n_shingles", "bands", "order")]
     )
     nodes = written(spark, nodes, "nodes")
-    rank = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("n"), "a"))
-    pairs = written(spark, _pairs(nodes).select("a", "b", rank.alias("rank")), "pairs")
-    groups, done = None, 0
-    for last in (*TURNS, None):
-        turn = pairs.where(F.col("rank") > done) if last is None else pairs.where(F.col("rank").between(done + 1, last))
+    groups = checked = None
+    for tables, reach in PASSES:
         if groups is None:
-            groups = components(_links(docs, turn))
+            checked = written(spark, _pairs(nodes.withColumn("group", F.col("node")), tables, reach), "pairs")
+            groups = components(_links(docs, checked))
         else:
-            group = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
-            apart = turn.join(group("a"), "a", "left").join(group("b"), "b", "left").where("coalesce(a_group, a) != coalesce(b_group, b)")
-            links = _links(docs, written(spark, apart.select("a", "b"), "pairs-apart"))
-            groups = components(links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
-        done = last
+            grouped = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+            pairs = written(spark, _pairs(grouped, tables, reach).join(checked, ["a", "b"], "left_anti"), "pairs")
+            ties = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            groups, checked = components(_links(docs, pairs).unionByName(ties)), checked.unionByName(pairs)
     # rows of one id with different texts belong together too
     copies = known.select("doc_id", "digest").join(nodes.select("digest", "node"), "digest").where("doc_id != node")
     ties = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
