@@ -74,7 +74,10 @@ def split_words(text: str) -> list[bytes]:
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
-    """Per row: ``digest`` of its words (null without any), ``n_shingles``, ``bands`` and ``order``."""
+    """Per row: ``digest`` of its words (null without any), ``n_shingles``, ``parity``, ``bands`` and ``order``.
+
+    Each shingle flips one of the 64 bits of ``parity``, so two sets differ in at least as many shingles as bits.
+    """
 
     def make():
         shingles = Shingles()
@@ -83,7 +86,7 @@ def _sketches(docs: DataFrame) -> DataFrame:
             words = split_words(text)
             found = shingles.of(words)
             if not words:
-                return None, 0, None, None
+                return None, 0, None, None, None
             low = np.full(len(_HASHES), 2**64 - 1, dtype=np.uint64)
             for at in range(0, len(found), 20_000):
                 each = found[at : at + 20_000, None] * _HASHES
@@ -91,17 +94,19 @@ def _sketches(docs: DataFrame) -> DataFrame:
             low = _mixed(low)
             bands = (low[:-SORT_HASHES].reshape(-1, BAND_HASHES) * _HASHES[:BAND_HASHES]).sum(axis=1, dtype=np.uint64)
             digest = hashlib.blake2b(b" ".join(words), digest_size=16).digest()
-            return digest, len(found), bands.view(np.int64), (low[-SORT_HASHES:] >> np.uint64(43)).astype(np.int64)
+            parity = np.bitwise_xor.reduce(np.uint64(1) << (found >> np.uint64(58))).view(np.int64)
+            return digest, len(found), parity, bands.view(np.int64), (low[-SORT_HASHES:] >> np.uint64(43)).astype(np.int64)
 
-        return lambda texts: [list(c) for c in zip(*map(sketch, texts))] or [[]] * 4
+        return lambda texts: [list(c) for c in zip(*map(sketch, texts))] or [[]] * 5
 
-    return add_from_text(docs, "digest binary, n_shingles long, bands array<long>, order array<long>", make, keep=["doc_id"])
+    fields = "digest binary, n_shingles long, parity long, bands array<long>, order array<long>"
+    return add_from_text(docs, fields, make, keep=["doc_id"])
 
 
 def _pairs(nodes: DataFrame, tables: int, reach: int) -> DataFrame:
     """Distinct pairs ``a`` < ``b`` of nodes that are at most ``reach`` rows apart under one of the first ``tables`` keys.
 
-    Leaves out nodes of one ``group``, and those whose numbers of shingles rule out a link.
+    Leaves out nodes of one ``group``, and those whose ``n_shingles`` and ``parity`` rule out a link.
     """
 
     def entry(i: Column) -> Column:
@@ -110,27 +115,29 @@ def _pairs(nodes: DataFrame, tables: int, reach: int) -> DataFrame:
         pick = lambda k: F.get("order", (t * 7 + k * 5) % SORT_HASHES)
         return F.struct(key.alias("key"), (F.shiftleft(pick(0), 42) + F.shiftleft(pick(1), 21) + pick(2)).alias("order"))
 
-    entries = nodes.select("node", "group", "n_shingles", F.inline(F.transform(F.sequence(F.lit(0), F.lit(tables - 1)), entry)))
+    entries = nodes.select("node", "group", "n_shingles", "parity", F.inline(F.transform(F.sequence(F.lit(0), F.lit(tables - 1)), entry)))
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = np.zeros((4, 0), dtype=np.int64)
+        before = np.zeros((5, 0), dtype=np.int64)
         for batch in batches:
             rows = np.concatenate([before, [c.to_numpy() for c in batch.columns]], axis=1)
-            key, node, group, size = rows
+            key, node, group, size, parity = rows
             left, right = [], []
             for k in range(1, reach + 1):
                 # the rows before this batch have already met
                 at = np.arange(max(0, before.shape[1] - k), rows.shape[1] - k)
                 at = at[(key[at] == key[at + k]) & (group[at] != group[at + k])]
-                small, large = np.minimum(size[at], size[at + k]), np.maximum(size[at], size[at + k])
-                at = at[100 * small >= LEAST_SIMILARITY * large]
+                # the least number of shingles that only one of the two has
+                apart = np.maximum(abs(size[at] - size[at + k]), np.bitwise_count((parity[at] ^ parity[at + k]).view(np.uint64)))
+                both = size[at] + size[at + k]
+                at = at[100 * (both - apart) >= LEAST_SIMILARITY * (both + apart)]
                 left.append(np.minimum(node[at], node[at + k]))
                 right.append(np.maximum(node[at], node[at + k]))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(left)), pa.array(np.concatenate(right))], ["a", "b"])
             before = rows[:, -reach:]
 
     ordered = entries.repartitionByRange("key", "order").sortWithinPartitions("key", "order")
-    return ordered.select("key", "node", "group", "n_shingles").mapInArrow(neighbours, "a long, b long").where("a < b").distinct()
+    return ordered.select("key", "node", "group", "n_shingles", "parity").mapInArrow(neighbours, "a long, b long").where("a < b").distinct()
 
 
 def _links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -199,7 +206,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     sketches = written(spark, _sketches(docs), "sketches")
     known = sketches.where("doc_id is not null and digest is not null")
     nodes = known.groupBy("digest").agg(
-        F.min("doc_id").alias("node"), *[F.any_value(c).alias(c) for c in ("n_shingles", "bands", "order")]
+        F.min("doc_id").alias("node"), *[F.any_value(c).alias(c) for c in ("n_shingles", "parity", "bands", "order")]
     )
     nodes = written(spark, nodes, "nodes")
     groups = checked = None
