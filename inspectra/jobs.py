@@ -281,7 +281,9 @@ def allocate_lot_quantity_to_codes(spark: SparkSession, tables_dir: str) -> Data
 
 def material_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One scorecard row per material: KPIs, cycle time, worst defect code."""
-    return _star(spark, tables_dir).material_quality_scorecard
+    star = _star(spark, tables_dir)
+    star.publish_shared(TableStore(spark, work_folder(spark, "scorecard")))
+    return star.material_quality_scorecard
 
 
 def approx_lots_per_characteristic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -424,9 +426,11 @@ def enforce_dim_lot_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def data_test_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run every declared check, store each check's failing rows, and report counts and status."""
+    """Publish every table once, run every declared check on them, store its failing rows, and report counts and status."""
     store = TableStore(spark, work_folder(spark, "test-suite"))
-    return qc.run_suite(store, qc.declared_suite(_star(spark, tables_dir)))
+    star = _star(spark, tables_dir)
+    star.publish_shared(store, [name for name, *_ in build.STEPS])
+    return qc.run_suite(store, qc.declared_suite(star))
 
 
 # incremental runs and history
@@ -461,9 +465,9 @@ def lot_lifecycle_incremental(spark: SparkSession, tables_dir: str) -> DataFrame
     src = Sources(spark, tables_dir)
     store = TableStore(spark, work_folder(spark, "lifecycle-incremental"))
     run1 = StarSchema(inc.sources_before(src, RUN1_DAY), as_of=RUN1_AS_OF, run_ts=inc.run_time(RUN1_AS_OF))
-    target = store.publish(run1.fct_inspection_lot_lifecycle, "fct_inspection_lot_lifecycle@run1", layout_by=["created_date"])
+    target = store.publish(run1.fct_inspection_lot_lifecycle, "fct_inspection_lot_lifecycle@run1", layout_by=["created_date", "inspection_lot_number"])
     merged = inc.upsert_lifecycle(target, StarSchema(src).fct_inspection_lot_lifecycle)
-    return store.publish(merged, "fct_inspection_lot_lifecycle@run2", layout_by=["created_date"])
+    return store.publish(merged, "fct_inspection_lot_lifecycle@run2", layout_by=["created_date", "inspection_lot_number"])
 
 
 def daily_incremental_results(spark: SparkSession, tables_dir: str) -> DataFrame:

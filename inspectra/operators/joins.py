@@ -1,4 +1,4 @@
-"""The as-of (point-in-time) join.
+"""The as-of (point-in-time) join, and left joins on keys that are often NULL.
 
 Spark has no as-of join in its DataFrame API.  ``asof_join`` expresses it as
 an equi-join on the entity key plus a half-open validity range.  No broadcast
@@ -13,10 +13,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def spread_nulls(key: str, own_key: str) -> Column:
+    """``key``, with a value of the row's own in place of NULL, to left-join on.
+
+    NULL keys match nothing, yet a shuffle would send all of them to one task.  Add
+    ``key IS NOT NULL`` to the join's condition, so that a made-up value never matches.
+    """
+    return F.coalesce(F.col(key), F.concat(F.lit("no key "), F.col(own_key)))
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,

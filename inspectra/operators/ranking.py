@@ -23,8 +23,9 @@ def global_rank(
     value: str,
     rank_col: str = "rank",
     running_col: str = "_running",
+    total_col: str = "_total",
 ) -> DataFrame:
-    """Add a dense, gap-free 1-based ``rank_col`` in ``order`` and the running sum of ``value``.
+    """Add a dense, gap-free 1-based ``rank_col`` in ``order``, the running sum of ``value`` and its total.
 
     ``order`` must be a total order (break ties by the key) so ranks are
     distinct and deterministic.  The ranked partitions are checkpointed to
@@ -54,12 +55,14 @@ def global_rank(
         "_part",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
         F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s_before"),
+        F.sum("_s").over(before.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_s_all"),
     )
     out = local.join(F.broadcast(offsets), "_part")
     return out.select(
         *df.columns,
         (F.col("_local_rank") + F.col("_n_before")).alias(rank_col),
         (F.col("_local_running") + F.col("_s_before")).alias(running_col),
+        F.col("_s_all").alias(total_col),
     )
 
 
@@ -72,10 +75,8 @@ def pareto(grouped: DataFrame, keys: Sequence[str], quantity: str = "quantity",
     """
     order = [F.col(quantity).desc()] + [F.col(k).asc_nulls_first() for k in keys]
     ranked = global_rank(grouped, order, quantity)
-    total = grouped.agg(F.coalesce(F.sum(quantity), F.lit(0)).alias("_total"))
-    with_total = ranked.crossJoin(F.broadcast(total))
     positive = F.col("_total") > 0
-    return with_total.select(
+    return ranked.select(
         *keys,
         F.col(quantity),
         F.col("rank").cast(rank_type).alias("rank"),

@@ -58,9 +58,13 @@ STEPS: tuple[tuple[str, tuple[str, ...], tuple[str, ...]], ...] = (
     (
         "fct_inspection_result",
         ("inspection_result", "dim_inspection_lot", "dim_characteristic_history", "dim_characteristic"),
-        ("inspection_date",),
+        ("inspection_date", "inspection_lot_number"),
+    ),
+    (
+        "fct_inspection_lot_lifecycle",
+        ("inspection_lot", "defect", "dim_production_order"),
+        ("created_date", "inspection_lot_number"),
     ),
-    ("fct_inspection_lot_lifecycle", ("inspection_lot", "defect", "dim_production_order"), ("created_date",)),
     ("fct_quality_defect", ("defect", "dim_inspection_lot", "dim_defect_code", "dim_production_order"), ()),
     ("bridge_lot_defect_code", ("defect", "dim_inspection_lot"), ()),
     ("agg_quality_kpi", ("dim_inspection_lot", "inspection_result", "defect"), ()),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.keys import surrogate_key
 from ..functions.quality import in_spec, rounded_ratio, ppm
 from ..functions.times import date_lit
-from ..operators.joins import asof_join
+from ..operators.joins import asof_join, spread_nulls
 from .dimensions import in_perimeter
 from .params import AS_OF
 
@@ -99,8 +99,9 @@ def lifecycle_rows(
         F.sum("defect_quantity").alias("_qty"), F.count(F.lit(1)).alias("_lines")
     )
     orders = dim_order.select(F.col("production_order_number").alias("_order"), "production_order_sid")
+    has_order = F.col("production_order_number").isNotNull()
     j = perimeter.join(totals, "inspection_lot_number", "left").join(
-        orders, F.col("production_order_number") == F.col("_order"), "left"
+        orders, has_order & (spread_nulls("production_order_number", "inspection_lot_number") == F.col("_order")), "left"
     )
     return j.select(
         surrogate_key("inspection_lot_number").alias("inspection_lot_sid"),
@@ -138,7 +139,8 @@ def fct_quality_defect(
         codes, (F.col("code_group") == F.col("_grp")) & (F.col("defect_code") == F.col("_code")), "left"
     )
     orders = dim_order.select(F.col("production_order_number").alias("_order"), "production_order_sid")
-    d = d.join(orders, F.col("production_order_number") == F.col("_order"), "left")
+    has_order = F.col("production_order_number").isNotNull()
+    d = d.join(orders, has_order & (spread_nulls("production_order_number", "notification_number") == F.col("_order")), "left")
     return d.select(
         "inspection_lot_sid",
         "defect_code_sid",

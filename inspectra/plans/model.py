@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.times import date_lit
+from ..sources.store import work_folder
 
 TRAIN_BEFORE = dt.date(2026, 1, 1)
 FEATURES = (
@@ -66,7 +67,9 @@ def lot_features(dim_lot: DataFrame, results: DataFrame) -> DataFrame:
 
 def lot_rejection_scores(dim_lot: DataFrame, results: DataFrame, train_before: dt.date = TRAIN_BEFORE) -> DataFrame:
     """Train on decided lots created before ``train_before``; score every decided lot from then on."""
-    feats = lot_features(dim_lot, results)
+    spark, path = dim_lot.sparkSession, work_folder(dim_lot.sparkSession, "lot-features")
+    lot_features(dim_lot, results).write.parquet(path)  # the scaler, the fit and the scoring each read them
+    feats = spark.read.parquet(path)
     cutoff = date_lit(train_before)
     train = feats.filter(F.col("lot_creation_date") < cutoff)
     score = feats.filter(F.col("lot_creation_date") >= cutoff)

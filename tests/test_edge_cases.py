@@ -136,3 +136,21 @@ def test_capability_one_sided_limits_and_no_spread(spark):
     c = got["C"]
     assert c.cp is None and abs(c.cpk - 3.0 / (3.0 * 2.0**0.5)) < 1e-12
     assert got["D"].stddev_value is None and got["D"].cpk is None
+
+
+def test_missing_orders_are_spread_and_match_nothing(spark):
+    from inspectra.operators.joins import spread_nulls
+
+    rows = spark.createDataFrame([(None, "1"), (None, "2"), (None, None), ("A", "3"), ("B", "4")], "k string, own string")
+    # made-up orders, one named like a filled-in key
+    orders = spark.createDataFrame([("A",), ("no key 1",), (None,)], "o string")
+    got = rows.join(orders, rows.k.isNotNull() & (spread_nulls("k", "own") == orders.o), "left").collect()
+    assert sorted((r.own or "", r.o) for r in got) == [("", None), ("1", None), ("2", None), ("3", "A"), ("4", None)]
+
+
+def test_one_busy_date_fills_several_files(spark, tmp_path):
+    from inspectra.sources.store import TableStore
+
+    df = spark.range(20_000).select(F.lit("2026-01-05").alias("day"), F.col("id").cast("string").alias("lot"))
+    table = TableStore(spark, str(tmp_path)).publish(df, "t", layout_by=["day", "lot"], partitions=4)
+    assert table.count() == 20_000 and len(table.inputFiles()) > 1
