@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -95,7 +96,7 @@ def _sketches(docs: DataFrame) -> DataFrame:
             bands = (low[:-SORT_HASHES].reshape(-1, BAND_HASHES) * _HASHES[:BAND_HASHES]).sum(axis=1, dtype=np.uint64)
             digest = hashlib.blake2b(b" ".join(words), digest_size=16).digest()
             parity = np.bitwise_xor.reduce(np.uint64(1) << (found >> np.uint64(58))).view(np.int64)
-            return digest, len(found), parity, bands.view(np.int64), (low[-SORT_HASHES:] >> np.uint64(43)).astype(np.int64)
+            return digest, len(found), parity, bands.view(np.int64), (low[-SORT_HASHES:] >> np.uint64(56)).astype(np.int64)
 
         return lambda texts: [list(c) for c in zip(*map(sketch, texts))] or [[]] * 5
 
@@ -112,8 +113,9 @@ def _pairs(nodes: DataFrame, tables: int, reach: int) -> DataFrame:
     def entry(i: Column) -> Column:
         t = i * (BANDS + 1) % (BANDS * BANDS)  # the first tables share no band
         key = F.xxhash64(t, F.get("bands", (t / BANDS).cast("int")), F.get("bands", t % BANDS + BANDS))
-        pick = lambda k: F.get("order", (t * 7 + k * 5) % SORT_HASHES)
-        return F.struct(key.alias("key"), (F.shiftleft(pick(0), 42) + F.shiftleft(pick(1), 21) + pick(2)).alias("order"))
+        # a byte of each of eight minhashes: the more alike two texts are, the longer their common start
+        parts = [F.shiftleft(F.get("order", (t * 7 + k * 5) % SORT_HASHES), 56 - 8 * k) for k in range(8)]
+        return F.struct(key.alias("key"), reduce(Column.bitwiseOR, parts).alias("order"))
 
     entries = nodes.select("node", "group", "n_shingles", "parity", F.inline(F.transform(F.sequence(F.lit(0), F.lit(tables - 1)), entry)))
 
