@@ -36,6 +36,8 @@ LEAST_SIMILARITY = 75
 BANDS, BAND_HASHES, SORT_HASHES = 10, 2, 16
 #: Passes: number of tables, and of following texts that each one is compared with under one key.
 PASSES = ((12, 2), (BANDS * BANDS, 6))
+#: Numbers of 64 bits that hold the parities of a set's 256 parts.
+PARITY_WORDS = 4
 REMEMBERED_WORDS = 1_000_000
 #: Ids up to which a list of documents is sent to all tasks; beyond, both sides are shuffled.
 BROADCAST_ROWS = 500_000
@@ -77,7 +79,7 @@ def split_words(text: str) -> list[bytes]:
 def _sketches(docs: DataFrame) -> DataFrame:
     """Per row: ``digest`` of its words (null without any), ``n_shingles``, ``parity``, ``bands`` and ``order``.
 
-    Each shingle flips one of the 64 bits of ``parity``, so two sets differ in at least as many shingles as bits.
+    Each shingle flips one of the bits of ``parity``, so two sets differ in at least as many shingles as bits.
     """
 
     def make():
@@ -95,12 +97,13 @@ def _sketches(docs: DataFrame) -> DataFrame:
             low = _mixed(low)
             bands = (low[:-SORT_HASHES].reshape(-1, BAND_HASHES) * _HASHES[:BAND_HASHES]).sum(axis=1, dtype=np.uint64)
             digest = hashlib.blake2b(b" ".join(words), digest_size=16).digest()
-            parity = np.bitwise_xor.reduce(np.uint64(1) << (found >> np.uint64(58))).view(np.int64)
+            flips = np.bincount((found >> np.uint64(56)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+            parity = np.packbits(flips.astype(np.uint8)).view(np.int64)
             return digest, len(found), parity, bands.view(np.int64), (low[-SORT_HASHES:] >> np.uint64(56)).astype(np.int64)
 
         return lambda texts: [list(c) for c in zip(*map(sketch, texts))] or [[]] * 5
 
-    fields = "digest binary, n_shingles long, parity long, bands array<long>, order array<long>"
+    fields = "digest binary, n_shingles long, parity array<long>, bands array<long>, order array<long>"
     return add_from_text(docs, fields, make, keep=["doc_id"])
 
 
@@ -117,20 +120,22 @@ def _pairs(nodes: DataFrame, tables: int, reach: int) -> DataFrame:
         parts = [F.shiftleft(F.get("order", (t * 7 + k * 5) % SORT_HASHES), 56 - 8 * k) for k in range(8)]
         return F.struct(key.alias("key"), reduce(Column.bitwiseOR, parts).alias("order"))
 
-    entries = nodes.select("node", "group", "n_shingles", "parity", F.inline(F.transform(F.sequence(F.lit(0), F.lit(tables - 1)), entry)))
+    columns = ["node", "group", "n_shingles", *[F.get("parity", F.lit(k)).alias(f"parity{k}") for k in range(PARITY_WORDS)]]
+    entries = nodes.select(*columns, F.inline(F.transform(F.sequence(F.lit(0), F.lit(tables - 1)), entry)))
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = np.zeros((5, 0), dtype=np.int64)
+        before = np.zeros((4 + PARITY_WORDS, 0), dtype=np.int64)
         for batch in batches:
             rows = np.concatenate([before, [c.to_numpy() for c in batch.columns]], axis=1)
-            key, node, group, size, parity = rows
+            (key, node, group, size), parity = rows[:4], rows[4:]
             left, right = [], []
             for k in range(1, reach + 1):
                 # the rows before this batch have already met
                 at = np.arange(max(0, before.shape[1] - k), rows.shape[1] - k)
                 at = at[(key[at] == key[at + k]) & (group[at] != group[at + k])]
                 # the least number of shingles that only one of the two has
-                apart = np.maximum(abs(size[at] - size[at + k]), np.bitwise_count((parity[at] ^ parity[at + k]).view(np.uint64)))
+                flips = np.bitwise_count((parity[:, at] ^ parity[:, at + k]).view(np.uint64)).sum(axis=0, dtype=np.int64)
+                apart = np.maximum(abs(size[at] - size[at + k]), flips)
                 both = size[at] + size[at + k]
                 at = at[100 * (both - apart) >= LEAST_SIMILARITY * (both + apart)]
                 left.append(np.minimum(node[at], node[at + k]))
@@ -139,7 +144,7 @@ def _pairs(nodes: DataFrame, tables: int, reach: int) -> DataFrame:
             before = rows[:, -reach:]
 
     ordered = entries.repartitionByRange("key", "order").sortWithinPartitions("key", "order")
-    return ordered.select("key", "node", "group", "n_shingles", "parity").mapInArrow(neighbours, "a long, b long").where("a < b").distinct()
+    return ordered.select("key", *[c for c in entries.columns if c not in ("key", "order")]).mapInArrow(neighbours, "a long, b long").where("a < b").distinct()
 
 
 def _links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
