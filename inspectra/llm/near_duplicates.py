@@ -35,7 +35,7 @@ LEAST_SIMILARITY = 75
 #: Bands in each of the two collections, minhashes in a band, minhashes to sort by.
 BANDS, BAND_HASHES, SORT_HASHES = 10, 2, 16
 #: Passes: number of tables, and of following texts that each one is compared with under one key.
-PASSES = ((12, 2), (BANDS * BANDS, 6))
+PASSES = ((12, 2), (BANDS * BANDS, 64))
 #: Numbers of 64 bits that hold the parities of a set's 256 parts.
 PARITY_WORDS = 4
 REMEMBERED_WORDS = 1_000_000
