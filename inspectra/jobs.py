@@ -22,7 +22,7 @@ from .plans import analyses, build, comparisons, history, model, monitoring, sta
 from .plans import incremental as inc
 from .plans import quality_checks as qc
 from .plans.build import GATED
-from .plans.params import RUN_TS
+from .plans.params import AS_OF, RUN_TS
 from .plans.schemas import declared
 from .plans.star import StarSchema
 from .sources.feeds import CHANGE_COLUMN, FEED_KEYS, FEED_SCHEMAS, Sources
@@ -264,6 +264,23 @@ def notification_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analyses.notification_lead_time(star.defect, star.dim_inspection_lot)
 
 
+def characteristic_drift_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean measured value per characteristic and month, beside the target and limits in force."""
+    return analyses.characteristic_drift_monthly(_star(spark, tables_dir).judged_results)
+
+
+def inspection_backlog_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lots awaiting a usage decision at the end of each day since 2024, per plant."""
+    return analyses.inspection_backlog_daily(_star(spark, tables_dir).dim_inspection_lot, analyses.TREND_START, AS_OF)
+
+
+def out_of_spec_defect_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Defect codes that go together with measurements out of spec on the same lots."""
+    star = _star(spark, tables_dir)
+    star.publish_shared(TableStore(spark, work_folder(spark, "defect-links")), ["inspection_lot"])
+    return analyses.out_of_spec_defect_links(star.fct_inspection_result, star.fct_quality_defect)
+
+
 def cycle_time_by_material(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decision cycle time per material."""
     return _star(spark, tables_dir).cycle_time_by_material

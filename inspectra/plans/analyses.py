@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.quality import ratio
+from ..functions.times import date_lit
 from ..operators.ranking import pareto
 from .dimensions import time_spine
 from .metrics import time_bucket
@@ -107,6 +108,132 @@ def characteristic_capability(fct_result: DataFrame) -> DataFrame:
     )
 
 
+def characteristic_drift_monthly(judged: DataFrame) -> DataFrame:
+    """Mean measured value per characteristic and month, beside the mean target and limits in force.
+
+    The month is that of the lot's creation.  ``mean_position`` is where the values lie between the
+    limits: 0 is the lower one, 1 the upper one; only rows with both limits, in order, count there.
+    """
+    value, target = F.col("measured_value"), F.col("effective_target_value")
+    low, high = F.col("effective_lower_spec_limit"), F.col("effective_upper_spec_limit")
+    month = F.trunc("inspection_date", "month").alias("month")
+    return (
+        judged.filter(value.isNotNull())
+        .groupBy("characteristic_code", month)
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("measurements"),
+            F.avg(value).alias("mean_measured_value"),
+            F.avg(target).alias("mean_target_value"),
+            F.avg(low).alias("mean_lower_spec_limit"),
+            F.avg(high).alias("mean_upper_spec_limit"),
+            F.avg(F.when(high > low, (value - low) / (high - low))).alias("mean_position"),
+        )
+    )
+
+
+def inspection_backlog_daily(dim_lot: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Lots awaiting a decision at the end of each day per plant, with their quantity and greatest age.
+
+    A lot is open from its creation until the day of its decision; a decided lot without
+    that date is never open.  Lots are summed to changes per plant and day, and a running total over
+    the days of a plant gives the open lots, so no lot is repeated for each day that it is open.
+    For the age, the creation days of a plant are taken in order: each is the oldest open one from the day
+    on which all earlier lots are decided until its own last lot is.
+    """
+    created, decided = F.col("lot_creation_date"), F.when(F.col("is_decision_made"), F.col("usage_decision_date"))
+    until = F.when(F.col("is_decision_made"), decided).otherwise(date_lit("9999-12-31"))
+    quantity = F.coalesce(F.col("lot_quantity"), F.lit(0))
+    lots = dim_lot.select(
+        "plant", created.alias("created"), decided.alias("decided"), F.when(until > created, until).alias("until"), quantity.alias("quantity")
+    )
+    open_once = F.when(F.col("until").isNotNull(), 1).otherwise(0)
+
+    def change(day: Column, was_created: int, was_decided: int, sign: int) -> Column:
+        return F.struct(
+            F.greatest(day, F.date_sub(date_lit(first_day), 1)).alias("day"),  # earlier days only matter as a sum
+            F.lit(was_created).alias("created_lots"),
+            F.lit(was_decided).alias("decided_lots"),
+            (open_once * sign).alias("lots"),
+            (open_once * sign * F.col("quantity")).alias("quantity"),
+        )
+
+    no_date = F.lit(None).cast("date")
+    entry = F.when(F.col("created").isNotNull(), change(F.col("created"), 1, 0, 1))
+    leaving = F.when(F.col("decided").isNotNull(), change(F.col("decided"), 0, 1, -1))
+    changes = (
+        lots.select("plant", F.explode(F.array_compact(F.array(entry, leaving))).alias("change"))
+        .select("plant", "change.*")
+        .filter(F.col("day") <= date_lit(last_day))
+        .withColumn("oldest", no_date)
+    )
+
+    by_creation = lots.filter("until is not null").groupBy("plant", "created").agg(F.max("until").alias("until"))
+    earlier = Window.partitionBy("plant").orderBy("created").rowsBetween(Window.unboundedPreceding, -1)
+    since = F.greatest("created", F.max("until").over(earlier), date_lit(first_day))
+    oldest = (
+        by_creation.select("plant", "created", since.alias("since"), F.least(F.date_sub("until", 1), date_lit(last_day)).alias("last"))
+        .filter("since <= last")
+        .select("plant", F.explode(F.sequence("since", "last")).alias("day"), F.col("created").alias("oldest"))
+    )
+    every_day = lots.select("plant").distinct().select("plant", F.explode(F.sequence(date_lit(first_day), date_lit(last_day))).alias("day"))
+    per_day = (
+        changes.unionByName(oldest, allowMissingColumns=True)
+        .unionByName(every_day, allowMissingColumns=True)
+        .groupBy("plant", "day")
+        .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("created_lots", "decided_lots", "lots", "quantity")], F.min("oldest").alias("oldest"))
+    )
+    so_far = Window.partitionBy("plant").orderBy("day")
+    return per_day.select(
+        "plant",
+        "day",
+        "created_lots",
+        "decided_lots",
+        F.sum("lots").over(so_far).alias("open_lots"),
+        F.sum("quantity").over(so_far).alias("open_quantity"),
+        F.datediff("day", "oldest").alias("oldest_open_days"),
+    ).filter(F.col("day") >= date_lit(first_day))
+
+
+def out_of_spec_defect_links(fct_result: DataFrame, fct_defect: DataFrame) -> DataFrame:
+    """How much more often a defect code occurs on lots that are out of spec on a characteristic.
+
+    One row per characteristic and defect found together on some out-of-spec lot, counted in distinct lots.
+    ``lift`` is the defect's share among the out-of-spec lots over its share among all lots judged.  The facts
+    are joined once: every judged lot counts under each of its defects and once more, without one, for the totals.
+    """
+    judged = (
+        fct_result.filter(F.col("is_in_spec").isNotNull())
+        .groupBy("characteristic_code", "inspection_lot_sid")
+        .agg(F.bool_or(~F.col("is_in_spec")).alias("is_out"))
+    )
+    defect = F.struct(F.lit(True).alias("is_defect"), "code_group", "defect_code")
+    found = fct_defect.groupBy("inspection_lot_sid").agg(F.collect_set(defect).alias("found"))
+    any_lot = F.array(F.struct(F.lit(False).alias("is_defect"), F.lit(None).cast("string").alias("code_group"), F.lit(None).cast("string").alias("defect_code")))
+    counts = (
+        judged.join(found, "inspection_lot_sid", "left")
+        .select("characteristic_code", "is_out", F.explode(F.concat(any_lot, F.coalesce("found", F.array_except(any_lot, any_lot)))).alias("defect"))
+        .groupBy("characteristic_code", "defect.is_defect", "defect.code_group", "defect.defect_code")
+        .agg(F.count(F.lit(1)).alias("lots"), F.count_if("is_out").alias("out_lots"))
+    )
+    of_characteristic = Window.partitionBy("characteristic_code")
+    total = lambda c: F.max(F.when(~F.col("is_defect"), F.col(c))).over(of_characteristic)
+    return (
+        counts.select(
+            "characteristic_code",
+            "code_group",
+            "defect_code",
+            "is_defect",
+            total("lots").alias("judged_lots"),
+            total("out_lots").alias("out_of_spec_lots"),
+            F.col("lots").alias("defect_lots"),
+            F.col("out_lots").alias("shared_lots"),
+        )
+        .filter("is_defect and shared_lots > 0")
+        .drop("is_defect")
+        .withColumn("lift", (F.col("shared_lots") / F.col("out_of_spec_lots")) / (F.col("defect_lots") / F.col("judged_lots")))
+    )
+
+
 def _period_of(day: dt.date, grain: str) -> dt.date:
     """First day of the period of ``grain`` (weeks from Monday) containing ``day``."""
     if grain == "day":

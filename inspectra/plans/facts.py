@@ -28,10 +28,12 @@ def _perimeter_lots(dim_lot: DataFrame, *cols: str) -> DataFrame:
     return dim_lot.select("inspection_lot_number", *cols)
 
 
-def fct_inspection_result(
+def judged_results(
     results: DataFrame, dim_lot: DataFrame, dim_history: DataFrame, dim_char: DataFrame
 ) -> DataFrame:
-    """Each in-perimeter measurement judged against the limits of its lot's creation date and today's.
+    """Result fact rows plus ``effective_target_value`` (used by the drift analysis).
+
+    Each in-perimeter measurement is judged against the limits of its lot's creation date and today's.
 
     The effective limits come from an as-of join on the specification
     history (greatest ``valid_from`` not after the inspection date, highest
@@ -48,6 +50,7 @@ def fct_inspection_result(
         "version",
         F.col("lower_spec_limit").alias("effective_lower_spec_limit"),
         F.col("upper_spec_limit").alias("effective_upper_spec_limit"),
+        F.col("target_value").alias("effective_target_value"),
     )
     eff = asof_join(
         r,
@@ -56,7 +59,7 @@ def fct_inspection_result(
         right_key="_code",
         left_time="inspection_date",
         right_time="valid_from",
-        right_cols=["effective_lower_spec_limit", "effective_upper_spec_limit"],
+        right_cols=["effective_lower_spec_limit", "effective_upper_spec_limit", "effective_target_value"],
         prefer_desc=["version"],
     )
     current = dim_char.select(
@@ -81,9 +84,17 @@ def fct_inspection_result(
         then.alias("is_in_spec"),
         now.alias("is_in_spec_current"),
         (then != now).alias("verdict_differs"),
+        "effective_target_value",
     )
 
 
+def fct_inspection_result(
+    results: DataFrame, dim_lot: DataFrame, dim_history: DataFrame, dim_char: DataFrame
+) -> DataFrame:
+    """In-perimeter measurements with verdicts under the limits of their day and under today's."""
+    return judged_results(results, dim_lot, dim_history, dim_char).drop("effective_target_value")
+
+
 def lifecycle_rows(
     lots: DataFrame, defects: DataFrame, dim_order: DataFrame, as_of: dt.date = AS_OF
 ) -> DataFrame:

@@ -39,7 +39,7 @@ def oracle_sql_for(name: str) -> str:
     if not deps:
         return body
     ctes = ",\n".join(f"{d} AS (\n{_body(d)[1]})" for d in deps)
-    return f"WITH {ctes}\n{body}"
+    return f"WITH {ctes}\nSELECT * FROM (\n{body}\n)"
 
 
 def oracle_queries() -> dict[str, str]:

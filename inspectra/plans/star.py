@@ -148,11 +148,15 @@ class StarSchema:
 
     # facts, bridge, aggregate
     @cached_property
-    def fct_inspection_result(self) -> DataFrame:
-        return facts.fct_inspection_result(
+    def judged_results(self) -> DataFrame:
+        return facts.judged_results(
             self.inspection_result, self.dim_inspection_lot, self.dim_characteristic_history, self.dim_characteristic
         )
 
+    @cached_property
+    def fct_inspection_result(self) -> DataFrame:
+        return self.judged_results.drop("effective_target_value")
+
     @cached_property
     def lifecycle_rows(self) -> DataFrame:
         return facts.lifecycle_rows(self.inspection_lot, self.defect, self.dim_production_order, self.as_of)
