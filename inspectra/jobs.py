@@ -34,47 +34,53 @@ def _star(spark: SparkSession, tables_dir: str) -> StarSchema:
     return StarSchema(Sources(spark, tables_dir))
 
 
+def _published(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Build one product, publish it and return the table read back, also where its gate holds it back."""
+    store = TableStore(spark, work_folder(spark, name))
+    return build.publish_product(store, name, _star(spark, tables_dir).product(name))[0]
+
+
 # staging and decoding
 
 
 def stg_inspection_lot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest trimmed change row per inspection lot."""
-    return _star(spark, tables_dir).stg_inspection_lot
+    return _published(spark, tables_dir, "stg_inspection_lot")
 
 
 def stg_usage_decision(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest trimmed usage decision per lot; earlier verdicts are discarded."""
-    return _star(spark, tables_dir).stg_usage_decision
+    return _published(spark, tables_dir, "stg_usage_decision")
 
 
 def stg_inspection_result(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest trimmed measurement per lot and characteristic."""
-    return _star(spark, tables_dir).stg_inspection_result
+    return _published(spark, tables_dir, "stg_inspection_result")
 
 
 def stg_notification(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest trimmed change row per notification header."""
-    return _star(spark, tables_dir).stg_notification
+    return _published(spark, tables_dir, "stg_notification")
 
 
 def stg_defect_item(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest trimmed change row per defect item."""
-    return _star(spark, tables_dir).stg_defect_item
+    return _published(spark, tables_dir, "stg_defect_item")
 
 
 def stg_defect_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest trimmed catalog entry per code group and code."""
-    return _star(spark, tables_dir).stg_defect_code
+    return _published(spark, tables_dir, "stg_defect_code")
 
 
 def stg_characteristic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest trimmed master row per characteristic."""
-    return _star(spark, tables_dir).stg_characteristic
+    return _published(spark, tables_dir, "stg_characteristic")
 
 
 def stg_production_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consumed production orders with source tag and sync time, as delivered."""
-    return _star(spark, tables_dir).stg_production_order
+    return _published(spark, tables_dir, "stg_production_order")
 
 
 def decode_feed_times(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,32 +99,32 @@ def lot_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def inspection_lot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per lot with its latest decision, flags, status and audit columns."""
-    return _star(spark, tables_dir).inspection_lot
+    return _published(spark, tables_dir, "inspection_lot")
 
 
 def inspection_result(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per lot and characteristic with deviation and in-spec verdict."""
-    return _star(spark, tables_dir).inspection_result
+    return _published(spark, tables_dir, "inspection_result")
 
 
 def defect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per defect item with its notification's lot, order, date and catalog text."""
-    return _star(spark, tables_dir).defect
+    return _published(spark, tables_dir, "defect")
 
 
 def material(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Material master derived from lots, with product family from production orders."""
-    return _star(spark, tables_dir).material
+    return _published(spark, tables_dir, "material")
 
 
 def characteristic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current target and limits per characteristic."""
-    return _star(spark, tables_dir).characteristic
+    return _published(spark, tables_dir, "characteristic")
 
 
 def characteristic_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Effective-dated specification versions as delivered."""
-    return _star(spark, tables_dir).characteristic_history
+    return _published(spark, tables_dir, "characteristic_history")
 
 
 # dimensions
@@ -126,47 +132,47 @@ def characteristic_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_inspection_lot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lot dimension: the rolling three-year perimeter of final inspections."""
-    return _star(spark, tables_dir).dim_inspection_lot
+    return _published(spark, tables_dir, "dim_inspection_lot")
 
 
 def dim_inspection_lot_v1(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Older lot-dimension interface without material and profile keys."""
-    return _star(spark, tables_dir).dim_inspection_lot_v1
+    return _published(spark, tables_dir, "dim_inspection_lot_v1")
 
 
 def dim_lot_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Junk dimension of observed lot attribute combinations."""
-    return _star(spark, tables_dir).dim_lot_profile
+    return _published(spark, tables_dir, "dim_lot_profile")
 
 
 def dim_material(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed material dimension."""
-    return _star(spark, tables_dir).dim_material
+    return _published(spark, tables_dir, "dim_material")
 
 
 def dim_characteristic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type 1 characteristic dimension."""
-    return _star(spark, tables_dir).dim_characteristic
+    return _published(spark, tables_dir, "dim_characteristic")
 
 
 def dim_characteristic_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type 2 specification dimension."""
-    return _star(spark, tables_dir).dim_characteristic_history
+    return _published(spark, tables_dir, "dim_characteristic_history")
 
 
 def dim_defect_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Defect code dimension with label, priority and flags."""
-    return _star(spark, tables_dir).dim_defect_code
+    return _published(spark, tables_dir, "dim_defect_code")
 
 
 def dim_production_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed consumed production orders, repeats included."""
-    return _star(spark, tables_dir).dim_production_order
+    return _published(spark, tables_dir, "dim_production_order")
 
 
 def dim_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shared calendar republished as the date dimension."""
-    return _star(spark, tables_dir).dim_calendar
+    return _published(spark, tables_dir, "dim_calendar")
 
 
 # facts, bridge, KPIs
@@ -174,27 +180,27 @@ def dim_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fct_inspection_result(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measurements judged against the limits of their day and today's."""
-    return _star(spark, tables_dir).fct_inspection_result
+    return _published(spark, tables_dir, "fct_inspection_result")
 
 
 def fct_inspection_lot_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accumulating snapshot per in-perimeter lot."""
-    return _star(spark, tables_dir).fct_inspection_lot_lifecycle
+    return _published(spark, tables_dir, "fct_inspection_lot_lifecycle")
 
 
 def fct_quality_defect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Defect items of in-perimeter lots with looked-up keys."""
-    return _star(spark, tables_dir).fct_quality_defect
+    return _published(spark, tables_dir, "fct_quality_defect")
 
 
 def bridge_lot_defect_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each defect code's share of its lot's defect quantity."""
-    return _star(spark, tables_dir).bridge_lot_defect_code
+    return _published(spark, tables_dir, "bridge_lot_defect_code")
 
 
 def agg_quality_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-material first-pass yield, reject rate, defect PPM and in-spec rate."""
-    return _star(spark, tables_dir).agg_quality_kpi
+    return _published(spark, tables_dir, "agg_quality_kpi")
 
 
 # metrics
@@ -495,12 +501,14 @@ def daily_incremental_results(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def characteristic_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type 2 history of characteristic specifications, one nightly run per change day."""
-    return history.characteristic_snapshot(Sources(spark, tables_dir)["qm_characteristic"])
+    versions = history.characteristic_snapshot(Sources(spark, tables_dir)["qm_characteristic"])
+    return TableStore(spark, work_folder(spark, "snapshots")).publish(versions, "characteristic_snapshot")
 
 
 def production_order_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type 2 history of consumed production orders, a version per advance of the sync time."""
-    return history.production_order_snapshot(Sources(spark, tables_dir)["production_order"])
+    versions = history.production_order_snapshot(Sources(spark, tables_dir)["production_order"])
+    return TableStore(spark, work_folder(spark, "snapshots")).publish(versions, "production_order_snapshot")
 
 
 def inspection_lot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -548,12 +556,22 @@ def nightly_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build.nightly_build(spark, tables_dir, store).kpi
 
 
-def nightly_build_next_night(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A build at the end of June on the tables of one at the end of March, which saw the feeds up to then."""
+def _two_nights(spark: SparkSession, tables_dir: str) -> build.BuildResult:
     store = TableStore(spark, work_folder(spark, "nightly-build"))
     first = inc.sources_before(Sources(spark, tables_dir), RUN1_DAY, valid_only=False)
     build.nightly_build(spark, tables_dir, store, as_of=RUN1_AS_OF, run_ts=inc.run_time(RUN1_AS_OF), sources=first)
-    return build.nightly_build(spark, tables_dir, store).kpi
+    return build.nightly_build(spark, tables_dir, store)
+
+
+def nightly_build_next_night(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A build at the end of June on the tables of one at the end of March, which saw the feeds up to then."""
+    return _two_nights(spark, tables_dir).kpi
+
+
+def published_build_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-row diff of every mart between the stored tables of two nights' builds."""
+    nights = build.run_name(RUN1_AS_OF, inc.run_time(RUN1_AS_OF)), build.run_name(AS_OF, RUN_TS)
+    return comparisons.published_diffs(_two_nights(spark, tables_dir).store, *nights)
 
 
 def nightly_build_restart(spark: SparkSession, tables_dir: str) -> DataFrame:

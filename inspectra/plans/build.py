@@ -17,6 +17,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.checks import enforce_contract
@@ -80,6 +81,9 @@ GATED: dict[str, tuple[str, ...]] = {
     "agg_quality_kpi": ("material_number",),
 }
 
+LAYOUTS = {name: layout for name, _, layout in STEPS}
+# Added to the name of a table that its gate did not let through.
+HELD_BACK = "@held_back"
 
 # Tables that a later night merges into, and all that it carries on from.
 MERGED = ("inspection_lot", "inspection_result", "fct_inspection_lot_lifecycle")
@@ -114,9 +118,33 @@ def _gate(df: DataFrame, name: str) -> DataFrame | None:
     if name not in GATED:
         return None
     rules = enforce_contract(df, declared(name), GATED[name])
+    if name == "agg_quality_kpi":
+        rules = rules.unionByName(
+            quality_checks.undivided_decisions(df).agg(F.count("*").alias("failing_rows")).where("failing_rows > 0").withColumn("rule", F.lit("decision_totals"))
+        )
     return rules if rules.limit(1).count() > 0 else None
 
 
+def publish_product(store: TableStore, name: str, df: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Write a product in its layout, check what was written and publish it.
+
+    Returns the written table and the rules it breaks, if any.  A table that breaks a rule is kept under
+    ``<name>@held_back``, with the rules under ``<name>@broken_rules``; the version published before stays the latest.
+    """
+    written, location = store.write(df, name, layout_by=LAYOUTS.get(name, ()))
+    rules = _gate(written, name)
+    if rules is None:
+        store.commit(name, location, written)
+        return written, None
+    store.commit(f"{name}{HELD_BACK}", location, written)
+    return written, store.publish(rules, f"{name}@broken_rules")
+
+
+def run_name(as_of: dt.date, run_ts: dt.datetime) -> str:
+    """What the commits of one night's build are marked with; later nights sort later."""
+    return f"{as_of} {run_ts}"
+
+
 def nightly_build(
     spark,
     tables_dir: str,
@@ -134,7 +162,7 @@ def nightly_build(
     the way a lost driver would; calling again with the same store, date and time resumes.
     ``sources`` replaces the inputs of ``tables_dir``.
     """
-    store.run = f"{as_of} {run_ts}"
+    store.run = run_name(as_of, run_ts)
     done, before = store.committed(run=store.run), store.committed(before=store.run)
     earlier = {name: spark.read.parquet(before[name]) for name in CARRIED_ON if name in before}
     raw = sources or Sources(spark, tables_dir)
@@ -145,7 +173,7 @@ def nightly_build(
     src = raw.replace(**landed)
     star = StarSchema(src, as_of=as_of, run_ts=run_ts)
     blocked: dict[str, DataFrame] = {}
-    for name, reads, layout in STEPS:
+    for name, reads, _ in STEPS:
         if name in done:
             star.use(name, spark.read.parquet(done[name]))
             continue
@@ -156,14 +184,11 @@ def nightly_build(
         if stop_after == name and half_write:
             df.write.parquet(f"{store.root}/{name}/v-unfinished-{uuid.uuid4().hex[:12]}")
             raise StepFailed(f"stopped while publishing {name}")
-        written, location = store.write(df, name, layout_by=layout)
-        rules = _gate(written, name)
+        written, rules = publish_product(store, name, df)
+        star.use(name, written)
         if rules is not None:
             blocked[name] = rules
-            star.use(name, written)  # never committed, but worked out
             continue
-        store.commit(name, location, written)
-        star.use(name, written)
         if stop_after == name:
             raise StepFailed(f"stopped after {name}")
     for name, snapshot in (

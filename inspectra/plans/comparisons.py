@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from ..operators.compare import table_changes, table_diff
 from ..sources.feeds import Sources
 from ..sources.store import TableStore
+from .build import HELD_BACK
 from .incremental import run_time, sources_before
 from .params import AS_OF
 from .schemas import LOT_BUSINESS_COLUMNS
@@ -54,6 +55,20 @@ def baseline_and_current(
     return base, cur
 
 
+def published_diffs(store: TableStore, before_run: str, after_run: str, marts=PUBLISHED_MARTS) -> DataFrame:
+    """One whole-row diff per mart between two builds that ``store`` holds, read from their stored tables.
+
+    A table that a gate held back is compared as it was worked out.
+    """
+
+    def stored(run: str) -> dict[str, DataFrame]:
+        found = store.committed(run=run)
+        return {m: store.spark.read.parquet(found.get(m) or found[f"{m}{HELD_BACK}"]) for m in marts}
+
+    before, after = stored(before_run), stored(after_run)
+    return reduce(DataFrame.unionByName, [table_diff(m, after[m], before[m]) for m in marts])
+
+
 def mart_diffs(baseline: StarSchema, current: StarSchema, store: TableStore, marts=PUBLISHED_MARTS) -> DataFrame:
     """One whole-row diff per mart between two builds, over all of the mart's columns.
 

@@ -92,7 +92,11 @@ def check_status_consistency(s: StarSchema) -> DataFrame:
 
 
 def check_decision_totals(s: StarSchema) -> DataFrame:
-    kpi = s.agg_quality_kpi
+    return undivided_decisions(s.agg_quality_kpi)
+
+
+def undivided_decisions(kpi: DataFrame) -> DataFrame:
+    """KPI rows whose decided lots are not all accepted or rejected."""
     return kpi.filter(F.col("lots_decided") != F.col("lots_accepted") + F.col("lots_rejected")).select(
         "material_number", "lots_decided", "lots_accepted", "lots_rejected"
     )
