@@ -47,6 +47,7 @@ ODD_QUERIES = [
     "dim_inspection_lot", "fct_inspection_result", "fct_inspection_lot_lifecycle", "bridge_lot_defect_code",
     "agg_quality_kpi", "defect_pareto_by_order", "material_quality_scorecard", "check_decision_totals",
     "quality_trend_weekly", "defect_pareto_by_material", "characteristic_capability",
+    "characteristic_drift_monthly", "inspection_backlog_daily", "out_of_spec_defect_links",
 ]
 
 
