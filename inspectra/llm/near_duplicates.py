@@ -1,18 +1,13 @@
-"""Near-duplicate groups by minhash with tensored banding, every link confirmed on full sets.
+"""Near-duplicate groups: every pair of similar texts is found, every link confirmed on full sets.
 
-A document's set is its distinct runs of five words.  Two small collections of
-short minhash bands are made per text, and every pair of one band from each
-collection keys one table: 2 x 10 bands give 100 tables, where plain
-banding would need 100 bands of twice the length.
+A document's set is its distinct runs of five words; texts with the same words are one node.
+A quick pass joins most of each large group.  It keys a few tables by pairs of short minhash
+bands, sorts the texts of one key by further minhashes and compares each with its next neighbours.
 
-Within a table, texts of one key are sorted by further minhashes and compared
-with their next neighbours only.  So a key that thousands of texts share costs as many
-comparisons as it has texts, and the sort, by ranges, deals it to many tasks.  Close texts
-share dozens of keys and lie side by side under most of them.
-
-Texts with the same words are one node.  A first pass over a few tables joins most of each
-large group.  The pass over all tables then makes pairs only between different groups, leaving
-out those that are already confirmed or refuted.
+The second pass misses nothing.  Two sets of 75 % similarity share one of the first quarter of
+their hashes in ascending order, so each text is listed under those.  Under every hash that
+different groups share, all texts are compared, and pairs are made only between different
+groups.  A hash with very many texts is dealt out in blocks, and each two blocks meet in a cell.
 """
 
 from __future__ import annotations
@@ -34,10 +29,12 @@ SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 75
 #: Bands in each of the two collections, minhashes in a band, minhashes to sort by.
 BANDS, BAND_HASHES, SORT_HASHES = 10, 2, 16
-#: Passes: number of tables, and of following texts that each one is compared with under one key.
-PASSES = ((12, 2), (BANDS * BANDS, 64))
-#: Numbers of 64 bits that hold the parities of a set's 256 parts.
-PARITY_WORDS = 4
+#: The quick pass: number of tables, and of following texts that each one is compared with under one key.
+TABLES, REACH = 12, 2
+#: Texts under one hash from which they are dealt out in blocks of about this size.
+BLOCK_ROWS = 4096
+#: Numbers of 64 bits that hold the parities of a set's 1024 parts.
+PARITY_WORDS = 16
 REMEMBERED_WORDS = 1_000_000
 #: Ids up to which a list of documents is sent to all tasks; beyond, both sides are shuffled.
 BROADCAST_ROWS = 500_000
@@ -77,9 +74,9 @@ def split_words(text: str) -> list[bytes]:
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
-    """Per row: ``digest`` of its words (null without any), ``n_shingles``, ``parity``, ``bands`` and ``order``.
+    """Per row: ``digest`` of its words (null without any), ``n_shingles``, ``parity``, ``bands``, ``order`` and ``first``.
 
-    Each shingle flips one of the bits of ``parity``, so two sets differ in at least as many shingles as bits.
+    ``first`` are the least hashes, so many that similar sets share one of them.  Each shingle flips one of the bits of ``parity``, so two sets differ in at least as many shingles as bits.
     """
 
     def make():
@@ -89,7 +86,7 @@ def _sketches(docs: DataFrame) -> DataFrame:
             words = split_words(text)
             found = shingles.of(words)
             if not words:
-                return None, 0, None, None, None
+                return None, 0, None, None, None, None
             low = np.full(len(_HASHES), 2**64 - 1, dtype=np.uint64)
             for at in range(0, len(found), 20_000):
                 each = found[at : at + 20_000, None] * _HASHES
@@ -97,20 +94,31 @@ def _sketches(docs: DataFrame) -> DataFrame:
             low = _mixed(low)
             bands = (low[:-SORT_HASHES].reshape(-1, BAND_HASHES) * _HASHES[:BAND_HASHES]).sum(axis=1, dtype=np.uint64)
             digest = hashlib.blake2b(b" ".join(words), digest_size=16).digest()
-            flips = np.bincount((found >> np.uint64(56)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+            flips = np.bincount((found >> np.uint64(54)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
             parity = np.packbits(flips.astype(np.uint8)).view(np.int64)
-            return digest, len(found), parity, bands.view(np.int64), (low[-SORT_HASHES:] >> np.uint64(56)).astype(np.int64)
+            order = (low[-SORT_HASHES:] >> np.uint64(56)).astype(np.int64)
+            # similar sets share at least LEAST_SIMILARITY % of the larger one
+            first = found[: len(found) * (100 - LEAST_SIMILARITY) // 100 + 1]
+            return digest, len(found), parity, bands.view(np.int64), order, first.view(np.int64)
 
-        return lambda texts: [list(c) for c in zip(*map(sketch, texts))] or [[]] * 5
+        return lambda texts: [list(c) for c in zip(*map(sketch, texts))] or [[]] * 6
 
-    fields = "digest binary, n_shingles long, parity array<long>, bands array<long>, order array<long>"
+    fields = "digest binary, n_shingles long, parity array<long>, bands array<long>, order array<long>, first array<long>"
     return add_from_text(docs, fields, make, keep=["doc_id"])
 
 
-def _pairs(nodes: DataFrame, tables: int, reach: int) -> DataFrame:
+def _may_link(size_a: np.ndarray, size_b: np.ndarray, parity_a: np.ndarray, parity_b: np.ndarray) -> np.ndarray:
+    """Whether numbers of shingles and parities (the last axis) leave it possible that two sets are similar."""
+    flips = np.bitwise_count(parity_a ^ parity_b).sum(axis=-1, dtype=np.int64)
+    apart = np.maximum(abs(size_a - size_b), flips)  # the least number of shingles that only one of the two has
+    both = size_a + size_b
+    return 100 * (both - apart) >= LEAST_SIMILARITY * (both + apart)
+
+
+def _near_pairs(nodes: DataFrame, tables: int, reach: int) -> DataFrame:
     """Distinct pairs ``a`` < ``b`` of nodes that are at most ``reach`` rows apart under one of the first ``tables`` keys.
 
-    Leaves out nodes of one ``group``, and those whose ``n_shingles`` and ``parity`` rule out a link.
+    Leaves out those whose ``n_shingles`` and ``parity`` rule out a link.
     """
 
     def entry(i: Column) -> Column:
@@ -120,24 +128,20 @@ def _pairs(nodes: DataFrame, tables: int, reach: int) -> DataFrame:
         parts = [F.shiftleft(F.get("order", (t * 7 + k * 5) % SORT_HASHES), 56 - 8 * k) for k in range(8)]
         return F.struct(key.alias("key"), reduce(Column.bitwiseOR, parts).alias("order"))
 
-    columns = ["node", "group", "n_shingles", *[F.get("parity", F.lit(k)).alias(f"parity{k}") for k in range(PARITY_WORDS)]]
+    columns = ["node", "n_shingles", *_parities()]
     entries = nodes.select(*columns, F.inline(F.transform(F.sequence(F.lit(0), F.lit(tables - 1)), entry)))
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = np.zeros((4 + PARITY_WORDS, 0), dtype=np.int64)
+        before = np.zeros((3 + PARITY_WORDS, 0), dtype=np.int64)
         for batch in batches:
             rows = np.concatenate([before, [c.to_numpy() for c in batch.columns]], axis=1)
-            (key, node, group, size), parity = rows[:4], rows[4:]
+            (key, node, size), parity = rows[:3], np.ascontiguousarray(rows[3:].T).view(np.uint64)
             left, right = [], []
             for k in range(1, reach + 1):
                 # the rows before this batch have already met
                 at = np.arange(max(0, before.shape[1] - k), rows.shape[1] - k)
-                at = at[(key[at] == key[at + k]) & (group[at] != group[at + k])]
-                # the least number of shingles that only one of the two has
-                flips = np.bitwise_count((parity[:, at] ^ parity[:, at + k]).view(np.uint64)).sum(axis=0, dtype=np.int64)
-                apart = np.maximum(abs(size[at] - size[at + k]), flips)
-                both = size[at] + size[at + k]
-                at = at[100 * (both - apart) >= LEAST_SIMILARITY * (both + apart)]
+                at = at[key[at] == key[at + k]]
+                at = at[_may_link(size[at], size[at + k], parity[at], parity[at + k])]
                 left.append(np.minimum(node[at], node[at + k]))
                 right.append(np.maximum(node[at], node[at + k]))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(left)), pa.array(np.concatenate(right))], ["a", "b"])
@@ -147,6 +151,64 @@ def _pairs(nodes: DataFrame, tables: int, reach: int) -> DataFrame:
     return ordered.select("key", *[c for c in entries.columns if c not in ("key", "order")]).mapInArrow(neighbours, "a long, b long").where("a < b").distinct()
 
 
+def _parities() -> list[Column]:
+    return [F.get("parity", F.lit(k)).alias(f"parity{k}") for k in range(PARITY_WORDS)]
+
+
+def _pairs_between_groups(nodes: DataFrame) -> DataFrame:
+    """All distinct pairs ``a`` < ``b`` of nodes of different ``group`` that can be linked.
+
+    Leaves out only pairs whose ``n_shingles`` and ``parity`` rule out a link.
+    """
+    listed = nodes.select("group", F.explode("first").alias("key"))
+    shared = listed.groupBy("key").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
+    shared = written(nodes.sparkSession, shared.where("low < high").select("key", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks")), "shared-hashes")
+    shared = F.broadcast(shared) if shared.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else shared
+
+    # the hash before: if two texts share that too, they meet there
+    entry = lambda h, i: F.struct(h.alias("key"), F.when(i > 0, F.get("first", i - 1)).otherwise(F.col("node")).alias("before"), i.cast("long").alias("place"))
+    entries = nodes.select("node", "group", "n_shingles", "parity", F.inline(F.transform("first", entry))).join(shared, "key")
+    block = F.pmod(F.xxhash64("node"), "blocks")
+    cell = lambda other: F.xxhash64("key", F.least(block, other), F.greatest(block, other))
+    cells = F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), cell)).alias("cell")
+    cells = entries.select(cells, "node", "group", "before", "place", "n_shingles", *_parities())
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pairs(rows: np.ndarray) -> pa.RecordBatch:
+            """Of rows that hold whole cells."""
+            starts = np.flatnonzero(np.diff(rows[0], prepend=rows[0, :1] - 1))
+            ends = np.append(starts[1:], rows.shape[1])
+            mixed = np.minimum.reduceat(rows[2], starts) < np.maximum.reduceat(rows[2], starts)
+            (_, node, group, before, place, size), parity = rows[:6], np.ascontiguousarray(rows[6:].T).view(np.uint64)
+            found = [np.zeros((2, 0), dtype=np.int64)]
+            for start, end in zip(starts[mixed].tolist(), ends[mixed].tolist()):
+                for i in range(start, end - 1):
+                    at = np.arange(i + 1, end)
+                    at = at[(group[at] != group[i]) & (before[at] != before[i])]
+                    # under the first hash that two texts share, all hashes before it differ
+                    apart, both = place[at] + place[i], size[at] + size[i]
+                    at = at[100 * (both - apart) >= LEAST_SIMILARITY * (both + apart)]
+                    at = at[_may_link(size[at], size[i], parity[at], parity[i])]
+                    found.append(np.stack([np.minimum(node[at], node[i]), np.maximum(node[at], node[i])]))
+            a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+        waiting: list[np.ndarray] = []
+        for batch in batches:
+            rows = np.array([c.to_numpy() for c in batch.columns])
+            if not rows.shape[1]:
+                continue
+            last = int(np.searchsorted(rows[0], rows[0, -1]))  # the last cell may go on in the next batch
+            if last or waiting and waiting[-1][0, -1] != rows[0, 0]:
+                yield pairs(np.concatenate([*waiting, rows[:, :last]], axis=1))
+                waiting = []
+            waiting.append(rows[:, last:])
+        if waiting:
+            yield pairs(np.concatenate(waiting, axis=1))
+
+    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(meet, "a long, b long").distinct()
+
+
 def _links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -213,19 +275,15 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     sketches = written(spark, _sketches(docs), "sketches")
     known = sketches.where("doc_id is not null and digest is not null")
     nodes = known.groupBy("digest").agg(
-        F.min("doc_id").alias("node"), *[F.any_value(c).alias(c) for c in ("n_shingles", "parity", "bands", "order")]
+        F.min("doc_id").alias("node"), *[F.any_value(c).alias(c) for c in ("n_shingles", "parity", "bands", "order", "first")]
     )
     nodes = written(spark, nodes, "nodes")
-    groups = checked = None
-    for tables, reach in PASSES:
-        if groups is None:
-            checked = written(spark, _pairs(nodes.withColumn("group", F.col("node")), tables, reach), "pairs")
-            groups = components(_links(docs, checked))
-        else:
-            grouped = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
-            pairs = written(spark, _pairs(grouped, tables, reach).join(checked, ["a", "b"], "left_anti"), "pairs")
-            ties = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-            groups, checked = components(_links(docs, pairs).unionByName(ties)), checked.unionByName(pairs)
+    checked = written(spark, _near_pairs(nodes, TABLES, REACH), "pairs")
+    groups = components(_links(docs, checked))
+    grouped = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    pairs = written(spark, _pairs_between_groups(grouped).join(checked, ["a", "b"], "left_anti"), "pairs")
+    ties = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    groups = components(_links(docs, pairs).unionByName(ties))
     # rows of one id with different texts belong together too
     copies = known.select("doc_id", "digest").join(nodes.select("digest", "node"), "digest").where("doc_id != node")
     ties = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))

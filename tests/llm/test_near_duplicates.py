@@ -57,6 +57,23 @@ def test_made_up_groups(spark):
     assert nd.group_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_links_between_far_members_of_a_crowd(spark, monkeypatch):
+    """Made-up variants of one text, most of them just too different to be linked."""
+    monkeypatch.setattr(nd, "BLOCK_ROWS", 200)
+    rng = random.Random(4)
+    base = [f"w{k}" for k in range(100)]
+    rows = []
+    for i in range(400):
+        words = list(base)
+        for at in rng.sample(range(100), 3):
+            words[at] = f"{rng.choice('abcdef')}{at}"
+        rows.append((i, " ".join(words)))
+    got = nd.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
+    want = sorted(brute(rows))
+    assert len({c for _, _, c in want}) > 20
+    assert sorted(tuple(r) for r in got) == want
+
+
 def test_components_of_a_long_chain(spark):
     ids = list(range(1, 300))
     random.Random(1).shuffle(ids)
