@@ -86,6 +86,12 @@ def window(text: str, start: int) -> str:
     return before + text[start : start + INSIDE].ljust(INSIDE, "\0")
 
 
+def window_starts(start: int, end: int) -> list[int]:
+    """Where windows over a run begin: each overlaps the next by half, and the last one ends with the run."""
+    last = max(start, end - INSIDE)
+    return [*range(start, last, INSIDE // 2), last]
+
+
 class CharacterNetwork:
     """One convolution over character classes, pooled before and inside the run, and a logistic output."""
 
@@ -158,7 +164,8 @@ def made_up(contexts: list[str], n: int, seed: int = 3) -> list[tuple[str, int]]
     number = lambda k: "".join(rng.choices(string.digits, k=k))
     keys = [
         lambda: "".join(rng.choices("0123456789abcdef", k=rng.choice([20, 24, 28, 31]))),
-        lambda: "".join(rng.choices(letters, k=rng.randint(20, 64))),
+        lambda: "".join(rng.choices(letters, k=rng.randint(16, 64))),
+        lambda: "".join(f"{word()}/" for _ in range(rng.randint(1, 8))) + "".join(rng.choices(letters, k=rng.randint(16, 40))),
         lambda: "".join(rng.choices(letters + "+/", k=rng.choice([38, 42, 63]))) + "==",
         lambda: rng.choice(["ghp_", "sk_live_", "xoxb-", "glpat-", "pk."]) + "".join(rng.choices(letters, k=rng.randint(20, 40))),
         lambda: "".join(rng.choices(string.ascii_uppercase + string.digits, k=rng.randint(18, 32))),
@@ -176,7 +183,8 @@ def made_up(contexts: list[str], n: int, seed: int = 3) -> list[tuple[str, int]]
         for _ in range(n):
             text = rng.choice(contexts) if contexts and rng.random() < 0.7 else " ".join(word() for _ in range(12))
             at = rng.choice([i + 1 for i, c in enumerate(text) if c == " "] or [0])
-            out.append((window(f"{text[:at]}{rng.choice(kinds)()} {text[at:]}", at), label))
+            run = rng.choice(kinds)()
+            out.append((window(f"{text[:at]}{run} {text[at:]}", window_starts(at, at + len(run))[-1]), label))
     return out
 
 
@@ -222,10 +230,7 @@ def find_secrets(docs: DataFrame, network: CharacterNetwork, keep: list[str] | N
     def make():
         def compute(texts: list[str]) -> list[list]:
             found = [pattern_findings(t) for t in texts]
-            # a long run is read piece by piece
-            pieces = [
-                (i, a, b, at) for i, t in enumerate(texts) for a, b in candidates(t, found[i]) for at in range(a, max(a + 1, b - 15), INSIDE)
-            ]
+            pieces = [(i, a, b, at) for i, t in enumerate(texts) for a, b in candidates(t, found[i]) for at in window_starts(a, b)]
             if pieces:
                 sure = network.probabilities([window(texts[i], at) for i, _, _, at in pieces]) >= network.threshold
                 for i, a, b in sorted({p[:3] for p, yes in zip(pieces, sure) if yes}):

@@ -45,6 +45,17 @@ def test_held_out_recall_and_precision(network):
     assert yes[truth == 0].mean() <= 0.02
 
 
+def test_key_at_the_end_of_a_long_path(spark, network):
+    path = "reports/archive/monthly/summary/documents/"
+    key = "a8Kd02LmQzX7pR4t"
+    docs = spark.createDataFrame([(0, f"see {path}{key} there")], "doc_id long, text string")
+    assert s.find_secrets(docs, network, redact="[SECRET]").first().text == "see [SECRET] there"
+    for n in range(16, 200):
+        starts = s.window_starts(5, 5 + n)
+        assert starts[0] == 5 and max(starts) + s.INSIDE >= 5 + n
+        assert all(b - a <= s.INSIDE // 2 for a, b in zip(starts, starts[1:]))
+
+
 def test_findings_and_redaction_over_spark(spark, network):
     key = "ghp_" + "a8Kd02LmQz" * 3
     texts = ["", None, "nothing here at all", "password=hunter2hunter2 end", f"use {key} to log in", "0f" * 40, "word " * 20_000 + f"token: {'ab12' * 3}"]
