@@ -72,12 +72,19 @@ def pattern_findings(text: str) -> list[Finding]:
 
 
 def candidates(text: str, found: list[Finding]) -> list[tuple[int, int]]:
-    """Long runs of letters and digits that touch no finding."""
+    """Long runs of letters and digits, without the findings in them; long pieces that remain count by themselves."""
     if not _DIGIT.search(text):
         return []
-    spans = [m.span() for m in _CANDIDATE.finditer(text)]
-    spans = [(a, b) for a, b in spans if _DIGIT.search(text, a, b) and _LETTER.search(text, a, b)]
-    return [(a, b) for a, b in spans if not any(f.start < b and a < f.end for f in found)]
+    spans = []
+    for m in _CANDIDATE.finditer(text):
+        at, end = m.span()
+        if _DIGIT.search(text, at, end) and _LETTER.search(text, at, end):
+            for f in found:
+                if f.start < end and at < f.end:
+                    spans.append((at, f.start))
+                    at = f.end
+            spans.append((at, end))
+    return [(a, b) for a, b in spans if a < b and _CANDIDATE.fullmatch(text, a, b) and _DIGIT.search(text, a, b) and _LETTER.search(text, a, b)]
 
 
 def window(text: str, start: int) -> str:
@@ -198,7 +205,9 @@ def train_network(docs: DataFrame, least_recall: float = LEAST_RECALL) -> Charac
         def compute(texts: list[str]) -> list[list]:
             found = [pattern_findings(t) for t in texts]
             keys = [[window(t, f.start) for f in fs if f.kind] for t, fs in zip(texts, found)]
-            left = [[window(t, a) for a, _ in candidates(t, fs)] for t, fs in zip(texts, found)]
+            # what borders on a finding may well be the rest of a key, so it is no example of harmless text
+            alone = lambda a, b, fs: not any(f.start <= b and a <= f.end for f in fs)
+            left = [[window(t, a) for a, b in candidates(t, fs) if alone(a, b, fs)] for t, fs in zip(texts, found)]
             return [keys, left, [t[:200] for t in texts]]
 
         return compute

@@ -56,6 +56,13 @@ def test_key_at_the_end_of_a_long_path(spark, network):
         assert all(b - a <= s.INSIDE // 2 for a, b in zip(starts, starts[1:]))
 
 
+def test_rest_of_a_key_beside_a_pattern_finding(spark, network):
+    text = f"id {'0123456789abcdef' * 2}.a8Kd02LmQzX7pR4t ok"
+    assert s.candidates(text, s.pattern_findings(text)) == [(35, 52)]
+    docs = spark.createDataFrame([(0, text)], "doc_id long, text string")
+    assert s.find_secrets(docs, network, redact="[SECRET]").first().text == "id [SECRET][SECRET] ok"
+
+
 def test_findings_and_redaction_over_spark(spark, network):
     key = "ghp_" + "a8Kd02LmQz" * 3
     texts = ["", None, "nothing here at all", "password=hunter2hunter2 end", f"use {key} to log in", "0f" * 40, "word " * 20_000 + f"token: {'ab12' * 3}"]
