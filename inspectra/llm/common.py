@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,6 +52,19 @@ def map_arrow(
     return df.mapInArrow(run, schema)
 
 
+def slices(batch: pa.RecordBatch, text: int, size: int = 4_000_000, rows: int = 2000) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of at most ``rows`` rows and about ``size`` bytes of the column at place ``text``.
+
+    Only a single text that is larger makes a larger part.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = done = 0
+    while at < batch.num_rows:
+        to = min(at + rows, max(at + 1, int(np.searchsorted(ends, done + size, side="right"))))
+        yield batch.slice(at, to - at)
+        at, done = to, int(ends[to - 1])
+
+
 def add_from_text(
     docs: DataFrame, fields: str, make: Callable[[], Callable[[list[str]], list[list]]], keep: list[str] | None = None
 ) -> DataFrame:
@@ -68,8 +83,7 @@ def add_from_text(
         compute = make()
 
         def step(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            for at in range(0, batch.num_rows, 2000):
-                part = batch.slice(at, 2000)
+            for part in slices(batch, 1):
                 columns = compute([t or "" for t in part.column(1).to_pylist()])
                 arrays = [pa.array(c, k) for c, k in zip(columns, [to_arrow_type(f.dataType) for f in added.fields])]
                 yield pa.RecordBatch.from_arrays([part.column(0), *arrays], schema.names)
