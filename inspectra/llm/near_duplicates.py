@@ -4,15 +4,17 @@ A document's set is its distinct runs of five words; texts with the same words a
 A quick pass joins most of each large group.  It keys a few tables by pairs of short minhash
 bands, sorts the texts of one key by further minhashes and compares each with its next neighbours.
 
-The second pass misses nothing.  Two sets of 75 % similarity share one of the first quarter of
-their hashes in ascending order, so each text is listed under those.  Under every hash that
-different groups share, all texts are compared, and pairs are made only between different
+The second pass misses nothing.  In any order of hashes that holds for all texts, two sets of 75 %
+similarity share one of the first quarter.  The rarest come first, so lines and passages that many
+texts hold are not among them.  Each text is listed under its first quarter.  Under every hash
+that different groups share, all texts are compared, and pairs are made only between different
 groups.  A hash with very many texts is dealt out in blocks, and each two blocks meet in a cell.
 """
 
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -22,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import add_from_text, map_arrow, table, written
+from .common import add_from_text, map_arrow, slices, table, written
 
 SHINGLE_WORDS = 5
 #: Least similarity of linked texts, in hundredths.
@@ -35,9 +37,14 @@ TABLES, REACH = 12, 2
 BLOCK_ROWS = 4096
 #: Numbers of 64 bits that hold the parities of a set's 1024 parts.
 PARITY_WORDS = 16
-REMEMBERED_WORDS = 1_000_000
+#: Counters that tell rare hashes from common ones: 2 to the power of this, at any size of the corpus; and their slices.
+COUNTER_BITS, SLICES = 22, 64
+#: Words that a task remembers, and the bytes up to which a word is remembered at all.
+REMEMBERED_WORDS, REMEMBERED_BYTES = 500_000, 100
 #: Ids up to which a list of documents is sent to all tasks; beyond, both sides are shuffled.
 BROADCAST_ROWS = 500_000
+#: Turns in which pairs are checked; the last one takes all that are left.
+TURNS = 3
 
 _random = np.random.default_rng(20)
 _ODD = lambda n: _random.integers(1, 2**63, n, dtype=np.uint64) | np.uint64(1)
@@ -54,7 +61,9 @@ class Shingles(dict):
     """Hashes of words; sets of whole texts."""
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = value = xxhash.xxh64_intdigest(word)
+        value = xxhash.xxh64_intdigest(word)
+        if len(word) <= REMEMBERED_BYTES:
+            self[word] = value
         return value
 
     def of(self, words: list[bytes]) -> np.ndarray:
@@ -73,11 +82,55 @@ def split_words(text: str) -> list[bytes]:
     return text.encode().lower().split()
 
 
+def _commonness(docs: DataFrame) -> np.ndarray:
+    """How many texts hold the hashes of each counter, over the whole corpus, as eight steps for each doubling.
+
+    Hashes that share a counter are counted together, which may only change the order in which texts are listed.
+    """
+    shift, size = np.uint64(64 - COUNTER_BITS), 2**COUNTER_BITS // SLICES
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles, counts, waiting, held = Shingles(), np.zeros(2**COUNTER_BITS, np.int64), [], 0
+
+        def add():
+            np.add(counts, np.bincount(np.concatenate(waiting), minlength=len(counts)), out=counts)
+            waiting.clear()
+
+        for batch in batches:
+            for part in slices(batch, 0):
+                for text in part.column(0):
+                    waiting.append((shingles.of(split_words(text.as_py() or "")) >> shift).astype(np.int32))
+                    held += len(waiting[-1])
+                    if held > 4_000_000:
+                        held = add() or 0
+        if waiting:
+            add()
+        for k, part in enumerate(counts.reshape(SLICES, size)):
+            if part.any():
+                yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([zlib.compress(part.tobytes(), 1)])], ["slice", "counts"])
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for k, part in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[k] = sums.get(k, 0) + np.frombuffer(zlib.decompress(part.as_py()), np.int64)
+        levels = [np.minimum(8 * np.log2(part + 1), 255).astype(np.uint8).tobytes() for part in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(levels, pa.binary())], ["slice", "counts"])
+
+    schema = "slice long, counts binary"
+    levels = np.zeros((SLICES, size), np.uint8)
+    for k, part in docs.select("text").mapInArrow(count, schema).repartition("slice").mapInArrow(total, schema).collect():
+        levels[k] = np.frombuffer(part, np.uint8)
+    return levels.ravel()
+
+
 def _sketches(docs: DataFrame) -> DataFrame:
     """Per row: ``digest`` of its words (null without any), ``n_shingles``, ``parity``, ``bands``, ``order`` and ``first``.
 
-    ``first`` are the least hashes, so many that similar sets share one of them.  Each shingle flips one of the bits of ``parity``, so two sets differ in at least as many shingles as bits.
+    ``first`` are the rarest hashes, so many that similar sets share one of them.  Each shingle flips one of the bits of
+    ``parity``, so two sets differ in at least as many shingles as bits.
     """
+    commonness, counter = _commonness(docs), np.uint64(64 - COUNTER_BITS)
 
     def make():
         shingles = Shingles()
@@ -98,7 +151,8 @@ def _sketches(docs: DataFrame) -> DataFrame:
             parity = np.packbits(flips.astype(np.uint8)).view(np.int64)
             order = (low[-SORT_HASHES:] >> np.uint64(56)).astype(np.int64)
             # similar sets share at least LEAST_SIMILARITY % of the larger one
-            first = found[: len(found) * (100 - LEAST_SIMILARITY) // 100 + 1]
+            rarest = np.argsort(commonness[found >> counter], kind="stable")
+            first = found[rarest[: len(found) * (100 - LEAST_SIMILARITY) // 100 + 1]]
             return digest, len(found), parity, bands.view(np.int64), order, first.view(np.int64)
 
         return lambda texts: [list(c) for c in zip(*map(sketch, texts))] or [[]] * 6
@@ -163,7 +217,7 @@ def _pairs_between_groups(nodes: DataFrame) -> DataFrame:
     listed = nodes.select("group", F.explode("first").alias("key"))
     shared = listed.groupBy("key").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
     shared = written(nodes.sparkSession, shared.where("low < high").select("key", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks")), "shared-hashes")
-    shared = F.broadcast(shared) if shared.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else shared
+    shared = _up_to_a_limit(shared)
 
     # the hash before: if two texts share that too, they meet there
     entry = lambda h, i: F.struct(h.alias("key"), F.when(i > 0, F.get("first", i - 1)).otherwise(F.col("node")).alias("before"), i.cast("long").alias("place"))
@@ -209,36 +263,64 @@ def _pairs_between_groups(nodes: DataFrame) -> DataFrame:
     return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(meet, "a long, b long").distinct()
 
 
+def _up_to_a_limit(ids: DataFrame) -> DataFrame:
+    """``ids``, marked to be sent to all tasks if they are few enough."""
+    return F.broadcast(ids) if ids.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else ids
+
+
 def _links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    needed = F.broadcast(needed) if needed.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else needed
+    """The pairs whose full sets are similar enough.
+
+    Texts travel to where a pair is checked, and their sets are built there: a text is shorter than its hashes.
+    """
 
     def make():
         shingles = Shingles()
-        return lambda texts: [[shingles.of(split_words(t)).tobytes() for t in texts]]
 
-    texts = docs.select("doc_id", "text").join(needed, "doc_id", "left_semi")
-    sets = add_from_text(texts, "shingles binary", make, keep=["doc_id"])
-
-    def make_check():
-        def similar(a: bytes, b: bytes) -> bool:
+        def similar(a: str, b: str) -> bool:
+            a, b = shingles.of(split_words(a)), shingles.of(split_words(b))
             if 100 * min(len(a), len(b)) < LEAST_SIMILARITY * max(len(a), len(b)):
                 return False
-            both = np.sort(np.concatenate([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)]))
+            both = np.sort(np.concatenate([a, b]))
             shared = int((both[1:] == both[:-1]).sum())
             return 100 * shared >= LEAST_SIMILARITY * (len(both) - shared)
 
         def step(batch: pa.RecordBatch):
-            columns = batch.column(2), batch.column(3)
-            good = [similar(x.as_py(), y.as_py()) for x, y in zip(*columns)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(good, pa.bool_()))
+            for part in slices(batch, 2):
+                good = [similar(x.as_py(), y.as_py()) for x, y in zip(part.column(2), part.column(3))]
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1)], ["a", "b"]).filter(pa.array(good, pa.bool_()))
 
         return step
 
-    of = lambda side: sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"{side}_set"))
-    both = pairs.select("a", "b").join(of("a"), "a").join(of("b"), "b")
-    return map_arrow(both.select("a", "b", "a_set", "b_set"), "a long, b long", make_check)
+    def texts(side: str) -> DataFrame:
+        needed = _up_to_a_limit(pairs.select(F.col(side).alias("doc_id")).distinct())
+        return docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text"))
+
+    both = pairs.select("a", "b").join(texts("a"), "a").join(texts("b"), "b")
+    return map_arrow(both.select("a", "b", "a_text", "b_text"), "a long, b long", make)
+
+
+def _joined_groups(docs: DataFrame, pairs: DataFrame, ties: DataFrame | None = None) -> DataFrame:
+    """``node`` and ``component`` of all nodes that are tied or linked by similar ``pairs``.
+
+    Works in turns.  At first each text is compared with only one other, which joins most of every large group.  Pairs
+    within a group need no comparison any more.
+    """
+    as_ties = lambda groups: groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    groups = components(ties) if ties is not None else None
+    for turn in range(TURNS):
+        if groups is not None:
+            of = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
+            pairs = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
+            apart = F.coalesce("a_group", "a") != F.coalesce("b_group", "b")
+            pairs = written(docs.sparkSession, pairs.where(apart).select("a", "b"), "pairs")
+        last = turn == TURNS - 1
+        chosen = pairs if last else pairs.groupBy("b").agg(F.min("a").alias("a"))
+        links = _links(docs, chosen)
+        groups = components(links if groups is None else links.unionByName(as_ties(groups)))
+        if not last:
+            pairs = pairs.join(chosen, ["a", "b"], "left_anti")
+    return groups
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -274,20 +356,18 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     sketches = written(spark, _sketches(docs), "sketches")
     known = sketches.where("doc_id is not null and digest is not null")
-    nodes = known.groupBy("digest").agg(
-        F.min("doc_id").alias("node"), *[F.any_value(c).alias(c) for c in ("n_shingles", "parity", "bands", "order", "first")]
-    )
-    nodes = written(spark, nodes, "nodes")
+    least = known.groupBy("digest").agg(F.min("doc_id").alias("node"))
+    copies = written(spark, known.select("doc_id", "digest").join(least, "digest").where("doc_id != node"), "copies")
+    nodes = known.join(_up_to_a_limit(copies.select("doc_id", "digest").distinct()), ["doc_id", "digest"], "left_anti")
+    nodes = nodes.withColumnRenamed("doc_id", "node")
+
     checked = written(spark, _near_pairs(nodes, TABLES, REACH), "pairs")
-    groups = components(_links(docs, checked))
+    groups = _joined_groups(docs, checked)
     grouped = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     pairs = written(spark, _pairs_between_groups(grouped).join(checked, ["a", "b"], "left_anti"), "pairs")
+    # copies belong to their text, and so do rows of one id with different texts
     ties = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    groups = components(_links(docs, pairs).unionByName(ties))
-    # rows of one id with different texts belong together too
-    copies = known.select("doc_id", "digest").join(nodes.select("digest", "node"), "digest").where("doc_id != node")
-    ties = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    groups = components(ties.unionByName(copies.select(F.col("doc_id").alias("a"), F.col("node").alias("b"))))
+    groups = _joined_groups(docs, pairs, ties.unionByName(copies.select(F.col("doc_id").alias("a"), F.col("node").alias("b"))))
     return (
         sketches.select("doc_id", "n_shingles")
         .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
