@@ -219,13 +219,17 @@ def _pairs_between_groups(nodes: DataFrame) -> DataFrame:
     shared = written(nodes.sparkSession, shared.where("low < high").select("key", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks")), "shared-hashes")
     shared = _up_to_a_limit(shared)
 
+    # only ids travel to where shared hashes are known; all else is added to the few rows that stay
+    spark = nodes.sparkSession
+    entries = written(spark, nodes.select("node", F.posexplode("first").alias("place", "key")).join(shared, "key"), "shared-entries")
+    needed = _up_to_a_limit(entries.select("node").distinct())
+    details = nodes.select("node", "group", "n_shingles", "parity", "first").join(needed, "node", "left_semi")
     # the hash before: if two texts share that too, they meet there
-    entry = lambda h, i: F.struct(h.alias("key"), F.when(i > 0, F.get("first", i - 1)).otherwise(F.col("node")).alias("before"), i.cast("long").alias("place"))
-    entries = nodes.select("node", "group", "n_shingles", "parity", F.inline(F.transform("first", entry))).join(shared, "key")
+    before = F.when(F.col("place") > 0, F.get("first", F.col("place") - 1)).otherwise(F.col("node")).alias("before")
     block = F.pmod(F.xxhash64("node"), "blocks")
     cell = lambda other: F.xxhash64("key", F.least(block, other), F.greatest(block, other))
     cells = F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), cell)).alias("cell")
-    cells = entries.select(cells, "node", "group", "before", "place", "n_shingles", *_parities())
+    cells = entries.join(details, "node").select(cells, "node", "group", before, F.col("place").cast("long"), "n_shingles", *_parities())
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(rows: np.ndarray) -> pa.RecordBatch:
