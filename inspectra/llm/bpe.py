@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -22,15 +23,17 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import map_arrow, read_text_file, table, tokenizer_file
+from .common import map_arrow, read_text_file, slices, table, tokenizer_file
 
 #: How byte-level vocabularies of this kind split a text into words before merging.
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: Words that a task remembers before it starts anew.
-REMEMBERED_WORDS = 800_000
+#: Words that a task remembers before it starts anew, and the characters up to which a word is remembered.
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 400_000, 60
+#: Bytes of text that are encoded at a time.
+SLICE_BYTES = 1_000_000
 #: Bytes from which a word is merged by itself.
 LONG_WORD = 100
 _NEVER = np.int64(1) << 40
@@ -44,6 +47,15 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def token_bytes(spec: dict) -> list[bytes]:
+    """The bytes that each id of a tokenizer file stands for."""
+    symbols = byte_symbols()
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    vocab = {i: bytes(symbols[c] for c in s) for s, i in spec["model"]["vocab"].items() if s not in special}
+    vocab |= {i: s.encode() for s, i in special.items()}
+    return [vocab.get(i, b"") for i in range(max(vocab) + 1)]
+
+
 class BpeVocabulary:
     """Tokens, merges and special tokens of one byte-level BPE tokenizer file."""
 
@@ -53,10 +65,8 @@ class BpeVocabulary:
         as_bytes = lambda s: bytes(symbols[c] for c in s)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         vocab = {as_bytes(s): i for s, i in spec["model"]["vocab"].items() if s not in self.special}
-        self.size = max([*vocab.values(), *self.special.values()]) + 1
-        self.bytes_of = [b""] * self.size
-        for b, i in [*vocab.items(), *((s.encode(), i) for s, i in self.special.items())]:
-            self.bytes_of[i] = b
+        self.bytes_of = token_bytes(spec)
+        self.size = len(self.bytes_of)
         self.byte_id = [vocab[bytes([b])] for b in range(256)]
         self._byte_ids = np.array(self.byte_id)
         self.length = np.array([len(b) for b in self.bytes_of])
@@ -180,10 +190,18 @@ class BpeVocabulary:
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of each non-empty word as little-endian unsigned 32-bit integers."""
-        if not words:
-            return []
-        raw = [w.encode() for w in words]
-        found = np.array(list(self.tokens.iter_long(_WORD_END.join(raw).decode("latin-1"))), dtype=np.int64)
+        out, part, size = [], [], 0
+        for word in words:
+            part.append(word.encode())
+            size += len(part[-1])
+            if size > SLICE_BYTES:
+                out += self._encode_words(part)
+                part, size = [], 0
+        return out + self._encode_words(part) if part else out
+
+    def _encode_words(self, raw: list[bytes]) -> list[bytes]:
+        matches = self.tokens.iter_long(_WORD_END.join(raw).decode("latin-1"))
+        found = np.fromiter(chain.from_iterable(matches), dtype=np.int64).reshape(-1, 2)
         ends, ids = found[:, 0], found[:, 1]
         first = np.ones(len(ids), dtype=bool)  # of its word
         first[1:] = ends[1:] - self.length[ids[1:]] != ends[:-1]
@@ -268,6 +286,9 @@ class BpeEncoder:
         for text, pieces in zip(texts, cut):
             ids = [None] if pieces is None else list(map(self.known.__getitem__, pieces))
             out.append(self._whole(text) if None in ids else b"".join(ids))
+        for piece in new:
+            if len(piece) > REMEMBERED_LENGTH:
+                self.known.pop(piece, None)
         return out
 
 
@@ -282,7 +303,7 @@ def encode_texts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
         encoder = BpeEncoder(BpeVocabulary(tokenizer_json))
 
         def step(batch: pa.RecordBatch):
-            for part in _parts(batch):
+            for part in slices(batch, 1, SLICE_BYTES):
                 ids = encoder.encode(part.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
@@ -301,14 +322,15 @@ def decode_ids(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     """
 
     def make():
-        bytes_of = BpeVocabulary(tokenizer_json).bytes_of
+        bytes_of = token_bytes(json.loads(tokenizer_json))
 
         def text(ids: bytes | None) -> str:
             return b"".join([bytes_of[i] for i in np.frombuffer(ids or b"", "<u4").tolist()]).decode("utf-8", "replace")
 
         def step(batch: pa.RecordBatch):
-            decoded = [text(x) for x in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.string())], [*batch.schema.names, "decoded"])
+            for part in slices(batch, 2, SLICE_BYTES):
+                decoded = [text(x.as_py()) for x in part.column(2)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoded, pa.string())], [*part.schema.names, "decoded"])
 
         return step
 
@@ -316,11 +338,6 @@ def decode_ids(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     return map_arrow(rows, "doc_id long, n_tokens long, ids binary, decoded string", make)
 
 
-def _parts(batch: pa.RecordBatch, rows: int = 2000):
-    for at in range(0, batch.num_rows, rows):
-        yield batch.slice(at, rows)
-
-
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document and digests of its ids and of the text decoded from them."""
     vocabulary = read_text_file(tokenizer_file("byte_bpe_50k.json"))
