@@ -35,8 +35,8 @@ BANDS, BAND_HASHES, SORT_HASHES = 10, 2, 16
 TABLES, REACH = 12, 2
 #: Texts under one hash from which they are dealt out in blocks of about this size.
 BLOCK_ROWS = 4096
-#: Numbers of 64 bits that hold the parities of a set's 1024 parts.
-PARITY_WORDS = 16
+#: Numbers of 64 bits that hold the parities of a set's 1024 parts, and those that the quick pass makes of them.
+PARITY_WORDS, FOLDED_WORDS = 16, 4
 #: Counters that tell rare hashes from common ones: 2 to the power of this, at any size of the corpus; and their slices.
 COUNTER_BITS, SLICES = 22, 64
 #: Words that a task remembers, and the bytes up to which a word is remembered at all.
@@ -182,11 +182,11 @@ def _near_pairs(nodes: DataFrame, tables: int, reach: int) -> DataFrame:
         parts = [F.shiftleft(F.get("order", (t * 7 + k * 5) % SORT_HASHES), 56 - 8 * k) for k in range(8)]
         return F.struct(key.alias("key"), reduce(Column.bitwiseOR, parts).alias("order"))
 
-    columns = ["node", "n_shingles", *_parities()]
+    columns = ["node", "n_shingles", *_parities(FOLDED_WORDS)]
     entries = nodes.select(*columns, F.inline(F.transform(F.sequence(F.lit(0), F.lit(tables - 1)), entry)))
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = np.zeros((3 + PARITY_WORDS, 0), dtype=np.int64)
+        before = np.zeros((3 + FOLDED_WORDS, 0), dtype=np.int64)
         for batch in batches:
             rows = np.concatenate([before, [c.to_numpy() for c in batch.columns]], axis=1)
             (key, node, size), parity = rows[:3], np.ascontiguousarray(rows[3:].T).view(np.uint64)
@@ -205,8 +205,10 @@ def _near_pairs(nodes: DataFrame, tables: int, reach: int) -> DataFrame:
     return ordered.select("key", *[c for c in entries.columns if c not in ("key", "order")]).mapInArrow(neighbours, "a long, b long").where("a < b").distinct()
 
 
-def _parities() -> list[Column]:
-    return [F.get("parity", F.lit(k)).alias(f"parity{k}") for k in range(PARITY_WORDS)]
+def _parities(words: int = PARITY_WORDS) -> list[Column]:
+    """The parities of a set's parts, or of as many larger parts as fit ``words`` numbers."""
+    parts = [[F.get("parity", F.lit(k)) for k in range(at, PARITY_WORDS, words)] for at in range(words)]
+    return [reduce(Column.bitwiseXOR, of).alias(f"parity{k}") for k, of in enumerate(parts)]
 
 
 def _pairs_between_groups(nodes: DataFrame) -> DataFrame:
@@ -217,19 +219,18 @@ def _pairs_between_groups(nodes: DataFrame) -> DataFrame:
     listed = nodes.select("group", F.explode("first").alias("key"))
     shared = listed.groupBy("key").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
     shared = written(nodes.sparkSession, shared.where("low < high").select("key", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks")), "shared-hashes")
-    shared = _up_to_a_limit(shared)
 
-    # only ids travel to where shared hashes are known; all else is added to the few rows that stay
+    # only ids travel to where shared hashes are known, in the same way at every size; all else is added to the rows that stay
     spark = nodes.sparkSession
-    entries = written(spark, nodes.select("node", F.posexplode("first").alias("place", "key")).join(shared, "key"), "shared-entries")
+    entries = nodes.select("node", F.posexplode("first").alias("place", "key")).join(shared.hint("merge"), "key")
+    entries = written(spark, entries, "shared-entries")
     needed = _up_to_a_limit(entries.select("node").distinct())
-    details = nodes.select("node", "group", "n_shingles", "parity", "first").join(needed, "node", "left_semi")
-    # the hash before: if two texts share that too, they meet there
-    before = F.when(F.col("place") > 0, F.get("first", F.col("place") - 1)).otherwise(F.col("node")).alias("before")
+    details = nodes.select("node", "group", "n_shingles", *_parities()).join(needed, "node", "left_semi")
     block = F.pmod(F.xxhash64("node"), "blocks")
     cell = lambda other: F.xxhash64("key", F.least(block, other), F.greatest(block, other))
     cells = F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), cell)).alias("cell")
-    cells = entries.join(details, "node").select(cells, "node", "group", before, F.col("place").cast("long"), "n_shingles", *_parities())
+    columns = ["node", "group", F.col("place").cast("long"), "n_shingles", *[f"parity{k}" for k in range(PARITY_WORDS)]]
+    cells = entries.join(details, "node").select(cells, *columns)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(rows: np.ndarray) -> pa.RecordBatch:
@@ -237,12 +238,12 @@ def _pairs_between_groups(nodes: DataFrame) -> DataFrame:
             starts = np.flatnonzero(np.diff(rows[0], prepend=rows[0, :1] - 1))
             ends = np.append(starts[1:], rows.shape[1])
             mixed = np.minimum.reduceat(rows[2], starts) < np.maximum.reduceat(rows[2], starts)
-            (_, node, group, before, place, size), parity = rows[:6], np.ascontiguousarray(rows[6:].T).view(np.uint64)
+            (_, node, group, place, size), parity = rows[:5], np.ascontiguousarray(rows[5:].T).view(np.uint64)
             found = [np.zeros((2, 0), dtype=np.int64)]
             for start, end in zip(starts[mixed].tolist(), ends[mixed].tolist()):
                 for i in range(start, end - 1):
                     at = np.arange(i + 1, end)
-                    at = at[(group[at] != group[i]) & (before[at] != before[i])]
+                    at = at[group[at] != group[i]]
                     # under the first hash that two texts share, all hashes before it differ
                     apart, both = place[at] + place[i], size[at] + size[i]
                     at = at[100 * (both - apart) >= LEAST_SIMILARITY * (both + apart)]
