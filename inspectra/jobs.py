@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from .functions.keys import surrogate_key
 from .functions.times import is_valid_change_stamp
 from .operators.checks import enforce_contract
-from .plans import analyses, build, comparisons, history, model, monitoring, staging
+from .plans import analyses, build, comparisons, evidence, history, metrics, model, monitoring, staging
 from .plans import incremental as inc
 from .plans import quality_checks as qc
 from .plans.build import GATED
@@ -360,6 +360,23 @@ def _stored_check(spark: SparkSession, name: str, failures: DataFrame) -> DataFr
     return TableStore(spark, work_folder(spark, "checks")).publish(failures, name)
 
 
+def metrics_by_any_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The declared quality metrics for every choice of dimensions and time grain."""
+    return metrics.metrics_by_any_dimensions(_star(spark, tables_dir).fct_inspection_lot_lifecycle)
+
+
+def cycle_time_quantiles_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 90th percentile of days to decision per material for every month, quarter and year."""
+    store = TableStore(spark, work_folder(spark, "cycle-times"))
+    daily = store.publish(analyses.daily_cycle_times(_star(spark, tables_dir).fct_inspection_lot_lifecycle), "daily_cycle_times")
+    return analyses.cycle_time_quantiles_by_period(daily)
+
+
+def decision_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was measured when each lot was decided, against what is known now."""
+    return evidence.decision_evidence(_star(spark, tables_dir))
+
+
 def check_result_lot_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged results without a lot number."""
     return _stored_check(spark, "check_result_lot_not_null", qc.check_result_lot_not_null(_star(spark, tables_dir)))
@@ -439,13 +456,11 @@ def check_decision_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enforce_dim_lot_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gate the lot dimension: violated schema and key rules; publishes the dimension only when none fail."""
-    dim = _star(spark, tables_dir).dim_inspection_lot
-    rules = enforce_contract(dim, declared("dim_inspection_lot"), GATED["dim_inspection_lot"])
     store = TableStore(spark, work_folder(spark, "gated"))
-    outcome = store.publish(rules, "enforce_dim_lot_contract")
-    if outcome.limit(1).count() == 0:
-        store.publish(dim, "dim_inspection_lot")
-    return outcome
+    written, rules = build.publish_product(store, "dim_inspection_lot", _star(spark, tables_dir).dim_inspection_lot)
+    if rules is None:
+        rules = enforce_contract(written, declared("dim_inspection_lot"), GATED["dim_inspection_lot"])
+    return store.publish(rules, "enforce_dim_lot_contract")
 
 
 def data_test_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -469,7 +484,7 @@ def inspection_lot_incremental(spark: SparkSession, tables_dir: str) -> DataFram
     store = TableStore(spark, work_folder(spark, "lot-incremental"))
     run1 = StarSchema(inc.sources_before(src, RUN1_DAY), run_ts=inc.run_time(RUN1_AS_OF))
     target = store.publish(run1.inspection_lot, "inspection_lot@run1")
-    merged = inc.upsert_lots(target, StarSchema(src))
+    merged = inc.upsert_lots(target, StarSchema(inc.changed_lots_only(src, target, "sync_datetime")))
     return store.publish(merged, "inspection_lot@run2")
 
 
@@ -489,7 +504,8 @@ def lot_lifecycle_incremental(spark: SparkSession, tables_dir: str) -> DataFrame
     store = TableStore(spark, work_folder(spark, "lifecycle-incremental"))
     run1 = StarSchema(inc.sources_before(src, RUN1_DAY), as_of=RUN1_AS_OF, run_ts=inc.run_time(RUN1_AS_OF))
     target = store.publish(run1.fct_inspection_lot_lifecycle, "fct_inspection_lot_lifecycle@run1", layout_by=["created_date", "inspection_lot_number"])
-    merged = inc.upsert_lifecycle(target, StarSchema(src).fct_inspection_lot_lifecycle)
+    changed = StarSchema(inc.changed_lots_only(src, target, "lot_sync_datetime")).fct_inspection_lot_lifecycle
+    merged = inc.upsert_lifecycle(target, store.publish(changed, "changed_lots"))
     return store.publish(merged, "fct_inspection_lot_lifecycle@run2", layout_by=["created_date", "inspection_lot_number"])
 
 
@@ -537,6 +553,17 @@ def volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.result_volume_anomalies(Sources(spark, tables_dir))
 
 
+def build_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the nightly builds of June 2026, flagged where one departs from the builds before it."""
+    store = TableStore(spark, work_folder(spark, "build-volumes"))
+    return monitoring.build_volume_anomalies(Sources(spark, tables_dir), store, dt.date(2026, 6, 1), dt.date(2026, 6, 30))
+
+
+def feed_row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every raw feed row ends up: superseded, without a lot, outside the perimeter or used."""
+    return evidence.feed_row_reconciliation(_star(spark, tables_dir), TableStore(spark, work_folder(spark, "feed-rows")))
+
+
 def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Columns added, removed or retyped per feed between consecutive observed loads."""
     return monitoring.feed_schema_drift(Sources(spark, tables_dir))

@@ -24,17 +24,18 @@ WARN_AFTER_HOURS = 12.0
 ERROR_AFTER_HOURS = 24.0
 
 
-def volume_anomalies(
+def judge_volumes(
     counts: DataFrame,
     build_col: str = "build_date",
     count_col: str = "row_count",
     partition_by: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Builds whose row count departs from the previous builds.
+    """Every build with the mean and deviation of the builds before it and ``is_anomaly``.
 
-    Over the previous up to 14 builds (at least 7): flag when
-    ``|count - mean| > 3 * stddev`` (sample), or, with zero deviation, when
-    the count differs from the mean.  ``counts`` holds one row per build.
+    Over the previous up to 14 builds: flag when ``|count - mean| > 3 * stddev``
+    (sample), or, with zero deviation, when the count differs from the mean.
+    With fewer than 7 earlier builds there is no baseline and no anomaly.
+    ``counts`` holds one row per build (and ``partition_by`` value).
     """
     w = Window.partitionBy(*partition_by).orderBy(build_col).rowsBetween(-BASELINE_BUILDS, -1)
     c = F.col(count_col)
@@ -46,13 +47,24 @@ def volume_anomalies(
         F.avg(c).over(w).alias("baseline_mean"),
         F.stddev_samp(c).over(w).alias("baseline_stddev"),
     )
-    mean, sd = F.col("baseline_mean"), F.col("baseline_stddev")
+    enough = F.col("_n") >= MIN_BUILDS
+    mean, sd = F.when(enough, F.col("baseline_mean")), F.when(enough, F.col("baseline_stddev"))
     departs = F.when(sd == 0, c != mean).otherwise(F.abs(c - mean) > F.lit(SIGMAS) * sd)
-    return stats.filter((F.col("_n") >= MIN_BUILDS) & departs).select(
-        *partition_by, build_col, F.col(count_col).cast("bigint").alias(count_col), "baseline_mean", "baseline_stddev"
+    return stats.select(
+        *partition_by,
+        build_col,
+        F.col(count_col).cast("bigint").alias(count_col),
+        mean.alias("baseline_mean"),
+        sd.alias("baseline_stddev"),
+        F.coalesce(departs, F.lit(False)).alias("is_anomaly"),
     )
 
 
+def volume_anomalies(counts: DataFrame) -> DataFrame:
+    """Only the builds whose row count departs from the builds before them."""
+    return judge_volumes(counts).filter("is_anomaly").drop("is_anomaly")
+
+
 def schema_drift(log: DataFrame) -> DataFrame:
     """Columns added, removed or retyped per feed between each load and the latest earlier load.
 

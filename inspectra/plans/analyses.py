@@ -446,3 +446,29 @@ def approx_lots_per_characteristic(raw_results: DataFrame) -> DataFrame:
     return raw_results.groupBy(F.trim(F.col("merknr")).alias("merknr")).agg(
         F.approx_count_distinct(lot, DISTINCT_RSD).cast("bigint").alias("lots_estimate")
     )
+
+
+def daily_cycle_times(lifecycle: DataFrame) -> DataFrame:
+    """How many lots of each material took how many days, per decision day: summaries that add up for any period."""
+    decided = lifecycle.where("days_to_decision is not null")
+    return decided.groupBy("material_number", "decision_date", "days_to_decision").agg(F.count("*").alias("lots"))
+
+
+def cycle_time_quantiles_by_period(daily: DataFrame) -> DataFrame:
+    """Median and 90th percentile of days to decision per material and month, quarter and year, from daily summaries.
+
+    Days are few whole numbers, so the summed counts give the exact value of each rank.
+    """
+    periods = F.array(
+        *[
+            F.struct(F.lit(kind).alias("period_type"), F.date_trunc(kind, "decision_date").cast("date").alias("period_start"))
+            for kind in ("month", "quarter", "year")
+        ]
+    )
+    group = ["period_type", "period_start", "material_number"]
+    counts = daily.select("material_number", "days_to_decision", "lots", F.inline(periods))
+    counts = counts.groupBy(*group, "days_to_decision").agg(F.sum("lots").alias("lots"))
+    up_to = F.sum("lots").over(Window.partitionBy(*group).orderBy("days_to_decision"))
+    ranked = counts.withColumn("up_to", up_to).withColumn("n", F.sum("lots").over(Window.partitionBy(*group)))
+    at = lambda percent: F.min(F.when(100 * F.col("up_to") >= percent * F.col("n"), F.col("days_to_decision")))
+    return ranked.groupBy(*group).agg(F.first("n").alias("n"), at(50).alias("p50_days"), at(90).alias("p90_days"))

@@ -17,13 +17,13 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.times import is_valid_change_stamp, stamp_text_before
+from ..functions.times import is_valid_change_stamp, stamp_text_before, ts_ntz
 from ..operators.dedup import trim_strings
 from ..operators.merge import high_water_mark, incremental_slice, merge_upsert
 from ..sources.feeds import CHANGE_COLUMN, FEED_SCHEMAS, Sources
 from ..sources.store import TableStore
 from . import entities, staging
-from .params import LOOKBACK_DAYS
+from .params import EPOCH_SYNC, LOOKBACK_DAYS
 from .star import StarSchema
 
 LOT_KEYS = ["inspection_lot_number"]
@@ -54,6 +54,20 @@ def sources_before(src: Sources, day: dt.date, valid_only: bool = True) -> Sourc
     return src.replace(**cut, production_order=orders)
 
 
+def changed_lots_only(src: Sources, target: DataFrame, sync_col: str) -> Sources:
+    """The inputs with only those rows of the lot and decision feeds whose lot changed since the target's mark.
+
+    Only lot numbers and stamps are read to find them; staging then sorts and joins few rows instead of two whole feeds.
+    A row without a readable stamp counts as changed at the epoch, as in the lot entity.
+    """
+    mark = high_water_mark(target, sync_col, LOOKBACK_DAYS)
+    feeds = ("sap_qals", "sap_qave")
+    stamp = F.coalesce(staging.change_stamp(F.trim(CHANGE_COLUMN)), ts_ntz(EPOCH_SYNC))
+    stamps = [src[feed].select(F.trim("prueflos").alias("_lot"), stamp.alias("_ts")) for feed in feeds]
+    changed = incremental_slice(stamps[0].union(stamps[1]), "_ts", mark).select("_lot").distinct()
+    return src.replace(**{feed: src[feed].join(changed, F.trim("prueflos") == F.col("_lot"), "left_semi") for feed in feeds})
+
+
 def incremental_lots(
     target: DataFrame, stg_lots: DataFrame, stg_decisions: DataFrame, run_ts: dt.datetime
 ) -> DataFrame:

@@ -65,6 +65,37 @@ def metric(
     return fact.groupBy(*groups).agg(*aggs) if groups else fact.agg(*aggs)
 
 
+def metrics_by_any_dimensions(fact: DataFrame) -> DataFrame:
+    """All metrics for every choice of time grain (or none), split by lot status or not, and by material or not.
+
+    The fact is summed once by day, status and material; every choice adds up those sums.
+    """
+    finest = metric(fact, MEASURES, by=["created_date", "lot_status", "material_number"])
+    choices = [
+        F.struct(
+            F.lit(grain).alias("time_grain"),
+            (F.lit(None).cast("date") if grain == "none" else time_bucket("created_date", grain)).alias("period_start"),
+            F.lit(by_status).alias("by_lot_status"),
+            (F.col("lot_status") if by_status else F.lit(None).cast("string")).alias("lot_status"),
+            F.lit(by_material).alias("by_material"),
+            (F.col("material_number") if by_material else F.lit(None).cast("string")).alias("material_number"),
+        )
+        for grain in ("none", *GRAINS)
+        for by_status in (False, True)
+        for by_material in (False, True)
+    ]
+    rows = finest.select(F.inline(F.array(*choices)), *MEASURES)
+    dimensions = [c for c in rows.columns if c not in MEASURES]
+    sums = rows.groupBy(*dimensions).agg(*[F.sum(m).alias(m) for m in MEASURES])
+    return sums.select(
+        *dimensions,
+        "accepted_lots",
+        "decided_lots",
+        ratio("accepted_lots", "decided_lots").alias("first_pass_yield"),
+        "total_defect_quantity",
+    )
+
+
 def metric_accepted_lots(fact: DataFrame) -> DataFrame:
     """Accepted lots per creation day."""
     return metric(fact, ["accepted_lots"], by=["created_date"], grain="day")

@@ -143,6 +143,21 @@ DDL: dict[str, str] = {
     "approx_cycle_time_quantiles": "material_number string, n bigint, p50_days int, p90_days int",
     "approx_measurement_quantiles": "characteristic_code string, n bigint, p01 double, p50 double, p99 double",
     "lot_rejection_model": "inspection_lot_number string, reject_probability double",
+    "metrics_by_any_dimensions": "time_grain string, period_start date, by_lot_status boolean, lot_status string, "
+    "by_material boolean, material_number string, accepted_lots bigint, decided_lots bigint, first_pass_yield double, "
+    "total_defect_quantity bigint",
+    "characteristic_drift_monthly": "characteristic_code string, month date, measurements bigint, "
+    "mean_measured_value double, mean_target_value double, mean_lower_spec_limit double, "
+    "mean_upper_spec_limit double, mean_position double",
+    "inspection_backlog_daily": "plant string, day date, created_lots bigint, decided_lots bigint, open_lots bigint, "
+    "open_quantity bigint, oldest_open_days int",
+    "out_of_spec_defect_links": "characteristic_code string, code_group string, defect_code string, "
+    "judged_lots bigint, out_of_spec_lots bigint, defect_lots bigint, shared_lots bigint, lift double",
+    "cycle_time_quantiles_by_period": "period_type string, period_start date, material_number string, n bigint, "
+    "p50_days int, p90_days int",
+    "decision_evidence": "inspection_lot_number string, is_accepted boolean, decided_at timestamp_ntz, "
+    "known_results bigint, known_out_of_spec bigint, final_results bigint, final_out_of_spec bigint, "
+    "changed_verdicts bigint",
     # checks
     "check_result_lot_not_null": "merknr string, mittelwert double, glchangetime string, "
     "sync_datetime timestamp_ntz",
@@ -178,8 +193,12 @@ DDL: dict[str, str] = {
     "lot_status_after string",
     "table_diff_inspection_lot": _DIFF,
     "pr_data_diff": _DIFF,
+    "published_build_diff": _DIFF,
     # monitors
     "volume_anomalies": "build_date date, row_count bigint, baseline_mean double, baseline_stddev double",
+    "build_volume_anomalies": "table_name string, build_date date, row_count bigint, baseline_mean double, "
+    "baseline_stddev double, is_anomaly boolean",
+    "feed_row_reconciliation": "feed string, outcome string, row_count bigint",
     "schema_drift": "feed_name string, load_date date, column_name string, change string, old_type string, "
     "new_type string",
     "source_freshness": "feed string, newest_change timestamp_ntz, age_hours double, status string",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from inspectra import jobs
@@ -76,3 +77,19 @@ def test_result_incremental_misses_only_old_changes(spark, small):
     keys = ["inspection_lot_number", "characteristic_code"]
     got = merged.alias("m").join(recent.select(*keys).alias("r"), [F.col(f"m.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys], "left_semi")
     assert rows_of(got.collect()) == rows_of(recent.collect())
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_changed_lots_give_the_same_as_whole_feeds(spark, request, folder):
+    src = Sources(spark, request.getfixturevalue(folder))
+    first = StarSchema(inc.sources_before(src, jobs.RUN1_DAY), as_of=jobs.RUN1_AS_OF, run_ts=inc.run_time(jobs.RUN1_AS_OF))
+    store = TableStore(spark, work_folder(spark, "t-changed-lots"))
+    lots, lifecycle = (store.publish(first.product(t), t) for t in ("inspection_lot", "fct_inspection_lot_lifecycle"))
+    want = inc.upsert_lots(lots, StarSchema(src))
+    part = inc.changed_lots_only(src, lots, "sync_datetime")
+    assert 0 < part["sap_qals"].count() < src["sap_qals"].count()
+    assert rows_of(inc.upsert_lots(lots, StarSchema(part)).collect()) == rows_of(want.collect())
+    want = inc.upsert_lifecycle(lifecycle, StarSchema(src).fct_inspection_lot_lifecycle)
+    part = inc.changed_lots_only(src, lifecycle, "lot_sync_datetime")
+    got = inc.upsert_lifecycle(lifecycle, StarSchema(part).fct_inspection_lot_lifecycle)
+    assert rows_of(got.collect()) == rows_of(want.collect())
