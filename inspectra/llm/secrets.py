@@ -14,6 +14,7 @@ from __future__ import annotations
 import random
 import re
 import string
+import zlib
 from typing import NamedTuple
 
 import numpy as np
@@ -33,19 +34,23 @@ KINDS = [name for name, *_ in PATTERNS] + ["network"]
 #: Parts of the names in the first pattern, for a quick look whether it can match.
 _NAMES = ("passw", "secret", "token", "api")
 _LONG_HEX = re.compile(r"[0-9a-f]{32,}")
-#: What the network looks at: long runs that hold a letter and a digit.
+#: What the network looks at: long runs that hold a letter.
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_.-]{16,}=*")
 _LETTER = re.compile("[A-Za-z]")
-_DIGIT = re.compile("[0-9]")
 
 #: Documents whose findings train the network, at most.
 SAMPLE_DOCUMENTS = 10_000
 #: Findings and leftovers from the sample, at most, and made-up strings of each label.
-SAMPLE_FINDINGS, MADE_UP = 3000, 1200
+SAMPLE_FINDINGS, MADE_UP = 3000, 3000
+#: Training examples of each label from one document, and documents that lend contexts to made-up strings, at most.
+FINDINGS_OF_ONE, CONTEXTS = 20, 500
 #: Share of held-out keys that the threshold must let through.
 LEAST_RECALL = 0.98
 
-BEFORE, INSIDE, WIDTH, FILTERS = 20, 44, 5, 16
+#: Characters read before a run, of it, and behind it; those of one filter; filters.
+BEFORE, INSIDE, BEHIND, WIDTH, FILTERS = 20, 44, 12, 5, 24
+#: Where filters begin to reach into the run, and behind the place for it.
+_CUT, _END = BEFORE - WIDTH + 1, BEFORE + INSIDE - WIDTH + 1
 _GROUPS = ["abcdef", "aeiou", string.ascii_lowercase, "ABCDEF", string.ascii_uppercase, string.digits, " \n\t", "\"'`", "=", ":", ".", "/", "+", "-_", "@"]
 _CLASS = np.full(256, len(_GROUPS), dtype=np.int64)
 for _k, _group in reversed(list(enumerate(_GROUPS))):
@@ -73,24 +78,22 @@ def pattern_findings(text: str) -> list[Finding]:
 
 def candidates(text: str, found: list[Finding]) -> list[tuple[int, int]]:
     """Long runs of letters and digits, without the findings in them; long pieces that remain count by themselves."""
-    if not _DIGIT.search(text):
-        return []
     spans = []
     for m in _CANDIDATE.finditer(text):
         at, end = m.span()
-        if _DIGIT.search(text, at, end) and _LETTER.search(text, at, end):
+        if _LETTER.search(text, at, end):
             for f in found:
                 if f.start < end and at < f.end:
                     spans.append((at, f.start))
                     at = f.end
             spans.append((at, end))
-    return [(a, b) for a, b in spans if a < b and _CANDIDATE.fullmatch(text, a, b) and _DIGIT.search(text, a, b) and _LETTER.search(text, a, b)]
+    return [(a, b) for a, b in spans if a < b and _CANDIDATE.fullmatch(text, a, b) and _LETTER.search(text, a, b)]
 
 
-def window(text: str, start: int) -> str:
-    """The characters that the network reads for a run, or a piece of one, from ``start``."""
-    before = text[max(0, start - BEFORE) : start].rjust(BEFORE, "\0")
-    return before + text[start : start + INSIDE].ljust(INSIDE, "\0")
+def window(text: str, start: int, end: int) -> str:
+    """The characters that the network reads for a run that ends at ``end``, or a piece of it, from ``start``."""
+    before, stop = text[max(0, start - BEFORE) : start].rjust(BEFORE, "\0"), min(end, start + INSIDE)
+    return before + text[start:stop].ljust(INSIDE, "\0") + text[stop : stop + BEHIND].ljust(BEHIND, "\0")
 
 
 def window_starts(start: int, end: int) -> list[int]:
@@ -100,13 +103,13 @@ def window_starts(start: int, end: int) -> list[int]:
 
 
 class CharacterNetwork:
-    """One convolution over character classes, pooled before and inside the run, and a logistic output."""
+    """One convolution over character classes, pooled before, inside and behind the run, and a logistic output."""
 
     def __init__(self, seed: int = 11):
         rng = np.random.default_rng(seed)
         self.filters = rng.normal(0, 0.15, (WIDTH * CLASSES, FILTERS)).astype(np.float32)
         self.bias = np.zeros(FILTERS, np.float32)
-        self.output = rng.normal(0, 0.1, 3 * FILTERS).astype(np.float32)
+        self.output = rng.normal(0, 0.1, 4 * FILTERS).astype(np.float32)
         self.offset = np.zeros(1, np.float32)
         self.scale, self.shift, self.threshold = 1.0, 0.0, 0.5
 
@@ -115,19 +118,18 @@ class CharacterNetwork:
         one_hot = np.eye(CLASSES, dtype=np.float32)[_CLASS[np.minimum(codes, 255)]]
         seen = sliding_window_view(one_hot, WIDTH, axis=1).reshape(len(windows), -1, WIDTH * CLASSES)
         active = np.maximum(seen @ self.filters + self.bias, 0)
-        cut = BEFORE - WIDTH + 1
-        pooled = np.concatenate([active[:, :cut].max(1), active[:, cut:].max(1), active[:, cut:].mean(1)], axis=1)
+        inside = active[:, _CUT:_END]
+        pooled = np.concatenate([active[:, :_CUT].max(1), inside.max(1), active[:, _END:].max(1), inside.mean(1)], axis=1)
         return seen, active, pooled, pooled @ self.output + self.offset
 
     def logits(self, windows: list[str]) -> np.ndarray:
         return np.concatenate([self._forward(windows[i : i + 256])[3] for i in range(0, len(windows), 256)])
 
-    def fit(self, windows: list[str], labels: np.ndarray, epochs: int = 12, batch: int = 64, seed: int = 5) -> None:
+    def fit(self, windows: list[str], labels: np.ndarray, epochs: int = 16, batch: int = 64, seed: int = 5) -> None:
         """Adam on the logistic loss."""
         rng = np.random.default_rng(seed)
         weights = [self.filters, self.bias, self.output, self.offset]
         mean, square, steps = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
-        cut = BEFORE - WIDTH + 1
         for _ in range(epochs):
             order = rng.permutation(len(windows))
             for at in range(0, len(order), batch):
@@ -137,9 +139,9 @@ class CharacterNetwork:
                 back = error[:, None] * self.output
                 grad = np.zeros_like(active)
                 each, filters = np.arange(len(rows))[:, None], np.arange(FILTERS)
-                grad[each, active[:, :cut].argmax(1), filters] += back[:, :FILTERS]
-                grad[each, cut + active[:, cut:].argmax(1), filters] += back[:, FILTERS : 2 * FILTERS]
-                grad[:, cut:] += back[:, None, 2 * FILTERS :] / (active.shape[1] - cut)
+                for k, (a, b) in enumerate([(0, _CUT), (_CUT, _END), (_END, active.shape[1])]):
+                    grad[each, a + active[:, a:b].argmax(1), filters] += back[:, k * FILTERS : (k + 1) * FILTERS]
+                grad[:, _CUT:_END] += back[:, None, 3 * FILTERS :] / (_END - _CUT)
                 grad *= active > 0
                 flat = grad.reshape(-1, FILTERS)
                 grads = [seen.reshape(len(flat), -1).T @ flat, flat.sum(0), pooled.T @ error, error.sum(keepdims=True)]
@@ -167,11 +169,16 @@ class CharacterNetwork:
 def made_up(contexts: list[str], n: int, seed: int = 3) -> list[tuple[str, int]]:
     """Windows with invented keys (1) and invented harmless strings (0) in given contexts."""
     rng = random.Random(seed)
-    letters, word = string.ascii_letters + string.digits, lambda: "".join(rng.choices(string.ascii_lowercase, k=rng.randint(3, 8)))
+    letters = string.ascii_letters + string.digits
+    syllable = lambda: rng.choice("bcdfghklmnprstvwz") + rng.choice("aeiou") + rng.choice(["", "", "n", "r", "s", "t"])
+    invented = lambda: "".join(syllable() for _ in range(rng.randint(1, 3)))
+    seen = sorted({w.lower() for c in contexts for w in re.findall(r"[A-Za-z]{3,9}", c)})
+    word = lambda: rng.choice(seen) if seen and rng.random() < 0.5 else invented()
     number = lambda k: "".join(rng.choices(string.digits, k=k))
     keys = [
         lambda: "".join(rng.choices("0123456789abcdef", k=rng.choice([20, 24, 28, 31]))),
         lambda: "".join(rng.choices(letters, k=rng.randint(16, 64))),
+        lambda: "".join(rng.choices(string.ascii_letters, k=rng.randint(20, 64))),
         lambda: "".join(f"{word()}/" for _ in range(rng.randint(1, 8))) + "".join(rng.choices(letters, k=rng.randint(16, 40))),
         lambda: "".join(rng.choices(letters + "+/", k=rng.choice([38, 42, 63]))) + "==",
         lambda: rng.choice(["ghp_", "sk_live_", "xoxb-", "glpat-", "pk."]) + "".join(rng.choices(letters, k=rng.randint(20, 40))),
@@ -183,18 +190,29 @@ def made_up(contexts: list[str], n: int, seed: int = 3) -> list[tuple[str, int]]
         lambda: f"{word()}_{number(4)}_{number(2)}_{number(2)}.{rng.choice(['jpg', 'csv', 'txt'])}",
         lambda: f"{word()}-{word()}-{word()}-{number(2)}",
         lambda: f"20{number(2)}-{number(2)}-{number(2)}T{number(2)}.{number(2)}.{number(2)}Z",
+        lambda: "".join(word() for _ in range(rng.randint(3, 9))),
+        lambda: "".join(word().capitalize() for _ in range(rng.randint(3, 9))),
+        lambda: rng.choice("._-/").join(word() for _ in range(rng.randint(3, 9))),
+        lambda: "_".join(word() for _ in range(rng.randint(3, 7))).upper(),
+        lambda: rng.choice([word()[:2], rng.choice(string.ascii_letters), "-", "."]) * rng.randint(16, 40),
         lambda: f"v{number(1)}.{number(2)}.{number(1)}-{word()}.{number(3)}",
     ]
     out = []
     for label, kinds in ((1, keys), (0, harmless)):
         for _ in range(n):
-            text = rng.choice(contexts) if contexts and rng.random() < 0.7 else " ".join(word() for _ in range(12))
+            text = rng.choice(contexts) if contexts and rng.random() < 0.7 else " ".join(invented() for _ in range(12))
             at = rng.choice([i + 1 for i, c in enumerate(text) if c == " "] or [0])
             run = rng.choice(kinds)()
-            out.append((window(f"{text[:at]}{run} {text[at:]}", window_starts(at, at + len(run))[-1]), label))
+            out.append((window(f"{text[:at]}{run} {text[at:]}", window_starts(at, at + len(run))[-1], at + len(run)), label))
     return out
 
 
+def somewhere(text: str) -> str:
+    """Some 200 characters from a place in the text that its checksum picks."""
+    at = zlib.crc32(text.encode("utf-8", "replace")) % max(1, len(text) - 199)
+    return text[at : at + 200]
+
+
 def train_network(docs: DataFrame, least_recall: float = LEAST_RECALL) -> CharacterNetwork:
     """A network trained on a sample of at most about ``SAMPLE_DOCUMENTS`` of ``docs``.
 
@@ -204,11 +222,11 @@ def train_network(docs: DataFrame, least_recall: float = LEAST_RECALL) -> Charac
     def make():
         def compute(texts: list[str]) -> list[list]:
             found = [pattern_findings(t) for t in texts]
-            keys = [[window(t, f.start) for f in fs if f.kind] for t, fs in zip(texts, found)]
+            keys = [[window(t, f.start, f.end) for f in fs if f.kind][:FINDINGS_OF_ONE] for t, fs in zip(texts, found)]
             # what borders on a finding may well be the rest of a key, so it is no example of harmless text
             alone = lambda a, b, fs: not any(f.start <= b and a <= f.end for f in fs)
-            left = [[window(t, a) for a, b in candidates(t, fs) if alone(a, b, fs)] for t, fs in zip(texts, found)]
-            return [keys, left, [t[:200] for t in texts]]
+            left = [[window(t, a, b) for a, b in candidates(t, fs) if alone(a, b, fs)][:FINDINGS_OF_ONE] for t, fs in zip(texts, found)]
+            return [keys, left, [somewhere(t) for t in texts]]
 
         return compute
 
@@ -216,7 +234,7 @@ def train_network(docs: DataFrame, least_recall: float = LEAST_RECALL) -> Charac
     fields = "found array<string>, unfound array<string>, context string"
     sample = add_from_text(docs.select("text").sample(share, seed=1), fields, make, keep=["text"]).drop("text")
     rows = sample.where("size(found) + size(unfound) > 0").limit(SAMPLE_FINDINGS).collect()
-    contexts = [r.context for r in sample.select("context").limit(500).collect()]
+    contexts = [r.context for r in sample.select("context").limit(CONTEXTS).collect()]
     labelled = [(w, y) for r in rows for y, ws in ((1, r.found), (0, r.unfound)) for w in ws][: 2 * SAMPLE_FINDINGS]
     labelled = sorted(set(labelled)) + made_up(contexts, MADE_UP)
     random.Random(2).shuffle(labelled)
@@ -241,7 +259,7 @@ def find_secrets(docs: DataFrame, network: CharacterNetwork, keep: list[str] | N
             found = [pattern_findings(t) for t in texts]
             pieces = [(i, a, b, at) for i, t in enumerate(texts) for a, b in candidates(t, found[i]) for at in window_starts(a, b)]
             if pieces:
-                sure = network.probabilities([window(texts[i], at) for i, _, _, at in pieces]) >= network.threshold
+                sure = network.probabilities([window(texts[i], at, b) for i, _, b, at in pieces]) >= network.threshold
                 for i, a, b in sorted({p[:3] for p, yes in zip(pieces, sure) if yes}):
                     found[i] = sorted([*found[i], Finding(a, len(PATTERNS), b)])
             named = [[{"start": f.start, "kind": KINDS[f.kind], "end": f.end} for f in fs] for fs in found]
@@ -252,8 +270,10 @@ def find_secrets(docs: DataFrame, network: CharacterNetwork, keep: list[str] | N
     fields = "findings array<struct<start:long,kind:string,end:long>>"
     if redact is None:
         return add_from_text(docs, fields, make, keep)
-    out = add_from_text(docs.withColumn("was_null", F.col("text").isNull()), f"{fields}, text string", make)
-    return out.withColumn("text", F.when(~F.col("was_null"), F.col("text"))).select(*docs.columns, "findings")
+    was_null = next(name for k in range(len(docs.columns) + 1) if (name := f"was_null{k}") not in docs.columns)
+    out = add_from_text(docs.withColumn(was_null, F.col("text").isNull()), f"{fields}, text string", make)
+    kept = [c for c in docs.columns if c != "findings"]
+    return out.withColumn("text", F.when(~F.col(was_null), F.col("text"))).select(*kept, "findings")
 
 
 def _without(text: str, found: list[Finding], mark: str) -> str:

@@ -45,6 +45,17 @@ def test_held_out_recall_and_precision(network):
     assert yes[truth == 0].mean() <= 0.02
 
 
+def test_keys_of_letters_only(network):
+    rng = random.Random(4)
+    keys = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", k=40)) for _ in range(200)]
+    harmless = ["internationalization", "Donaudampfschifffahrtsgesellschaft", "anticonstitutionnellement", "src/main/resources/templates",
+                "getElementsByClassName", "state-of-the-art-solutions", "MAXIMUM_NUMBER_OF_ROWS", "-" * 20 + "a", "a" * 50]
+    found = lambda run: (network.probabilities([s.window(f"use {run} here", at, 4 + len(run)) for at in s.window_starts(4, 4 + len(run))]) >= network.threshold).any()
+    assert all(s.candidates(f"use {k} here", []) == [(4, 4 + len(k))] for k in [*keys, *harmless])
+    assert sum(map(found, keys)) >= 0.95 * len(keys)
+    assert sum(map(found, harmless)) <= 1
+
+
 def test_key_at_the_end_of_a_long_path(spark, network):
     path = "reports/archive/monthly/summary/documents/"
     key = "a8Kd02LmQzX7pR4t"
