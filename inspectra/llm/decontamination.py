@@ -1,10 +1,11 @@
 """Benchmark decontamination with a positional inverted index.
 
 The index lists, for each word that any benchmark item holds, where it stands in every
-document.  A window of ten item words is looked up from its rarest word: that word's
-places give candidate alignments of item and document.  The second-rarest word's list,
-shifted by its distance, leaves nearly only real ones.  These are then checked word by
-word.  Ten words in a row are a match.  Eight of ten in their places are a near match.
+document.  Ten words in a row are a match.  Eight of ten in their places are a near match.
+With two of ten words changed, two of the four rarest are still in place.  So a window is
+looked up from each pair of these: the rarer word's places give candidate alignments of item
+and document, and the other word's list, shifted by its distance, leaves nearly only real ones.
+They are then checked word by word.
 """
 
 from __future__ import annotations
@@ -50,8 +51,8 @@ def find_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     ``n_hit`` counts words inside any occurrence of a window of an item.  A window is ten words in a row,
     or a shorter item as a whole.  ``item_ids`` (sorted as strings) are the items with such windows,
-    ``near_item_ids`` those with eight words of a window in place, among them its rarest two.
-    A window with a word that no document holds is not looked up.  Items
+    ``near_item_ids`` those with eight words of a window in place.
+    A shorter item may lack words too, as long as eight are in place.  Items
     without words or id, and missing or empty texts, match nothing.  Other columns are left out.
     """
     spark = docs.sparkSession
@@ -61,8 +62,8 @@ def find_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
     vocabulary = terms.select("word").distinct().unionByName(spark.createDataFrame([(LENGTH,)], "word string"))
     index = written(spark, build_index(docs, vocabulary), "word-index")
 
-    # per window: its two rarest words; a window with a word that no document has can't occur
-    counts = index.groupBy("word").count()
+    # per window: pairs of its rarest words; as many as may be changed, and two more; words that no document has come first
+    counts = written(spark, index.groupBy("word").count(), "word-counts")
     in_order = (
         terms.join(small(counts), "word", "left")
         .groupBy("item")
@@ -72,15 +73,19 @@ def find_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
         "item", F.size("terms").alias("size"), "terms", F.explode(F.sequence(F.lit(0), F.greatest(F.size("terms") - WINDOW, F.lit(0)))).alias("start")
     ).select("item", F.slice("terms", F.col("start") + 1, WINDOW).alias("terms"))
     ranked = F.sort_array(F.transform("terms", lambda t: F.struct(t["n"].alias("n"), t["i"].alias("i"), t["word"].alias("word"))))
-    rare = window.select("item", F.slice(ranked, 1, 2).alias("rare")).where(F.col("rare")[0]["n"] > 0)
-    first, second = F.col("rare")[0], F.element_at("rare", -1)
+    rare = window.select("item", F.slice(ranked, 1, F.greatest(F.size("terms") - NEAR, F.lit(0)) + 2).alias("rare"))
+    behind = lambda first, k: F.transform(F.slice("rare", k + 2, F.size("rare")), lambda second: F.struct(first.alias("first"), second.alias("second")))
+    alone = F.array(F.struct(F.col("rare")[0].alias("first"), F.col("rare")[0].alias("second")))
+    pairs = F.when(F.size("rare") == 1, alone).otherwise(F.flatten(F.transform("rare", behind)))
+    rare = rare.select("item", F.inline(pairs)).where("first.n > 0")
+    first, second = F.col("first"), F.col("second")
     rare = written(
         spark,
         rare.select("item", first["word"].alias("word"), first["i"].alias("i"), second["word"].alias("next"), (second["i"] - first["i"]).alias("apart")).distinct(),
         "rarest-words",
     )
 
-    # places of the rarest word, then of the second at its distance
+    # places of a pair's rarer word, then of the other at its distance
     candidates = index.join(small(rare), "word").select("doc", F.col("next").alias("word"), (F.col("at") + F.col("apart")).alias("at"), "item", (F.col("at") - F.col("i")).alias("shift"))
     nexts = index.join(small(rare.select(F.col("next").alias("word")).distinct()), "word", "left_semi")
     aligned = written(spark, candidates.join(nexts, ["doc", "word", "at"]).select("doc", "item", "shift").distinct(), "alignments")

@@ -46,6 +46,30 @@ def test_random_texts(spark):
     assert all(set(r.item_ids) <= set(r.near_item_ids) for r in got)
 
 
+def test_near_matches_with_changed_and_absent_words(spark):
+    rng = random.Random(5)
+    common, rare = [f"c{k}" for k in range(6)], [f"r{k}" for k in range(300)]
+    items = [(k, [rng.choice(common if rng.random() < 0.6 else rare) for _ in range(rng.choice([7, 8, 9, 10, 14]))]) for k in range(40)]
+    docs = []
+    for k in range(200):
+        passage = list(rng.choice(items)[1])
+        for at in rng.sample(range(len(passage)), rng.choice([0, 1, 2, 2, 3])):
+            passage[at] = rng.choice(["absent", *common])
+        docs.append((k, [*rng.choices(common, k=rng.randint(0, 3)), *passage[rng.choice([0, 0, 1]) :]]))
+
+    def near(doc, item):
+        size = min(10, len(item))
+        for shift in range(-len(item), len(doc)):
+            same = [0 <= i + shift < len(doc) and doc[i + shift] == w for i, w in enumerate(item)]
+            if any(sum(same[a : a + size]) >= min(8, size) for a in range(len(item) - size + 1)):
+                return True
+        return False
+
+    frame = lambda rows, name: spark.createDataFrame([(k, " ".join(ws)) for k, ws in rows], f"{name} long, text string")
+    got = {r.doc_id: r.near_item_ids for r in find_overlap(frame(docs, "doc_id"), frame(items, "item_id")).collect()}
+    assert got == {k: sorted(str(i) for i, item in items if near(doc, item)) for k, doc in docs}
+
+
 def test_near_match_and_empty_tables(spark):
     items = spark.createDataFrame([(1, "one two three four five six seven eight nine ten")], "item_id long, text string")
     docs = spark.createDataFrame([(1, "so one two three OTHER five six seven eight nine ten"), (2, "one two"), (3, "four four four")], "doc_id long, text string")
