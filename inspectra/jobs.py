@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from .functions.keys import surrogate_key
 from .functions.times import is_valid_change_stamp
 from .operators.checks import enforce_contract
-from .plans import analyses, build, comparisons, evidence, history, metrics, model, monitoring, staging
+from .plans import analyses, build, comparisons, evidence, history, metrics, model, monitoring, nightly_kpi, staging
 from .plans import incremental as inc
 from .plans import quality_checks as qc
 from .plans.build import GATED
@@ -515,6 +515,12 @@ def daily_incremental_results(spark: SparkSession, tables_dir: str) -> DataFrame
     return inc.daily_result_loads(store, Sources(spark, tables_dir), dt.date(2026, 6, 1), dt.date(2026, 6, 30))
 
 
+def quality_kpi_nightly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-material KPI table after each night of June 2026, kept up from what changed."""
+    store = TableStore(spark, work_folder(spark, "kpi-nightly"))
+    return nightly_kpi.quality_kpi_nightly(store, Sources(spark, tables_dir), dt.date(2026, 6, 1), dt.date(2026, 6, 30))
+
+
 def characteristic_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type 2 history of characteristic specifications, one nightly run per change day."""
     versions = history.characteristic_snapshot(Sources(spark, tables_dir)["qm_characteristic"])

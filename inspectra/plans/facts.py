@@ -187,41 +187,61 @@ def bridge_lot_defect_code(defects: DataFrame, dim_lot: DataFrame) -> DataFrame:
     )
 
 
-def agg_quality_kpi(dim_lot: DataFrame, results: DataFrame, defects: DataFrame) -> DataFrame:
-    """Per material: first-pass yield, reject rate, defect PPM and in-spec rate.
+# Columns of a lot that add up to the KPIs of its material.
+KPI_SUMS = (
+    "lots_total",
+    "lots_decided",
+    "lots_accepted",
+    "lots_rejected",
+    "inspected_quantity",
+    "known_quantities",
+    "defect_quantity",
+    "results_total",
+    "in_spec_results",
+)
+
+
+def lot_measures(dim_lot: DataFrame, results: DataFrame, defects: DataFrame) -> DataFrame:
+    """Per lot, its material, creation date and what it adds to each of ``KPI_SUMS``.
 
     Results and defects are first reduced to one row per lot (partial
     aggregation, one shuffle each on the lot number) and joined to a single
     pass over the lot dimension on that same key, so the lots are computed
-    once and the joins need no further exchange; only the per-material
-    rollup shuffles again, and it carries one row per lot.  The three grains
-    stay separate sums, so a NULL material forms a lot group while its
-    results and defects count 0, as with per-material totals joined on an
-    equality key.  Rates are rounded exactly, half up.
+    once and the joins need no further exchange.  Results and defects of lots
+    without a material count 0, as with per-material totals joined on an equality key.
     """
     result_stats = results.groupBy("inspection_lot_number").agg(
         F.count(F.lit(1)).alias("_results"), F.count_if("is_in_spec").alias("_in_spec")
     )
     defect_stats = defects.groupBy("inspection_lot_number").agg(F.sum("defect_quantity").alias("_defects"))
-    lots = dim_lot.select(
-        "inspection_lot_number", "material_number", "lot_quantity", "is_decision_made", "is_accepted", "is_rejected"
-    )
-    per_lot = lots.join(result_stats, "inspection_lot_number", "left").join(defect_stats, "inspection_lot_number", "left")
-    known = F.col("material_number").isNotNull()
-    per_material = per_lot.groupBy("material_number").agg(
-        F.count(F.lit(1)).cast("bigint").alias("lots_total"),
-        F.count_if("is_decision_made").cast("bigint").alias("lots_decided"),
-        F.count_if("is_accepted").cast("bigint").alias("lots_accepted"),
-        F.count_if("is_rejected").cast("bigint").alias("lots_rejected"),
-        F.sum("lot_quantity").cast("bigint").alias("inspected_quantity"),
-        F.sum(F.when(known, F.col("_results"))).alias("_results"),
-        F.sum(F.when(known, F.col("_in_spec"))).alias("_in_spec"),
-        F.sum(F.when(known, F.col("_defects"))).alias("_defects"),
+    per_lot = dim_lot.join(result_stats, "inspection_lot_number", "left").join(defect_stats, "inspection_lot_number", "left")
+    number = lambda c: F.coalesce(c.cast("bigint"), F.lit(0).cast("bigint"))
+    of_material = lambda c: number(F.when(F.col("material_number").isNotNull(), F.col(c)))
+    return per_lot.select(
+        "inspection_lot_number",
+        "material_number",
+        "lot_creation_date",
+        F.lit(1).cast("bigint").alias("lots_total"),
+        number(F.col("is_decision_made")).alias("lots_decided"),
+        number(F.col("is_accepted")).alias("lots_accepted"),
+        number(F.col("is_rejected")).alias("lots_rejected"),
+        number(F.col("lot_quantity")).alias("inspected_quantity"),
+        number(F.col("lot_quantity").isNotNull()).alias("known_quantities"),
+        of_material("_defects").alias("defect_quantity"),
+        of_material("_results").alias("results_total"),
+        of_material("_in_spec").alias("in_spec_results"),
     )
-    results_total = F.coalesce(F.col("_results"), F.lit(0)).cast("bigint")
-    in_spec_results = F.coalesce(F.col("_in_spec"), F.lit(0)).cast("bigint")
-    defect_quantity = F.coalesce(F.col("_defects"), F.lit(0)).cast("bigint")
-    return per_material.select(
+
+
+def kpi_sums(measures: DataFrame) -> DataFrame:
+    """``KPI_SUMS`` per material; the rows may be lots, earlier sums, or either with the sign turned."""
+    return measures.groupBy("material_number").agg(*[F.sum(c).alias(c) for c in KPI_SUMS])
+
+
+def kpi_rates(sums: DataFrame, *also: str) -> DataFrame:
+    """The KPI table from the sums per material, with the columns ``also`` behind.  Rates are rounded exactly, half up."""
+    sums = sums.withColumn("inspected_quantity", F.when(F.col("known_quantities") > 0, F.col("inspected_quantity")))
+    return sums.select(
         "material_number",
         "lots_total",
         "lots_decided",
@@ -230,9 +250,15 @@ def agg_quality_kpi(dim_lot: DataFrame, results: DataFrame, defects: DataFrame)
         rounded_ratio("lots_accepted", "lots_decided", 4).alias("first_pass_yield"),
         rounded_ratio("lots_rejected", "lots_decided", 4).alias("reject_rate"),
         "inspected_quantity",
-        defect_quantity.alias("defect_quantity"),
-        ppm(defect_quantity, "inspected_quantity").alias("defect_ppm"),
-        results_total.alias("results_total"),
-        in_spec_results.alias("in_spec_results"),
-        rounded_ratio(in_spec_results, results_total, 4).alias("in_spec_rate"),
+        "defect_quantity",
+        ppm("defect_quantity", "inspected_quantity").alias("defect_ppm"),
+        "results_total",
+        "in_spec_results",
+        rounded_ratio("in_spec_results", "results_total", 4).alias("in_spec_rate"),
+        *also,
     )
+
+
+def agg_quality_kpi(dim_lot: DataFrame, results: DataFrame, defects: DataFrame) -> DataFrame:
+    """Per material: first-pass yield, reject rate, defect PPM and in-spec rate."""
+    return kpi_rates(kpi_sums(lot_measures(dim_lot, results, defects)))

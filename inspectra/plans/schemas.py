@@ -109,6 +109,7 @@ DDL: dict[str, str] = {
     "bridge_lot_defect_code": "inspection_lot_sid decimal(38,0), defect_code_sid decimal(38,0), "
     "defect_quantity bigint, allocation_factor double",
     "agg_quality_kpi": _KPI,
+    "quality_kpi_nightly": "build_date date, " + _KPI,
     # metrics
     "metric_accepted_lots": "created_date date, accepted_lots bigint",
     "metric_decided_lots": "created_month date, lot_status string, decided_lots bigint",

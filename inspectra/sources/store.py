@@ -12,19 +12,28 @@ commit log (so concurrent publishes never share a write folder).  Readers resolv
 table through the log, so a table is visible completely or not at all, and
 a restarted build can see which steps already finished.  Each commit carries the ``run``
 that the store was set to, so that one night's build tells its own tables from an earlier night's.
+
+A table that is merged into night after night can be kept in parts by a hash of its key.  Its commit
+names one folder per part, and a merge reads and writes only the parts that hold changed keys.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Parts of a table kept by key, unless a caller names another number; one task writes one part.
+PARTS = 16
+PART = "hash_part"
+_PART_FOLDER = re.compile(rf"/parts-(\d+)/{PART}=(\d+)$")
+
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -58,6 +67,10 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def _part_of(keys: Sequence[str], parts: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int").alias(PART)
+
+
 class TableStore:
     """Versioned tables under one root folder, published atomically through a commit log."""
 
@@ -99,7 +112,11 @@ class TableStore:
         location = self.committed().get(name)
         if location is None:
             raise KeyError(f"table {name} has not been published in {self.root}")
-        return self.spark.read.parquet(location)
+        return self.load(location)
+
+    def load(self, location: str) -> DataFrame:
+        """The version that a commit names: one folder, or one per part, each on a line."""
+        return self.spark.read.parquet(*location.split("\n"))
 
     def publish(
         self,
@@ -132,6 +149,51 @@ class TableStore:
         out.write.mode("errorifexists").parquet(location)
         return self.spark.read.parquet(location), location
 
+    def publish_parts(self, df: DataFrame, name: str, keys: Sequence[str], parts: int = PARTS) -> DataFrame:
+        """Write ``df`` in ``parts`` parts by a hash of ``keys`` and commit it; returns the written table."""
+        return self._commit_parts(name, self._write_parts(df, name, keys, parts), df, parts)
+
+    def merge_parts(
+        self, name: str, earlier: str, batch: DataFrame, keys: Sequence[str], merge: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Commit as ``name`` the version at ``earlier`` with ``batch`` merged in; returns the new table.
+
+        ``earlier`` is the location of a version in parts by the same ``keys``.  ``merge(rows, batch)`` gets the
+        rows of the parts that hold keys of the batch and returns what takes their place.  All other parts
+        keep their files, unless the batch has other columns than the table: then all are written again.
+        """
+        found = [_PART_FOLDER.search(folder) for folder in earlier.split("\n")]
+        if None in found:
+            raise ValueError(f"the earlier version of {name} is not kept in parts")
+        parts, folders = int(found[0][1]), {int(f[2]): f.string for f in found}
+        target, (batch, _) = self.load(earlier), self.write(batch, name)
+        shape = lambda df: [(f.name, f.dataType) for f in df.schema.fields]
+        if shape(target) == shape(batch):
+            touched = {r[0] for r in batch.select(_part_of(keys, parts)).distinct().collect()}  # at most one row per part
+        else:
+            touched = set(range(parts))
+        old = [folders[part] for part in sorted(touched & folders.keys())]
+        merged = merge(self.spark.read.parquet(*old) if old else target.limit(0), batch)
+        fresh = self._write_parts(merged, name, keys, parts) if touched else {}
+        kept = {part: folder for part, folder in folders.items() if part not in touched}
+        return self._commit_parts(name, kept | fresh, merged, parts)
+
+    def _write_parts(self, df: DataFrame, name: str, keys: Sequence[str], parts: int) -> dict[int, str]:
+        """Write ``df`` in parts; returns the folder of every part that has rows."""
+        folder = f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}/parts-{parts}"
+        df.withColumn(PART, _part_of(keys, parts)).repartition(PART).write.partitionBy(PART).parquet(folder)
+        written = self.spark.read.schema(f"{PART} int").parquet(folder).select(PART).distinct()
+        return {r[0]: f"{folder}/{PART}={r[0]}" for r in written.collect()}
+
+    def _commit_parts(self, name: str, folders: dict[int, str], like: DataFrame, parts: int) -> DataFrame:
+        if not folders:  # a table without rows still needs a file that tells its columns
+            folders = {0: f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}/parts-{parts}/{PART}=0"}
+            like.limit(0).write.parquet(folders[0])
+        location = "\n".join(folders[part] for part in sorted(folders))
+        written = self.load(location)
+        self.commit(name, location, written)
+        return written
+
     def commit(self, name: str, location: str, written: DataFrame) -> None:
         """Make a written version the latest one."""
         rows = written.count()
