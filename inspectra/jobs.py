@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from .functions.keys import surrogate_key
 from .functions.times import is_valid_change_stamp
 from .operators.checks import enforce_contract
-from .plans import analyses, build, comparisons, evidence, history, metrics, model, monitoring, nightly_kpi, staging
+from .plans import analyses, build, comparisons, containment, evidence, history, metrics, model, monitoring, nightly_kpi, staging
 from .plans import incremental as inc
 from .plans import quality_checks as qc
 from .plans.build import GATED
@@ -570,6 +570,13 @@ def feed_row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evidence.feed_row_reconciliation(_star(spark, tables_dir), TableStore(spark, work_folder(spark, "feed-rows")))
 
 
+def suspect_lots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each out-of-spec result, how many lots were made since the same process last measured good."""
+    star, store = _star(spark, tables_dir), TableStore(spark, work_folder(spark, "suspect-lots"))
+    star.publish_shared(store, ("dim_inspection_lot", "fct_inspection_result"))
+    return containment.suspect_lots(star.fct_inspection_result, star.dim_inspection_lot)
+
+
 def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Columns added, removed or retyped per feed between consecutive observed loads."""
     return monitoring.feed_schema_drift(Sources(spark, tables_dir))

@@ -109,6 +109,8 @@ DDL: dict[str, str] = {
     "bridge_lot_defect_code": "inspection_lot_sid decimal(38,0), defect_code_sid decimal(38,0), "
     "defect_quantity bigint, allocation_factor double",
     "agg_quality_kpi": _KPI,
+    "suspect_lots": "inspection_lot_number string, characteristic_code string, material_number string, plant string, "
+    "inspection_date date, last_good_date date, suspect_lots bigint, suspect_quantity bigint",
     "quality_kpi_nightly": "build_date date, " + _KPI,
     # metrics
     "metric_accepted_lots": "created_date date, accepted_lots bigint",

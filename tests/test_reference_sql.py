@@ -49,6 +49,7 @@ ODD_QUERIES = [
     "quality_trend_weekly", "defect_pareto_by_material", "characteristic_capability",
     "characteristic_drift_monthly", "inspection_backlog_daily", "out_of_spec_defect_links",
     "metrics_by_any_dimensions", "decision_evidence", "cycle_time_quantiles_by_period", "feed_row_reconciliation",
+    "suspect_lots",
 ]
 
 
