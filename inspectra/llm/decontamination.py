@@ -1,7 +1,7 @@
 """Benchmark decontamination with a positional inverted index.
 
 The index lists, for each word that any benchmark item holds, where it stands in every
-document.  Ten words in a row are a match.  Eight of ten in their places are a near match.
+document.  Words and documents are numbered, as all later steps join on them.  Ten words in a row are a match.  Eight of ten in their places are a near match.
 With two of ten words changed, two of the four rarest are still in place.  So a window is
 looked up from each pair of these: the rarer word's places give candidate alignments of item
 and document, and the other word's list, shifted by its distance, leaves nearly only real ones.
@@ -21,13 +21,15 @@ NEAR = 8
 #: Rows of a joined side up to which it is sent to all tasks; beyond, both sides are shuffled.
 BROADCAST_ROWS = 500_000
 #: The index entry of this word is a document's number of words; no word is empty.
-LENGTH = ""
+LENGTH, LENGTH_NUMBER = "", -1
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def words(text: Column) -> Column:
     """Runs of digits, letters and all characters beyond ASCII, with A to Z in lower case."""
-    parts = F.split(F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    text = F.coalesce(text, F.lit(""))
+    only_ascii = F.octet_length(text) == F.char_length(text)  # then lower() changes A to Z alone, and is much faster
+    parts = F.split(F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER)), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     return F.filter(parts, lambda w: w != LENGTH)
 
 
@@ -39,11 +41,13 @@ def small(df: DataFrame) -> DataFrame:
 def build_index(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """``doc``, ``word`` and ``at`` for every place of a word of ``vocabulary`` in every row's whole ``text``.
 
-    ``doc`` is the id with a hash of the text, so that rows that share an id stay apart.
+    ``vocabulary`` gives each ``word`` its ``number``, which stands for it here.  ``doc`` numbers the rows, so that rows
+    that share an id stay apart; the numbers hold once the index is written.  The entry of a row's length also has its ``doc_id``.
     """
-    doc = F.struct("doc_id", F.xxhash64("text").alias("digest"))
-    places = docs.select(doc.alias("doc"), F.posexplode(F.array_append(words(F.col("text")), F.lit(LENGTH))).alias("at", "word"))
-    return places.join(small(vocabulary), "word", "left_semi").select("doc", "word", "at")
+    rows = docs.select("doc_id", words(F.col("text")).alias("words"), F.monotonically_increasing_id().alias("doc"))
+    places = rows.select("doc", "doc_id", F.posexplode(F.array_append("words", F.lit(LENGTH))).alias("at", "word"))
+    places = places.join(small(vocabulary), "word")
+    return places.select("doc", F.col("number").alias("word"), "at", F.when(F.col("number") == LENGTH_NUMBER, F.col("doc_id")).alias("doc_id"))
 
 
 def find_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -59,8 +63,12 @@ def find_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
     items = items.where("item_id is not null").select("item_id", words(F.col("text")).alias("words")).distinct()
     items = written(spark, items.where(F.size("words") > 0).withColumn("item", F.xxhash64("item_id", "words")), "benchmark-items")
     terms = items.select("item", F.posexplode("words").alias("i", "word"))
-    vocabulary = terms.select("word").distinct().unionByName(spark.createDataFrame([(LENGTH,)], "word string"))
-    index = written(spark, build_index(docs, vocabulary), "word-index")
+    vocabulary = written(spark, terms.select("word").distinct().withColumn("number", F.monotonically_increasing_id()), "benchmark-words")
+    terms = written(spark, terms.join(small(vocabulary), "word").select("item", "i", F.col("number").alias("word")), "benchmark-terms")
+    length = spark.createDataFrame([(LENGTH, LENGTH_NUMBER)], vocabulary.schema)
+    entries = written(spark, build_index(docs, vocabulary.unionByName(length)), "word-index")
+    lengths = entries.where(F.col("word") == LENGTH_NUMBER).select("doc", "doc_id", F.col("at").cast("long").alias("n_words"))
+    index = entries.where(F.col("word") != LENGTH_NUMBER).drop("doc_id")
 
     # per window: pairs of its rarest words; as many as may be changed, and two more; words that no document has come first
     counts = written(spark, index.groupBy("word").count(), "word-counts")
@@ -91,7 +99,7 @@ def find_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
     aligned = written(spark, candidates.join(nexts, ["doc", "word", "at"]).select("doc", "item", "shift").distinct(), "alignments")
 
     # all words of the item at that shift
-    found = index.join(small(aligned.select("doc").distinct()), "doc", "left_semi").distinct()
+    found = index.join(small(aligned.select("doc").distinct()), "doc", "left_semi")
     wanted = aligned.join(small(terms), "item").select("doc", "word", (F.col("i") + F.col("shift")).alias("at"), "item", "shift", "i")
     places = wanted.join(found, ["doc", "word", "at"])
     line = Window.partitionBy("doc", "item", "shift").orderBy("i")
@@ -111,9 +119,8 @@ def find_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
     )
     n_hit = F.aggregate("spans", start, cover, lambda so_far: so_far["n"])
     none = F.array().cast("array<string>")
-    lengths = index.where(F.col("word") == LENGTH).select("doc", F.col("at").cast("long").alias("n_words"))
     return lengths.join(hits.withColumn("n_hit", n_hit), "doc", "left").select(
-        "doc.doc_id",
+        "doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("item_ids", none).alias("item_ids"),
