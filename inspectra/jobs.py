@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from .functions.keys import surrogate_key
 from .functions.times import is_valid_change_stamp
 from .operators.checks import enforce_contract
-from .plans import analyses, build, comparisons, containment, evidence, history, metrics, model, monitoring, nightly_kpi, staging
+from .plans import analyses, build, comparisons, containment, evidence, history, known_limits, metrics, model, monitoring, nightly_kpi, staging
 from .plans import incremental as inc
 from .plans import quality_checks as qc
 from .plans.build import GATED
@@ -483,9 +483,9 @@ def inspection_lot_incremental(spark: SparkSession, tables_dir: str) -> DataFram
     src = Sources(spark, tables_dir)
     store = TableStore(spark, work_folder(spark, "lot-incremental"))
     run1 = StarSchema(inc.sources_before(src, RUN1_DAY), run_ts=inc.run_time(RUN1_AS_OF))
-    target = store.publish(run1.inspection_lot, "inspection_lot@run1")
-    merged = inc.upsert_lots(target, StarSchema(inc.changed_lots_only(src, target, "sync_datetime")))
-    return store.publish(merged, "inspection_lot@run2")
+    target = store.publish_parts(run1.inspection_lot, "inspection_lot@run1", inc.LOT_KEYS)
+    batch = inc.changed_lots(target, StarSchema(inc.changed_lots_only(src, target, "sync_datetime")))
+    return store.merge_parts("inspection_lot@run2", store.location("inspection_lot@run1"), batch, inc.LOT_KEYS, inc.merge_lots)
 
 
 def inspection_result_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -493,9 +493,9 @@ def inspection_result_incremental(spark: SparkSession, tables_dir: str) -> DataF
     src = Sources(spark, tables_dir)
     store = TableStore(spark, work_folder(spark, "result-incremental"))
     run1 = StarSchema(inc.sources_before(src, RUN1_DAY), run_ts=inc.run_time(RUN1_AS_OF))
-    target = store.publish(run1.inspection_result, "inspection_result@run1")
-    merged = inc.upsert_results(target, src["sap_qamr"], RUN_TS)
-    return store.publish(merged, "inspection_result@run2")
+    target = store.publish_parts(run1.inspection_result, "inspection_result@run1", inc.RESULT_KEYS)
+    batch = inc.changed_results(target, src["sap_qamr"], RUN_TS)
+    return store.merge_parts("inspection_result@run2", store.location("inspection_result@run1"), batch, inc.RESULT_KEYS, inc.merge_results)
 
 
 def lot_lifecycle_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -527,6 +527,13 @@ def characteristic_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TableStore(spark, work_folder(spark, "snapshots")).publish(versions, "characteristic_snapshot")
 
 
+def specification_limits_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which specification limits were known on which days, for which days."""
+    star = _star(spark, tables_dir)
+    versions = known_limits.dated_versions(star.characteristic_history, star.sources["qm_characteristic"])
+    return known_limits.limits_by_known_day(versions)
+
+
 def production_order_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type 2 history of consumed production orders, a version per advance of the sync time."""
     versions = history.production_order_snapshot(Sources(spark, tables_dir)["production_order"])

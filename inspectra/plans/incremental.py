@@ -89,11 +89,18 @@ def incremental_lots(
     return entities.inspection_lot(lots, decisions, run_ts)
 
 
-def upsert_lots(target: DataFrame, star: StarSchema) -> DataFrame:
-    batch = incremental_lots(target, star.stg_inspection_lot, star.stg_usage_decision, star.run_ts)
+def changed_lots(target: DataFrame, star: StarSchema) -> DataFrame:
+    return incremental_lots(target, star.stg_inspection_lot, star.stg_usage_decision, star.run_ts)
+
+
+def merge_lots(target: DataFrame, batch: DataFrame) -> DataFrame:
     return merge_upsert(target, batch, LOT_KEYS, preserve=PRESERVED)
 
 
+def upsert_lots(target: DataFrame, star: StarSchema) -> DataFrame:
+    return merge_lots(target, changed_lots(target, star))
+
+
 def staged_since(raw: DataFrame, keys: list[str], mark: DataFrame) -> DataFrame:
     """Staged rows (latest per trimmed key) whose sync time is at or after the mark.
 
@@ -117,13 +124,21 @@ def staged_since(raw: DataFrame, keys: list[str], mark: DataFrame) -> DataFrame:
     return incremental_slice(staged, "sync_datetime", mark)
 
 
-def upsert_results(target: DataFrame, raw_results: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Upsert staged results stamped within the lookback of the target's mark (NULL lot matches NULL)."""
+def changed_results(target: DataFrame, raw_results: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Staged results stamped within the lookback of the target's mark."""
     mark = high_water_mark(target, "sync_datetime", LOOKBACK_DAYS)
-    batch = entities.inspection_result(staged_since(raw_results, ["prueflos", "merknr"], mark), run_ts)
+    return entities.inspection_result(staged_since(raw_results, ["prueflos", "merknr"], mark), run_ts)
+
+
+def merge_results(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """Upsert by lot and characteristic; a NULL lot matches NULL."""
     return merge_upsert(target, batch, RESULT_KEYS, preserve=PRESERVED, null_safe=True)
 
 
+def upsert_results(target: DataFrame, raw_results: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    return merge_results(target, changed_results(target, raw_results, run_ts))
+
+
 def upsert_lifecycle(target: DataFrame, fresh: DataFrame) -> DataFrame:
     """Replace all rows of lots whose own sync time lies within the lookback; insert new lots.
 
@@ -145,7 +160,8 @@ def daily_result_loads(
     """A full load before ``first_day``, then one incremental result load per day through ``last_day``.
 
     Each run is committed to ``store`` as ``<table>@<yyyyMMdd>`` before the
-    next one starts and is read back as the next run's target.  Calling this
+    next one starts and is read back as the next run's target.  The table is kept in
+    parts, and a run writes only those that it changes.  Calling this
     again on the same store resumes after the last committed run, so a
     stopped replay ends with the same table as an uninterrupted one.
     """
@@ -155,16 +171,19 @@ def daily_result_loads(
     if step not in done:
         raw = delivered_before(src["sap_qamr"], first_day, valid_only=False)
         star = StarSchema(src.replace(sap_qamr=raw), run_ts=run_time(full_day))
-        store.publish(star.inspection_result, step)
+        store.publish_parts(star.inspection_result, step, RESULT_KEYS)
         done = store.committed()
-    target = store.spark.read.parquet(done[step])
+    earlier = done[step]
+    target = store.load(earlier)
     day = first_day
     while day <= last_day:
         step = f"{table}@{day:%Y%m%d}"
         if step in done:
-            target = store.spark.read.parquet(done[step])
+            target = store.load(done[step])
         else:
             raw = delivered_before(src["sap_qamr"], day + dt.timedelta(days=1), valid_only=False)
-            target = store.publish(upsert_results(target, raw, run_time(day)), step)
+            batch = changed_results(target, raw, run_time(day))
+            target = store.merge_parts(step, earlier, batch, RESULT_KEYS, merge_results)
+        earlier = done.get(step) or store.location(step)
         day += dt.timedelta(days=1)
     return target

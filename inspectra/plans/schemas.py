@@ -111,6 +111,8 @@ DDL: dict[str, str] = {
     "agg_quality_kpi": _KPI,
     "suspect_lots": "inspection_lot_number string, characteristic_code string, material_number string, plant string, "
     "inspection_date date, last_good_date date, suspect_lots bigint, suspect_quantity bigint",
+    "specification_limits_known": "characteristic_code string, version bigint, valid_from date, valid_to date, "
+    "target_value double, lower_spec_limit double, upper_spec_limit double, known_from date, known_to date",
     "quality_kpi_nightly": "build_date date, " + _KPI,
     # metrics
     "metric_accepted_lots": "created_date date, accepted_lots bigint",
