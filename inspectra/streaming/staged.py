@@ -1,10 +1,9 @@
 """Structured Streaming of the change feeds into staged tables, the lot entity and conformance counts.
 
-Feeds are read as unbounded file streams.  Each micro-batch is merged into
-state tables kept in a ``TableStore``: the batch's keys are looked up in the
-previous state, the latest row per key is chosen among old and new rows
-(stamp text first, then the other columns, exactly as batch staging does),
-and only those keys are replaced.  Choosing the latest row is associative,
+Feeds are read as unbounded file streams.  Each micro-batch adds its latest row per key
+to a staged table kept in a ``TableStore`` and writes nothing else of it; readers take
+the latest row per key among all that were added (stamp text first, then the other
+columns, exactly as batch staging does).  Choosing the latest row is associative,
 so arrival order and batch boundaries do not change the result.
 
 Every state version is named by its micro-batch id.  A batch replayed after a
@@ -29,7 +28,10 @@ from ..plans import entities, staging
 from ..plans.params import RUN_TS
 from ..plans.schemas import LOT_BUSINESS_COLUMNS
 
-FILES_PER_TRIGGER = 1
+# What a micro-batch takes of a backlog, in bytes of feed files: progress is kept at least this often.
+BATCH_BYTES = 8 * 1024**3
+# A staged table that was added to this often is written anew, with only the latest row per key.
+MOST_ADDITIONS = 50
 
 
 def feed_stream(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
@@ -40,7 +42,7 @@ def feed_stream(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
     """
     return (
         spark.readStream.schema(FEED_SCHEMAS[feed])
-        .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
+        .option("maxBytesPerTrigger", BATCH_BYTES)
         .parquet(table_path(tables_dir, feed) + "*")
     )
 
@@ -49,20 +51,19 @@ def _version(store: TableStore, table: str, batch_id: int) -> str:
     return f"{table}@{batch_id:012d}"
 
 
+def _previous_location(store: TableStore, table: str, batch_id: int) -> str | None:
+    done = {int(name.split("@", 1)[1]): place for name, place in store.committed().items() if name.startswith(f"{table}@")}
+    earlier = [batch for batch in done if batch < batch_id]
+    return done[max(earlier)] if earlier else None
+
+
 def previous_version(store: TableStore, table: str, batch_id: int) -> DataFrame | None:
     """The state of ``table`` as left by the latest batch before ``batch_id`` (None before the first)."""
-    done = store.committed()
-    earlier = [
-        int(name.split("@", 1)[1])
-        for name in done
-        if name.startswith(f"{table}@") and int(name.split("@", 1)[1]) < batch_id
-    ]
-    if not earlier:
-        return None
-    return store.spark.read.parquet(done[_version(store, table, max(earlier))])
-
-
-def _key_semi(rows: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    location = _previous_location(store, table, batch_id)
+    return None if location is None else store.load(location)
+
+
+def rows_of_keys(rows: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
     cond = None
     for k in keys:
         part = F.col(f"r.{k}").eqNullSafe(F.col(f"k.{k}"))
@@ -70,21 +71,22 @@ def _key_semi(rows: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataF
     return rows.alias("r").join(keys_df.alias("k"), cond, "left_semi")
 
 
-def merge_latest(
-    state: DataFrame | None, batch: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame, DataFrame | None]:
-    """Merge a batch of trimmed change rows into a latest-row-per-key state.
+def add_latest(store: TableStore, table: str, batch_id: int, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the latest row per key of a batch of change rows to a staged table; returns the table with all rows added so far."""
+    fresh = latest_per_key(trim_strings(batch), keys, CHANGE_COLUMN)
+    earlier, name = _previous_location(store, table, batch_id), _version(store, table, batch_id)
+    if earlier is None:
+        return store.publish(fresh, name)
+    if earlier.count("\n") < MOST_ADDITIONS:
+        return store.append(fresh, name, earlier)
+    return store.publish(latest_per_key(store.load(earlier).unionByName(fresh), keys, CHANGE_COLUMN), name)
 
-    Returns the new state, the new rows of the batch's keys, and their
-    previous rows (None for the first batch).
-    """
-    batch_keys = batch.select(*keys).dropDuplicates()
-    if state is None:
-        fresh = latest_per_key(batch, keys, CHANGE_COLUMN)
-        return fresh, fresh, None
-    old = _key_semi(state, batch_keys, keys)
-    fresh = latest_per_key(old.unionByName(batch), keys, CHANGE_COLUMN)
-    return merge_upsert(state, fresh, keys, null_safe=True), fresh, old
+
+def staged_rows(store: TableStore, table: str, keys: Sequence[str]) -> DataFrame:
+    """A staged table as it stands: the latest row per key."""
+    location = _previous_location(store, table, 1 << 40)
+    rows = store.load(location)
+    return latest_per_key(rows, keys, CHANGE_COLUMN) if "\n" in location else rows
 
 
 def run_stream(
@@ -111,13 +113,10 @@ def stream_staged_results(spark: SparkSession, tables_dir: str, store: TableStor
     keys = list(FEED_KEYS["sap_qamr"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state = previous_version(store, "staged_results", batch_id)
-        new_state, _, _ = merge_latest(state, trim_strings(batch), keys)
-        store.publish(new_state, _version(store, "staged_results", batch_id))
+        add_latest(store, "staged_results", batch_id, batch, keys)
 
     run_stream(feed_stream(spark, tables_dir, "sap_qamr"), f"{store.root}/_stream_checkpoint", handle)
-    final = previous_version(store, "staged_results", 1 << 40)
-    return _with_staging_columns(final)
+    return _with_staging_columns(staged_rows(store, "staged_results", keys))
 
 
 def _verdict_counts(rows: DataFrame, sign: int) -> DataFrame:
@@ -143,12 +142,15 @@ def stream_result_conformance(spark: SparkSession, tables_dir: str, store: Table
     keys = list(FEED_KEYS["sap_qamr"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state = previous_version(store, "staged_results", batch_id)
+        before = previous_version(store, "staged_results", batch_id)
         counts = previous_version(store, "conformance", batch_id)
-        new_state, fresh, old = merge_latest(state, trim_strings(batch), keys)
-        delta = _verdict_counts(fresh, 1)
-        if old is not None:
-            delta = delta.unionByName(_verdict_counts(old, -1))
+        if before is None:
+            delta = _verdict_counts(add_latest(store, "staged_results", batch_id, batch, keys), 1)
+        else:
+            touched = store.write(trim_strings(batch).select(*keys).distinct(), "touched_keys")[0]
+            after = add_latest(store, "staged_results", batch_id, batch, keys)
+            old, new = (latest_per_key(rows_of_keys(rows, touched, keys), keys, CHANGE_COLUMN) for rows in (before, after))
+            delta = _verdict_counts(new, 1).unionByName(_verdict_counts(old, -1))
         if counts is not None:
             delta = delta.unionByName(counts)
         new_counts = (
@@ -156,7 +158,6 @@ def stream_result_conformance(spark: SparkSession, tables_dir: str, store: Table
             .agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS])
             .filter(F.col("results") > 0)
         )
-        store.publish(new_state, _version(store, "staged_results", batch_id))
         store.publish(new_counts, _version(store, "conformance", batch_id))
 
     run_stream(feed_stream(spark, tables_dir, "sap_qamr"), f"{store.root}/_stream_checkpoint", handle)
@@ -181,25 +182,23 @@ def stream_inspection_lot_upsert(
 ) -> DataFrame:
     """Upsert the lot entity from the lot and decision feeds read as one tagged stream.
 
-    The latest staged row of each feed is kept per lot; every batch rebuilds
-    the lots it touched from both states (a decision may arrive before its
+    The staged rows of each feed are kept; every batch rebuilds
+    the lots it touched from the latest of both (a decision may arrive before its
     lot) and upserts them into the target.
     """
     lots = _tagged(feed_stream(spark, tables_dir, "sap_qals"), "lots", LOT_FEED_COLUMNS, DECISION_FEED_COLUMNS)
     decisions = _tagged(feed_stream(spark, tables_dir, "sap_qave"), "decisions", DECISION_FEED_COLUMNS, LOT_FEED_COLUMNS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lot_rows = trim_strings(batch.filter(F.col("_feed") == "lots").select(*LOT_FEED_COLUMNS))
-        dec_rows = trim_strings(batch.filter(F.col("_feed") == "decisions").select(*DECISION_FEED_COLUMNS))
-        lot_state, _, _ = merge_latest(previous_version(store, "lot_state", batch_id), lot_rows, ["prueflos"])
-        dec_state, _, _ = merge_latest(previous_version(store, "decision_state", batch_id), dec_rows, ["prueflos"])
-        lot_state = store.publish(lot_state, _version(store, "lot_state", batch_id))
-        dec_state = store.publish(dec_state, _version(store, "decision_state", batch_id))
-        touched = lot_rows.select("prueflos").union(dec_rows.select("prueflos")).distinct()
+        lot_rows = batch.filter(F.col("_feed") == "lots").select(*LOT_FEED_COLUMNS)
+        dec_rows = batch.filter(F.col("_feed") == "decisions").select(*DECISION_FEED_COLUMNS)
+        touched = lot_rows.select(F.trim("prueflos").alias("prueflos")).union(dec_rows.select(F.trim("prueflos"))).distinct()
+        lots, decisions = (
+            latest_per_key(add_latest(store, table, batch_id, rows, ["prueflos"]).join(touched, "prueflos", "left_semi"), ["prueflos"], CHANGE_COLUMN)
+            for table, rows in (("lot_state", lot_rows), ("decision_state", dec_rows))
+        )
         rebuilt = entities.inspection_lot(
-            _with_staging_columns(lot_state.join(touched, "prueflos", "left_semi")),
-            _with_staging_columns(dec_state.join(touched, "prueflos", "left_semi")),
-            run_ts,
+            _with_staging_columns(lots), _with_staging_columns(decisions), run_ts
         ).select(*LOT_BUSINESS_COLUMNS)
         target = previous_version(store, "inspection_lot", batch_id)
         merged = rebuilt if target is None else merge_upsert(target, rebuilt, ["inspection_lot_number"])

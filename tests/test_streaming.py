@@ -4,17 +4,23 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from inspectra import jobs
 from inspectra.plans.schemas import LOT_BUSINESS_COLUMNS
-from inspectra.sources.feeds import Sources
+from inspectra.sources.feeds import FEED_SCHEMAS, Sources
 from inspectra.sources.store import TableStore, work_folder
 from inspectra.streaming import staged as streams
 
 from conftest import rows_of
 
 
+@pytest.fixture(autouse=True)
+def one_file_per_batch(monkeypatch):
+    monkeypatch.setattr(streams, "BATCH_BYTES", 1)
+
+
 def _split_feeds(spark, folder: str, feeds, parts: int = 5) -> str:
     """Copy feeds into a new folder, each as several files of randomly assigned rows."""
     out = tempfile.mkdtemp(prefix="run-stream-")
@@ -51,3 +57,21 @@ def test_streamed_lot_upsert_equals_batch_lots(spark, small):
     got = streams.stream_inspection_lot_upsert(spark, folder, TableStore(spark, work_folder(spark, "t-lots")))
     want = jobs.inspection_lot(spark, small).select(*LOT_BUSINESS_COLUMNS)
     assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+def _measurements(spark, nights) -> str:
+    """A result feed with one file per night, of rows (lot, measured value, day of June)."""
+    out = tempfile.mkdtemp(prefix="run-stream-")
+    for rows in nights:
+        feed = [(lot, "C1", value, 1.0, 0.0, 2.0, f"202606{day:02d}120000.000000000") for lot, value, day in rows]
+        spark.createDataFrame(feed, FEED_SCHEMAS["sap_qamr"]).coalesce(1).write.mode("append").parquet(f"{out}/sap_qamr.parquet")
+    return out
+
+
+NIGHTS = [[("L1", 1.0, 1), ("L2", 5.0, 1), (None, 1.0, 1)], [("L1 ", 9.0, 2), ("L3", 1.0, 2)], [("L1", 1.5, 1), (None, 9.0, 3)]]
+
+
+def test_conformance_follows_remeasurements_over_batches(spark):
+    store = TableStore(spark, work_folder(spark, "t-revised"))
+    got = streams.stream_result_conformance(spark, _measurements(spark, NIGHTS), store)
+    assert [tuple(r) for r in got.collect()] == [("C1", 4, 1, 3, 0)]
