@@ -75,3 +75,21 @@ def test_conformance_follows_remeasurements_over_batches(spark):
     store = TableStore(spark, work_folder(spark, "t-revised"))
     got = streams.stream_result_conformance(spark, _measurements(spark, NIGHTS), store)
     assert [tuple(r) for r in got.collect()] == [("C1", 4, 1, 3, 0)]
+
+
+@pytest.mark.parametrize("most", [50, 1])
+def test_batches_add_only_their_rows_to_the_staged_table(spark, monkeypatch, most):
+    monkeypatch.setattr(streams, "MOST_ADDITIONS", most)
+    store = TableStore(spark, work_folder(spark, "t-added"))
+    got = streams.stream_staged_results(spark, _measurements(spark, NIGHTS), store)
+    assert rows_of(got.select("prueflos", "mittelwert").collect()) == rows_of([("L1", 9.0), ("L2", 5.0), ("L3", 1.0), (None, 9.0)])
+    versions = [place.split("\n") for _, place in sorted(store.committed().items())]
+    assert versions[0] == versions[1][:1] and len(versions[1]) == 2
+    assert versions[2][:2] == versions[1] if most == 50 else len(versions[2]) == 1
+
+
+def test_many_small_files_are_one_batch(spark, monkeypatch):
+    monkeypatch.undo()
+    store = TableStore(spark, work_folder(spark, "t-small-files"))
+    assert streams.stream_staged_results(spark, _measurements(spark, NIGHTS), store).count() == 4
+    assert len(store.committed()) == 1
