@@ -93,3 +93,23 @@ def test_many_small_files_are_one_batch(spark, monkeypatch):
     store = TableStore(spark, work_folder(spark, "t-small-files"))
     assert streams.stream_staged_results(spark, _measurements(spark, NIGHTS), store).count() == 4
     assert len(store.committed()) == 1
+
+
+@pytest.mark.parametrize("batch_bytes, batches", [(1, 3), (streams.BATCH_BYTES, 1)])
+def test_lots_are_upserted_from_rows_in_any_order(spark, monkeypatch, batch_bytes, batches):
+    """A decision comes before its lot, an older change of the lot after the latest one."""
+    monkeypatch.setattr(streams, "BATCH_BYTES", batch_bytes)
+    out = tempfile.mkdtemp(prefix="run-stream-")
+    stamp = "202606{:02d}120000.000000000".format
+    files = [
+        ("sap_qals", [("L2", "M1", "P1", 5, "04", "20260601", "O1", stamp(1))]),
+        ("sap_qals", [("L1", "M2", "P1", 7, "04", "20260601", "O1", stamp(3))]),
+        ("sap_qals", [("L1 ", "M1", "P1", 6, "04", "20260601", "O1", stamp(2))]),
+        ("sap_qave", [("L1", "A", 7, "20260602", stamp(2))]),
+    ]
+    for feed, rows in files:
+        spark.createDataFrame(rows, FEED_SCHEMAS[feed]).coalesce(1).write.mode("append").parquet(f"{out}/{feed}.parquet")
+    store = TableStore(spark, work_folder(spark, "t-lot-order"))
+    got = streams.stream_inspection_lot_upsert(spark, out, store).select("inspection_lot_number", "material_number", "lot_quantity", "lot_status")
+    assert rows_of(got.collect()) == rows_of([("L1", "M2", 7, "ACCEPTED"), ("L2", "M1", 5, "IN_INSPECTION")])
+    assert sum(name.startswith("inspection_lot@") for name in store.committed()) == batches
