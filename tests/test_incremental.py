@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from inspectra import jobs
 from inspectra.operators.merge import align_columns, high_water_mark, merge_upsert
 from inspectra.plans import incremental as inc
+from inspectra.plans import staging
 from inspectra.plans.schemas import LOT_BUSINESS_COLUMNS, RESULT_BUSINESS_COLUMNS
 from inspectra.plans.star import StarSchema
-from inspectra.sources.feeds import Sources
+from inspectra.sources.feeds import FEED_SCHEMAS, Sources
 from inspectra.sources.store import TableStore, work_folder
 
 from conftest import rows_of
@@ -93,3 +94,25 @@ def test_changed_lots_give_the_same_as_whole_feeds(spark, request, folder):
     part = inc.changed_lots_only(src, lifecycle, "lot_sync_datetime")
     got = inc.upsert_lifecycle(lifecycle, StarSchema(part).fct_inspection_lot_lifecycle)
     assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+def _results(spark, rows):
+    return spark.createDataFrame([(lot, "C1", value, 1.0, 0.0, 2.0, stamp) for lot, value, stamp in rows], FEED_SCHEMAS["sap_qamr"])
+
+
+def test_nightly_results_write_only_changed_rows(spark):
+    """A night's files hold its few changed rows; what it doesn't touch stays in the files of the nights before."""
+    first = [(f"L{i}", 1.0, "20260520120000.000000000") for i in range(50)] + [(None, 1.0, "20260531120000.000000000")]
+    later = [("L7", 3.0, "20260601120000.000000000"), ("L7", 1.5, "20260602120000.000000000"), (None, 2.5, "20260602120000.000000000")]
+    store = TableStore(spark, work_folder(spark, "t-few-changes"))
+    src = Sources(spark, "").replace(sap_qamr=_results(spark, first + later))
+    got = inc.daily_result_loads(store, src, dt.date(2026, 6, 1), dt.date(2026, 6, 2))
+    places = [place.split("\n") for _, place in sorted(store.committed().items())]
+    assert places[1][:-1] == places[0] and places[2][:-1] == places[1]
+    assert sum(spark.read.parquet(night[-1]).count() for night in places[1:]) <= 4
+    changed = got.where("inspection_lot_number = 'L7' or inspection_lot_number is null")
+    created = dt.datetime(2026, 5, 31, 23)
+    assert rows_of(changed.select("inspection_lot_number", "measured_value", "creation_datetime", "update_datetime").collect()) == rows_of(
+        [("L7", 1.5, created, dt.datetime(2026, 6, 2, 23)), (None, 2.5, created, dt.datetime(2026, 6, 2, 23))]
+    )
+    assert got.count() == 51
