@@ -116,3 +116,15 @@ def test_nightly_results_write_only_changed_rows(spark):
         [("L7", 1.5, created, dt.datetime(2026, 6, 2, 23)), (None, 2.5, created, dt.datetime(2026, 6, 2, 23))]
     )
     assert got.count() == 51
+
+
+def test_rows_since_the_mark_stage_like_the_whole_feed(spark):
+    """Malformed stamps, made up for the test, win their key where they sort last, as in the whole feed."""
+    old, new = "20260101120000.000000000", "20260301120000.000000000"
+    raw = _results(spark, [("a", 1.0, old), ("a ", 2.0, new), ("b", 1.0, old), ("c", 1.0, new), ("c", 2.0, "x"), ("d", 1.0, new), ("d", 2.0, "1"), ("e", 1.0, None), (None, 1.0, new)])
+    mark = spark.sql("SELECT timestamp_ntz'2026-02-01' AS _mark")
+    keys = ["prueflos", "merknr"]
+    want = staging.stage_changes(raw, keys).where("sync_datetime >= timestamp_ntz'2026-02-01'")
+    got = inc.staged_since(raw, keys, mark)
+    assert rows_of(got.collect()) == rows_of(want.collect()) and got.count() == 3
+    assert "Join LeftSemi" not in got._jdf.queryExecution().optimizedPlan().toString()
