@@ -1,9 +1,9 @@
 """The per-material KPI table kept up from what changed, night by night.
 
-Two tables are stored after each night: what every lot adds to the KPIs of its material, in parts
-by lot number, and the KPI table.  The next night works out anew only the lots that the
-delivered rows touch.  It takes from the sums what these lots counted before, and what lots
-that leave the perimeter counted, and adds what they count now.
+Two tables are stored after each night: what every lot adds to the KPIs of its material, and
+the KPI table.  The next night works out anew only the lots that the
+delivered rows touch, and writes only these, beside the files of the nights before.  It takes from the
+sums what these lots counted before, and what lots that leave the perimeter counted, and adds what they count now.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.times import date_lit, stamp_text_before
+from ..operators.dedup import latest_per_key
 from ..sources.feeds import CHANGE_COLUMN, Sources
 from ..sources.store import TableStore
 from .facts import KPI_SUMS, kpi_rates, kpi_sums, lot_measures
@@ -24,6 +25,8 @@ from .star import StarSchema
 
 FEEDS = ("sap_qals", "sap_qave", "sap_qamr", "sap_qmel", "sap_qmfe")
 ONE_DAY = dt.timedelta(days=1)
+# Lot numbers that are sent to all tasks, at most (some 200 MB there); more are joined by a shuffle.
+MOST_SENT = 2_000_000
 
 
 def perimeter_start(day: dt.date) -> Column:
@@ -62,32 +65,47 @@ def measured(src: Sources, day: dt.date) -> DataFrame:
     return lot_measures(star.dim_inspection_lot, star.inspection_result, defects)
 
 
-def replace_lots(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """All rows of the batch, and those of the target whose lot the batch doesn't hold."""
-    others = target.alias("t").join(batch.alias("b"), F.col("t.inspection_lot_number").eqNullSafe(F.col("b.inspection_lot_number")), "left_anti")
-    return others.unionByName(batch)
+def delivered_by(src: Sources, day: dt.date) -> Sources:
+    """The inputs as delivered by the end of ``day``."""
+    return src.replace(**{feed: delivered_before(src[feed], day + ONE_DAY, valid_only=False) for feed in FEEDS})
 
 
-def next_night(store: TableStore, src: Sources, day: dt.date, lots_before: str, kpi_before: DataFrame) -> DataFrame:
+def rows_that_change(store: TableStore, src: Sources, first_day: dt.date, last_day: dt.date) -> Sources:
+    """The inputs with only the rows that the nights from ``first_day`` to ``last_day`` need: those of all lots they touch.
+
+    They are written to ``store``, so that the whole feeds are read once and not again every night.
+    """
+    delivered = delivered_by(src, last_day)
+    lots = store.write(touched_lots(delivered, first_day), "changing_lots")[0]
+    rows = rows_of_lots(delivered, F.broadcast(lots) if lots.count() <= MOST_SENT else lots)
+    return src.replace(**{feed: store.write(rows[feed], f"changing_{feed}")[0] for feed in FEEDS})
+
+
+def next_night(
+    store: TableStore, src: Sources, day: dt.date, first_day: dt.date, lots_before: str, kpi_before: DataFrame
+) -> DataFrame:
     """The sums per material after ``day``, from the state of the night before; the lot measures are stored.
 
-    ``src`` holds what had been delivered by the end of ``day``.
+    ``src`` holds what had been delivered by the end of ``day``, at least of the lots that ``day`` touches.
+    Measures stored after ``first_day`` replace earlier ones of the same lot.
     """
     lots = store.write(touched_lots(src, day), "touched_lots")[0]
     fresh = measured(rows_of_lots(src, lots), day).alias("f")
-    # A touched lot outside the perimeter stays as a row without date that counts 0, so that a merge never deletes.
+    # A touched lot outside the perimeter stays as a row without date that counts 0, so that nothing need be deleted.
     zero = F.lit(0).cast("bigint")
     batch = lots.join(fresh, F.col("lot").eqNullSafe(F.col("f.inspection_lot_number")), "left").select(
         F.col("lot").alias("inspection_lot_number"), "material_number", "lot_creation_date", *[F.coalesce(c, zero).alias(c) for c in KPI_SUMS]
     )
-    now = store.merge_parts(f"kpi_lots@{day}", lots_before, batch, LOT_KEYS, replace_lots)
-
-    inside, created = perimeter_start(day), F.col("lot_creation_date")
-    counted = store.load(lots_before).where(created >= perimeter_start(day - ONE_DAY))
-    touched = lambda df: df.join(lots, F.col("inspection_lot_number").eqNullSafe(F.col("lot")), "left_semi")
-    gone = counted.where(created < inside).unionByName(touched(counted.where(created >= inside)))
+    now = store.append(batch.withColumn("night", date_lit(day)), f"kpi_lots@{day}", lots_before)
+
+    inside, created, touched = perimeter_start(day), F.col("lot_creation_date"), F.col("touched").isNotNull()
+    counted = created >= perimeter_start(day - ONE_DAY)
+    marked = lots.select("lot", F.lit(True).alias("touched"))
+    stored = store.load(lots_before).join(marked, F.col("inspection_lot_number").eqNullSafe(F.col("lot")), "left").drop("lot")
+    concerned = stored.where(touched | (counted & (created < inside)) | (F.col("night") > date_lit(first_day)))
+    gone = latest_per_key(concerned, LOT_KEYS, "night").where(counted & (touched | (created < inside)))
     gone = gone.select("material_number", *[(-F.col(c)).alias(c) for c in KPI_SUMS])
-    added = touched(now.where(created >= inside)).select("material_number", *KPI_SUMS)
+    added = now.where((F.col("night") == date_lit(day)) & (created >= inside)).select("material_number", *KPI_SUMS)
     before = kpi_before.select("material_number", *[F.coalesce(c, zero).alias(c) for c in KPI_SUMS])
     return kpi_sums(before.unionByName(gone).unionByName(added)).where("lots_total > 0")
 
@@ -98,18 +116,19 @@ def quality_kpi_nightly(store: TableStore, src: Sources, first_day: dt.date, las
     The first night builds it in full.  Nights that ``store`` already holds are not run again,
     so a stopped run can be called again and repeating a night changes nothing.
     """
-    done, nights = store.committed(), []
+    done, nights, changing = store.committed(), [], None
     for k in range((last_day - first_day).days + 1):
         day, before = first_day + k * ONE_DAY, first_day + (k - 1) * ONE_DAY
         name = f"quality_kpi@{day}"
         if name in done:
             nights.append(store.load(done[name]))
             continue
-        seen = src.replace(**{feed: delivered_before(src[feed], day + ONE_DAY, valid_only=False) for feed in FEEDS})
         if k == 0:
-            sums = kpi_sums(store.publish_parts(measured(seen, day), f"kpi_lots@{day}", LOT_KEYS))
+            lots = measured(delivered_by(src, day), day).withColumn("night", date_lit(day))
+            sums = kpi_sums(store.publish(lots, f"kpi_lots@{day}"))
         else:
-            sums = next_night(store, seen, day, store.location(f"kpi_lots@{before}"), nights[-1])
+            changing = changing or rows_that_change(store, src, day, last_day)
+            sums = next_night(store, delivered_by(changing, day), day, first_day, store.location(f"kpi_lots@{before}"), nights[-1])
         table = kpi_rates(sums, "known_quantities").select(date_lit(day).alias("build_date"), "*")
         nights.append(store.publish(table, name))
     return reduce(DataFrame.unionByName, nights).drop("known_quantities")
