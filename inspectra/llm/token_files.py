@@ -17,7 +17,9 @@ Each block can be read by itself, and tasks need to hold only one.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +36,11 @@ from ..sources.store import work_folder
 BLOCK_TOKENS = 2_000_000
 #: Appended to each document.
 END_ID = 1
-#: Words that a task remembers before it starts anew.
+#: Plain words that a Python worker remembers before it starts anew, and pieces of text as they were written.
 REMEMBERED_WORDS = 800_000
+REMEMBERED_PIECES = 500_000
+#: Ids below this are counted in a table, larger ones by sorting.
+SMALL_ID = 1 << 20
 
 BLOCK_SCHEMA = (
     "part long, part_start long, n_tokens long, doc_ids array<long>, lengths array<long>, "
@@ -48,14 +53,20 @@ _PLACES = (np.arange(4) < _BYTES[:, :, None]).reshape(256, 16)
 
 def pack(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """``vocabulary``, ``control`` and ``data`` of unsigned 32-bit ids.  Equally frequent ids: the smaller first."""
-    distinct, where, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    if ids.max(initial=0) < SMALL_ID:
+        where, table_counts = ids, np.bincount(ids)
+        distinct = np.flatnonzero(table_counts)
+        places, counts = distinct, table_counts[distinct]
+    else:
+        distinct, where, counts = np.unique(ids, return_inverse=True, return_counts=True)
+        places = np.arange(len(distinct))
     order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), dtype="<u4")
-    rank[order] = np.arange(len(order))
+    rank = np.zeros(places[-1] + 1 if len(places) else 0, dtype="<u4")
+    rank[places[order]] = np.arange(len(order))
     ranks = np.zeros(-(-len(ids) // 4) * 4, dtype="<u4")
     ranks[: len(ids)] = rank[where]
-    extra = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-    control = (extra.reshape(-1, 4) << np.array([0, 2, 4, 6], dtype=np.uint8)).sum(axis=1, dtype=np.uint8)
+    extra = ((ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)).reshape(-1, 4)
+    control = extra[:, 0] | extra[:, 1] << 2 | extra[:, 2] << 4 | extra[:, 3] << 6
     data = ranks.view(np.uint8).reshape(-1, 16)[_PLACES[control]]
     return distinct[order].astype("<u4").tobytes(), control.tobytes(), data.tobytes()
 
@@ -73,8 +84,9 @@ class WordIds(dict):
 
     The tokenizer drops white space and starts a new word at it, so a text's
     ids are those of its pieces.  A piece of plain letters with punctuation
-    behind it goes straight to the tokenizer's model, any other through the
-    whole tokenizer.
+    behind it is put together from the ids of its word in lower case and of its
+    punctuation, which the tokenizer's model gives; any other piece goes through
+    the whole tokenizer.
     """
 
     PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-/:-@\[-`{-~]*)")
@@ -86,28 +98,45 @@ class WordIds(dict):
         self.tokenizer.no_padding()
         if any(self.PLAIN.fullmatch(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()):
             raise ValueError("a special token looks like a plain word")
+        self.model = self.tokenizer.model
         self.symbols = {b: s for s, b in byte_symbols().items()}
+        self.words: dict[str, bytes] = {"": b""}
+
+    def _word(self, word: str) -> bytes:
+        """Ids of lower-case letters alone, or of punctuation alone."""
+        out = self.words.get(word)
+        if out is None:
+            shown = word if word.isascii() else "".join([self.symbols[b] for b in word.encode()])
+            ids = [t.id for t in self.model.tokenize(shown)]
+            self.words[word] = out = struct.pack(f"<{len(ids)}I", *ids)
+        return out
 
     def __missing__(self, piece: str) -> bytes:
         plain = self.PLAIN.fullmatch(piece)
-        if not plain:
-            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        elif (word := plain[1].lower()) + plain[2] != piece or (word and plain[2]):
-            self[piece] = out = self[word] + self[plain[2]]
-            return out
+        if plain:
+            word, marks = plain.groups()
+            out = self._word(word.lower()) + self._word(marks)
         else:
-            shown = piece if piece.isascii() else "".join([self.symbols[b] for b in piece.encode()])
-            ids = [t.id for t in self.tokenizer.model.tokenize(shown)]
-        self[piece] = out = np.array(ids, dtype="<u4").tobytes()
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+            out = struct.pack(f"<{len(ids)}I", *ids)
+        self[piece] = out
         return out
 
     def of(self, text: str | None) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers; none for a missing text."""
-        if len(self) > REMEMBERED_WORDS:
+        if len(self) > REMEMBERED_PIECES:
             self.clear()
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words = {"": b""}
         return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
+@lru_cache(maxsize=1)
+def remembered_words(tokenizer_json: str) -> WordIds:
+    """The words of a Python worker, which its later tasks find again."""
+    return WordIds(tokenizer_json)
+
+
 def write_token_files(
     docs: DataFrame, tokenizer_json: str, path: str, end_id: int = END_ID, block_tokens: int = BLOCK_TOKENS
 ) -> None:
@@ -120,7 +149,7 @@ def write_token_files(
     end = np.uint32(end_id).tobytes()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer_json)
+        words = remembered_words(tokenizer_json)
         part = TaskContext.get().partitionId()
         written, held, doc_ids, pieces = 0, 0, [], []
 

@@ -48,6 +48,18 @@ def test_word_ids_equal_the_library(vocabulary_json):
         assert np.frombuffer(words.of(text), "<u4").tolist() == want, repr((text or "")[:60])
 
 
+def test_words_are_encoded_once_whatever_their_case_and_punctuation(vocabulary_json, monkeypatch):
+    library, words = Tokenizer.from_str(vocabulary_json), tf.remembered_words(vocabulary_json)
+    assert tf.remembered_words(str(vocabulary_json)) is words
+    words.clear(), words.words.clear()
+    words.of("Zebra zebra, ZEBRA. (zebra)")
+    assert sorted(words.words) == ["", ",", ".", "zebra"]
+    monkeypatch.setattr(tf, "REMEMBERED_WORDS", 3)
+    monkeypatch.setattr(tf, "REMEMBERED_PIECES", 2)
+    for text in ODD * 2:
+        assert np.frombuffer(words.of(text), "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids
+
+
 def test_files_in_order_with_small_blocks(spark, vocabulary_json):
     library = Tokenizer.from_str(vocabulary_json)
     rows = [(i * 7 % 101, ODD[i % len(ODD)], i) for i in range(101)] + [(3, "twice", 0), (3, "twice", 0), (None, "no id", 1)]
