@@ -57,3 +57,12 @@ def test_next_night_carries_on(spark, small):
     assert (totals.failing_rows, totals.status) == (odd, "fail" if odd else "pass")
     again = build.nightly_build(spark, small, store)
     assert rows_of(again.kpi.collect()) == rows_of(second.kpi.collect())
+
+
+def test_steps_side_by_side_do_not_read_each_other():
+    groups = build.independent_groups(build.STEPS, alone="fct_inspection_result")
+    assert [name for group in groups for name, _ in group] == [name for name, *_ in build.STEPS]
+    assert ["fct_inspection_result"] in [[name for name, _ in group] for group in groups]
+    assert len(groups[0]) == 8
+    for group in groups:
+        assert not {name for name, _ in group} & {read for _, reads in group for read in reads}
