@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -74,8 +75,8 @@ def mart_diffs(baseline: StarSchema, current: StarSchema, store: TableStore, mar
 
     The entities every mart reads are first written to ``store`` for each
     build, so the twelve diffs read them instead of each rebuilding them
-    from the raw feeds.
+    from the raw feeds.  Both builds write side by side.
     """
-    baseline.publish_shared(store, prefix="baseline_")
-    current.publish_shared(store, prefix="current_")
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(lambda build, prefix: build.publish_shared(store, prefix=prefix), (baseline, current), ("baseline_", "current_")))
     return reduce(DataFrame.unionByName, [table_diff(m, current.product(m), baseline.product(m)) for m in marts])
