@@ -20,9 +20,11 @@ import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,9 +38,11 @@ from ..sources.store import work_folder
 BLOCK_TOKENS = 2_000_000
 #: Appended to each document.
 END_ID = 1
-#: Plain words that a Python worker remembers before it starts anew, and pieces of text as they were written.
+#: Plain words that a Python worker remembers before it starts anew, and other pieces of text.
 REMEMBERED_WORDS = 800_000
 REMEMBERED_PIECES = 500_000
+#: Text that is cut into words at once; a longer text is cut alone.
+BYTES_AT_ONCE = 16 << 20
 #: Ids below this are counted in a table, larger ones by sorting.
 SMALL_ID = 1 << 20
 
@@ -80,16 +84,17 @@ def unpack(vocabulary: bytes, control: bytes, data: bytes, n_tokens: int) -> np.
 
 
 class WordIds(dict):
-    """Ids of pieces of text without spaces, as a tokenizer with word ends gives them.
+    """Ids of pieces of text without white space, as a tokenizer with word ends gives them.
 
     The tokenizer drops white space and starts a new word at it, so a text's
     ids are those of its pieces.  A piece of plain letters with punctuation
     behind it is put together from the ids of its word in lower case and of its
     punctuation, which the tokenizer's model gives; any other piece goes through
-    the whole tokenizer.
+    the whole tokenizer.  Texts are cut and put together in Arrow, so that Python
+    sees each different word of a batch once, not each time it is written.
     """
 
-    PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-/:-@\[-`{-~]*)")
+    PLAIN = re.compile(r"(?P<word>[A-Za-zÀ-ÖØ-öø-ÿ]*)(?P<marks>[!-/:-@\[-`{-~]*)")
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
@@ -100,7 +105,7 @@ class WordIds(dict):
             raise ValueError("a special token looks like a plain word")
         self.model = self.tokenizer.model
         self.symbols = {b: s for s, b in byte_symbols().items()}
-        self.words: dict[str, bytes] = {"": b""}
+        self.words: dict[str, bytes] = {}
 
     def _word(self, word: str) -> bytes:
         """Ids of lower-case letters alone, or of punctuation alone."""
@@ -112,23 +117,42 @@ class WordIds(dict):
         return out
 
     def __missing__(self, piece: str) -> bytes:
-        plain = self.PLAIN.fullmatch(piece)
-        if plain:
-            word, marks = plain.groups()
-            out = self._word(word.lower()) + self._word(marks)
-        else:
-            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-            out = struct.pack(f"<{len(ids)}I", *ids)
-        self[piece] = out
+        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        self[piece] = out = struct.pack(f"<{len(ids)}I", *ids)
         return out
 
-    def of(self, text: str | None) -> bytes:
-        """Ids of a whole text as little-endian unsigned 32-bit integers; none for a missing text."""
+    def _words(self, words: pa.Array) -> pa.Array:
+        different = words.dictionary_encode()
+        strings = different.dictionary.to_numpy(zero_copy_only=False).tolist()  # several times faster than to_pylist
+        return pa.array(map(self._word, strings), pa.binary()).take(different.indices)
+
+    def _pieces(self, pieces: pa.Array) -> pa.Array:
+        plain = pc.extract_regex(pieces, f"^{self.PLAIN.pattern}$")  # null where it does not match
+        word, marks = (pc.struct_field(plain, part) for part in ("word", "marks"))
+        ids = pc.binary_join_element_wise(self._words(pc.utf8_lower(word)), self._words(marks), b"")
+        others = pieces.filter(ids.is_null()).to_pylist()
+        return pc.replace_with_mask(ids, ids.is_null(), pa.array(map(self.__getitem__, others), pa.binary()))
+
+    def _texts(self, texts: pa.Array) -> pa.Array:
         if len(self) > REMEMBERED_PIECES:
             self.clear()
         if len(self.words) > REMEMBERED_WORDS:
-            self.words = {"": b""}
-        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
+            self.words.clear()
+        pieces = pc.ascii_split_whitespace(texts)
+        different = pieces.flatten().dictionary_encode()
+        ids = self._pieces(different.dictionary).take(different.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, ids), b"")
+
+    def of_each(self, texts: pa.Array) -> Iterator[bytes]:
+        """Ids of whole texts as little-endian unsigned 32-bit integers; none for a missing text."""
+        texts = texts.fill_null("")
+        share = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // BYTES_AT_ONCE
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(share)) + 1).tolist(), len(texts)]):
+            yield from self._texts(texts[start:end]).to_pylist()
+
+    def of(self, text: str | None) -> bytes:
+        """Ids of one text."""
+        return next(self.of_each(pa.array([text], pa.string())))
 
 
 @lru_cache(maxsize=1)
@@ -162,8 +186,8 @@ def write_token_files(
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)], names)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                pieces.append(words.of(text.as_py()) + end)
+            for doc_id, ids in zip(batch.column(0).to_pylist(), words.of_each(batch.column(1))):
+                pieces.append(ids + end)
                 doc_ids.append(doc_id)
                 held += len(pieces[-1]) // 4
                 if held >= block_tokens:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -60,6 +61,18 @@ def test_words_are_encoded_once_whatever_their_case_and_punctuation(vocabulary_j
         assert np.frombuffer(words.of(text), "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids
 
 
+def test_a_word_is_looked_up_once_for_many_texts(vocabulary_json, monkeypatch):
+    library, words = Tokenizer.from_str(vocabulary_json), tf.WordIds(vocabulary_json)
+    looked_up, word = [], words._word
+    monkeypatch.setattr(words, "_word", lambda w: looked_up.append(w) or word(w))
+    assert len({*words.of_each(pa.array(["Zebra, zebra\tzebra.", "ZEBRA zebra,"] * 50))}) == 2
+    assert sorted(looked_up) == ["", ",", ".", "zebra"]
+    monkeypatch.setattr(tf, "BYTES_AT_ONCE", 40)
+    for ids, text in zip(words.of_each(pa.array(ODD)), ODD, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids
+    assert not list(words.of_each(pa.array([], pa.string())))
+
+
 def test_files_in_order_with_small_blocks(spark, vocabulary_json):
     library = Tokenizer.from_str(vocabulary_json)
     rows = [(i * 7 % 101, ODD[i % len(ODD)], i) for i in range(101)] + [(3, "twice", 0), (3, "twice", 0), (None, "no id", 1)]
