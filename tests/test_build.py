@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from inspectra.plans import build
+from inspectra.plans import build, entities
 from inspectra.plans import incremental as inc
+from inspectra.plans.star import StarSchema
 from inspectra.sources.feeds import Sources
 from inspectra.sources.store import TableStore, work_folder
 
@@ -59,6 +60,26 @@ def test_next_night_carries_on(spark, small):
     assert rows_of(again.kpi.collect()) == rows_of(second.kpi.collect())
 
 
+def test_next_night_merges_the_staged_results_without_the_feed(spark):
+    columns = (
+        "prueflos string, merknr string, mittelwert double, sollwert double, toleranzun double, toleranzob double, "
+        "glchangetime string, source_system string, sync_datetime timestamp_ntz"
+    )
+
+    def staged(*rows):
+        return spark.createDataFrame([(lot, "10", value, 1.0, 0.0, 2.0, None, "sap", day) for lot, value, day in rows], columns)
+
+    may, june = dt.datetime(2026, 5, 1), dt.datetime(2026, 6, 1)
+    first = entities.inspection_result(staged(("A", 1.0, may), ("B", 1.0, may), ("C", 1.0, dt.datetime(2026, 1, 1))), may)
+    star = StarSchema(Sources(spark, "/no/such/folder"), run_ts=june)
+    star.use("stg_inspection_result", staged(("A", 3.0, june), ("B", 1.0, None), ("C", 9.0, dt.datetime(2026, 1, 1)), (None, 1.0, june)))
+    got = {r.inspection_lot_number: r for r in build._next_state("inspection_result", {"inspection_result": first}, star).collect()}
+    assert {lot: r.measured_value for lot, r in got.items()} == {"A": 3.0, "B": 1.0, "C": 1.0, None: 1.0}
+    assert {lot: (r.creation_datetime, r.update_datetime) for lot, r in got.items()} == {
+        "A": (may, june), "B": (may, may), "C": (may, may), None: (june, june),
+    }
+
+
 def test_steps_side_by_side_do_not_read_each_other():
     groups = build.independent_groups(build.STEPS, alone="fct_inspection_result")
     assert [name for group in groups for name, _ in group] == [name for name, *_ in build.STEPS]
